@@ -573,3 +573,16 @@ SELECT a.*, b.account_value,
        CASE WHEN b.account_value <> 0
             THEN (a.long_value - a.short_value) / b.account_value END AS gross_leverage
 FROM per_account a LEFT JOIN budget b USING (account_id)"""
+
+# ---- outbox ----------------------------------------------------------------
+
+ORDER_OUTBOX_SQL = (
+    _WITH_FILLS
+    + "\n"
+    + _entries("stock_plans", "CASE WHEN is_options THEN 'day' ELSE 'gtc' END")
+    + "\nUNION ALL"
+    + _entries("ticket_plans", "'gtc'")
+    + "\nUNION ALL"
+    + _entries("option_plans", "'day'")
+    + f"\nUNION ALL\n  SELECT {_REQUEST_COLS} FROM exits"
+)

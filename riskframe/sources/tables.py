@@ -70,6 +70,9 @@ class Tables:
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name, self.fmt)
 
+    def table_path(self, name: str) -> str:
+        return table_path(self.data_dir, name)
+
     @property
     def typed_positions(self) -> DataFrame:
         return type_positions(self.positions)

@@ -30,9 +30,12 @@ SCREEN_COLUMNS = ["request_id", "source_seq", "symbol", "expiration_date", "stri
 _REQUEST_ATTRS = [
     "account_id",
     "as_of_date",
+    "underlying_symbol",
     "underlying_price",
     "selected_expiry",
     "selected_strike",
+    "stop_loss_price",
+    "entry_price",
 ]
 
 
@@ -45,8 +48,40 @@ def _bucket_width(low: float, high: float) -> float:
     return (math.log(high) - math.log(low)) / 2.0
 
 
+# Buckets for strikes that have no logarithm: zero and below, and +inf or NaN
+# (Spark orders NaN above every number). With them the bucket function is
+# monotonic over all doubles, so a band's buckets are exactly those between
+# the buckets of its two bounds.
+_LOW_SENTINEL = -(10**6)
+_HIGH_SENTINEL = 10**6
+_MIN_POSITIVE = 5e-324
+_MAX_FINITE = 1.7976931348623157e308
+
+
 def _strike_bucket(x, width: float):
-    return F.floor(F.ln(x) / F.lit(width))
+    return (
+        F.when(x <= 0, F.lit(_LOW_SENTINEL))
+        .when(~(x < F.lit(float("inf"))), F.lit(_HIGH_SENTINEL))
+        .otherwise(F.floor(F.ln(x) / F.lit(width)))
+        .cast("long")
+    )
+
+
+def _band_buckets(lo, hi, width: float):
+    """All buckets a strike in ``[lo, hi]`` can fall in, sentinels included."""
+    b_lo, b_hi = _strike_bucket(lo, width), _strike_bucket(hi, width)
+    first_finite = F.lit(_MIN_POSITIVE)
+    last_finite = F.lit(_MAX_FINITE)
+    start = F.when(b_lo == _LOW_SENTINEL, _strike_bucket(first_finite, width)).otherwise(b_lo)
+    stop = F.when(b_hi == _HIGH_SENTINEL, _strike_bucket(last_finite, width)).otherwise(b_hi)
+    finite = F.when(
+        (b_hi != _LOW_SENTINEL) & (b_lo != _HIGH_SENTINEL) & (start <= stop),
+        F.sequence(start, stop),
+    ).otherwise(F.array().cast("array<bigint>"))
+    low_end = F.when(b_lo == _LOW_SENTINEL, F.array(F.lit(_LOW_SENTINEL).cast("long")))
+    high_end = F.when(b_hi == _HIGH_SENTINEL, F.array(F.lit(_HIGH_SENTINEL).cast("long")))
+    empty = F.array().cast("array<bigint>")
+    return F.concat(F.coalesce(low_end, empty), finite, F.coalesce(high_end, empty))
 
 
 def screen_chains(
@@ -60,32 +95,22 @@ def screen_chains(
 
     Returns the published columns ``request_id, source_seq, symbol,
     expiration_date, strike_price`` plus the request attributes that expiry
-    and strike selection need. A contract listed twice gives two rows.
+    and strike selection and option planning need. A contract listed twice
+    gives two rows.
     """
     width = _bucket_width(low, high)
+    lo = F.col("underlying_price") * F.lit(low)
+    hi = F.col("underlying_price") * F.lit(high)
+    dates = F.sequence(F.col("as_of_date"), F.date_add(F.col("as_of_date"), horizon_days))
     req = requests.select(
         "request_id",
         *_REQUEST_ATTRS,
         F.upper("underlying_symbol").alias("_underlying"),
         contract_type(F.col("option_type")).alias("_type"),
-        (F.col("underlying_price") * F.lit(low)).alias("_lo"),
-        (F.col("underlying_price") * F.lit(high)).alias("_hi"),
-    )
-    # Bands with a positive, finite low bound use the bucket key; any other
-    # band (zero, negative or non-finite prices) is matched on expiry alone.
-    banded = F.coalesce((F.col("_lo") > 0) & (F.col("_hi") < F.lit(float("inf"))), F.lit(False))
-    dates = F.sequence(F.col("as_of_date"), F.date_add(F.col("as_of_date"), horizon_days))
-    req_dates = req.withColumn("expiration_date", F.explode(dates))
-
-    req_banded = req_dates.filter(banded).withColumn(
-        "_bucket",
-        F.explode(
-            F.sequence(
-                _strike_bucket(F.col("_lo"), width).cast("long"),
-                _strike_bucket(F.col("_hi"), width).cast("long"),
-            )
-        ),
-    )
+        lo.alias("_lo"),
+        hi.alias("_hi"),
+        F.explode(dates).alias("expiration_date"),
+    ).withColumn("_bucket", F.explode(_band_buckets(F.col("_lo"), F.col("_hi"), width)))
     con = contracts.select(
         "source_seq",
         "symbol",
@@ -93,16 +118,11 @@ def screen_chains(
         F.col("type").alias("_type"),
         "expiration_date",
         "strike_price",
+        _strike_bucket(F.col("strike_price"), width).alias("_bucket"),
     )
-    con_banded = con.filter(F.col("strike_price") > 0).withColumn(
-        "_bucket", _strike_bucket(F.col("strike_price"), width).cast("long")
-    )
-    in_band = F.col("strike_price").between(F.col("_lo"), F.col("_hi"))
-    keys = ["_underlying", "_type", "expiration_date"]
-    main = req_banded.join(con_banded, keys + ["_bucket"], "inner").filter(in_band)
-    rest = req_dates.filter(~banded).join(con, keys, "inner").filter(in_band)
-    out = [*SCREEN_COLUMNS, *_REQUEST_ATTRS]
-    return main.select(*out).unionByName(rest.select(*out))
+    keys = ["_underlying", "_type", "expiration_date", "_bucket"]
+    in_band = (F.col("strike_price") >= F.col("_lo")) & (F.col("strike_price") <= F.col("_hi"))
+    return req.join(con, keys, "inner").filter(in_band).select(*SCREEN_COLUMNS, *_REQUEST_ATTRS)
 
 
 def chain_expiries(screened: DataFrame) -> DataFrame:
@@ -112,16 +132,19 @@ def chain_expiries(screened: DataFrame) -> DataFrame:
     )
 
 
+def _with_chosen_expiry(screened: DataFrame) -> DataFrame:
+    earliest = F.min("expiration_date").over(Window.partitionBy("request_id"))
+    return screened.withColumn("chosen_expiry", F.coalesce(F.col("selected_expiry"), earliest))
+
+
 def candidates(screened: DataFrame) -> DataFrame:
     """Screened contracts at each request's chosen expiry.
 
     The chosen expiry is the request's selected expiry, or the earliest screened
     one when none is selected. Adds ``chosen_expiry``.
     """
-    earliest = F.min("expiration_date").over(Window.partitionBy("request_id"))
-    return (
-        screened.withColumn("chosen_expiry", F.coalesce(F.col("selected_expiry"), earliest))
-        .filter(F.col("expiration_date") == F.col("chosen_expiry"))
+    return _with_chosen_expiry(screened).filter(
+        F.col("expiration_date") == F.col("chosen_expiry")
     )
 
 
@@ -133,79 +156,88 @@ def chain_strikes(cands: DataFrame) -> DataFrame:
     )
 
 
-def _per_strike(cands: DataFrame) -> DataFrame:
-    # One row per (request, strike): the first listing in source order.
-    return cands.groupBy("request_id", "strike_price").agg(
-        F.min(F.struct("source_seq", "symbol")).alias("first_listing"),
-        F.first("chosen_expiry").alias("chosen_expiry"),
-        F.first("underlying_price").alias("underlying_price"),
-        F.first("selected_strike").alias("selected_strike"),
-    )
+_CARRIED = ["account_id", "underlying_symbol", "underlying_price", "selected_expiry",
+            "selected_strike", "stop_loss_price", "entry_price", "chosen_expiry"]
 
 
-def strike_choices(cands: DataFrame) -> DataFrame:
-    """Per request with candidates: chosen expiry, nearest strike and resolution.
+def strike_choices(screened: DataFrame) -> DataFrame:
+    """Per screened request: chosen expiry, nearest strike and resolution.
 
-    The nearest strike minimizes ``|strike - price|``, ties going to the lower
-    strike. The chosen strike is the selected one, or the nearest; it resolves
-    to its first listing in source order, or to nothing when not listed.
+    The nearest strike minimizes ``|strike - price|`` among the candidates,
+    ties going to the lower strike. The chosen strike is the selected one, or
+    the nearest; it resolves to its first listing in source order, or to
+    nothing when not listed. Everything after the screen runs inside one hash
+    partitioning on ``request_id``: the expiry window, a per-strike
+    aggregation (non-candidates fold into one marker group per request) and
+    the per-request aggregation.
     """
-    dist = F.abs(F.col("strike_price") - F.col("underlying_price"))
-    picked = F.struct(F.col("strike_price").alias("strike"), F.col("first_listing").alias("listing"))
-    per_request = _per_strike(cands).groupBy("request_id").agg(
-        F.first("chosen_expiry").alias("expiration_date"),
-        F.first("selected_strike").alias("selected_strike"),
-        F.min_by(picked, F.struct(dist, F.col("strike_price"))).alias("_nearest"),
-        F.max(F.when(F.col("strike_price") == F.col("selected_strike"), picked)).alias("_selected"),
+    rows = _with_chosen_expiry(screened)
+    is_cand = F.col("expiration_date") == F.col("chosen_expiry")
+    per_strike = rows.groupBy(
+        "request_id", F.when(is_cand, F.col("strike_price")).alias("strike")
+    ).agg(
+        F.min(F.struct("source_seq", "symbol")).alias("first_listing"),
+        *[F.first(c).alias(c) for c in _CARRIED],
+    )
+    cand = F.col("strike").isNotNull()
+    dist = F.abs(F.col("strike") - F.col("underlying_price"))
+    picked = F.struct(F.col("strike"), F.col("first_listing").alias("listing"))
+    per_request = per_strike.groupBy("request_id").agg(
+        *[F.first(c).alias(c) for c in _CARRIED],
+        F.min_by(F.when(cand, picked), F.when(cand, F.struct(dist, F.col("strike")))).alias(
+            "_nearest"
+        ),
+        F.max(F.when(cand & (F.col("strike") == F.col("selected_strike")), picked)).alias(
+            "_selected"
+        ),
     )
     chosen = F.when(F.col("selected_strike").isNull(), F.col("_nearest")).otherwise(
         F.col("_selected")
     )
     return per_request.select(
         "request_id",
-        "expiration_date",
+        F.col("chosen_expiry").alias("expiration_date"),
         F.col("_nearest.strike").alias("nearest_strike"),
         F.coalesce(F.col("selected_strike"), F.col("_nearest.strike")).alias("strike_price"),
         chosen.getField("listing").getField("symbol").alias("symbol"),
         chosen.getField("listing").getField("source_seq").alias("source_seq"),
+        "account_id",
+        "underlying_symbol",
+        "stop_loss_price",
+        "entry_price",
     )
 
 
 def nearest_strikes(choices: DataFrame) -> DataFrame:
     """Per request with candidates: chosen expiry and the nearest strike."""
-    return choices.select(
+    return choices.filter(F.col("nearest_strike").isNotNull()).select(
         "request_id", "expiration_date", F.col("nearest_strike").alias("strike_price")
     )
 
 
-def resolve_contracts(requests: DataFrame, screened: DataFrame, choices: DataFrame) -> DataFrame:
+def resolve_contracts(requests: DataFrame, choices: DataFrame) -> DataFrame:
     """One row per request: ``resolved``, ``no_contracts`` or ``selection_not_listed``.
 
     ``expiration_date`` and ``strike_price`` are the chosen ones (null when
     nothing screens in); ``symbol`` and ``source_seq`` only when resolved.
     """
-    any_screened = screened.select("request_id").distinct().withColumn("_screened", F.lit(True))
-    joined = (
-        requests.select("request_id", "account_id", "underlying_symbol", "selected_expiry",
-                        "selected_strike")
-        .join(any_screened, "request_id", "left")
-        .join(choices, "request_id", "left")
+    found = choices.select(
+        "request_id", "expiration_date", "strike_price", "symbol", "source_seq",
+        F.lit(True).alias("_screened"),
+    )
+    joined = requests.select("request_id", "account_id", "underlying_symbol").join(
+        found, "request_id", "left"
     )
-    screened_in = F.col("_screened").isNotNull()
     status = (
-        F.when(~screened_in, F.lit("no_contracts"))
+        F.when(F.col("_screened").isNull(), F.lit("no_contracts"))
         .when(F.col("symbol").isNull(), F.lit("selection_not_listed"))
         .otherwise(F.lit("resolved"))
     )
     return joined.select(
         "request_id",
         status.alias("status"),
-        F.when(screened_in, F.coalesce(F.col("expiration_date"), F.col("selected_expiry"))).alias(
-            "expiration_date"
-        ),
-        F.when(
-            screened_in, F.coalesce(F.col("strike_price"), F.col("selected_strike"))
-        ).alias("strike_price"),
+        "expiration_date",
+        "strike_price",
         "symbol",
         "source_seq",
         "account_id",
@@ -239,19 +271,11 @@ def contract_catalog(contracts: DataFrame) -> DataFrame:
     )
 
 
-def option_intents(resolutions: DataFrame, requests: DataFrame) -> DataFrame:
+def option_intents(choices: DataFrame) -> DataFrame:
     """Resolved requests as option buy intents keyed by ``request_id``."""
-    resolved = resolutions.filter(F.col("status") == "resolved").select(
-        F.col("request_id").alias("intent_id"), "symbol"
-    )
-    return requests.select(
+    return choices.filter(F.col("symbol").isNotNull()).select(
         F.col("request_id").alias("intent_id"),
         "account_id",
-        "stop_loss_price",
-        "entry_price",
-    ).join(resolved, "intent_id", "inner").select(
-        "intent_id",
-        "account_id",
         "symbol",
         F.lit("buy").alias("side"),
         "stop_loss_price",

@@ -82,29 +82,40 @@ class TradingData:
 
     @cached_property
     def strike_choices(self) -> DataFrame:
-        return chains.strike_choices(self.candidates)
+        return chains.strike_choices(self.screened)
 
     @cached_property
     def resolutions(self) -> DataFrame:
-        return chains.resolve_contracts(
-            self.tables.chain_requests, self.screened, self.strike_choices
-        )
+        return chains.resolve_contracts(self.tables.chain_requests, self.strike_choices)
+
+    @cached_property
+    def option_intents(self) -> DataFrame:
+        return chains.option_intents(self.strike_choices)
 
     @cached_property
     def option_plans(self) -> DataFrame:
-        intents = chains.option_intents(self.resolutions, self.tables.chain_requests)
-        planned = planning.plan_intents(intents, self.budgets, self.multiplier)
+        planned = planning.plan_intents(self.option_intents, self.budgets, self.multiplier)
         return planned.select(*PLAN_CARRY)
 
     # ---- pending book and fills ------------------------------------------
     @cached_property
-    def accepted_plans(self) -> DataFrame:
+    def all_intents(self) -> DataFrame:
+        """Stock intents, typed tickets and resolved option requests together."""
+        no_reason = F.lit(None).cast("string").alias("reject_reason")
+        cols = ["intent_id", "account_id", "symbol", "side", "stop_loss_price", "entry_price",
+                "is_options"]
         return (
-            planning.accepted(self.stock_plans)
-            .unionByName(planning.accepted(self.ticket_plans))
-            .unionByName(planning.accepted(self.option_plans))
+            self.intents.select(*cols, no_reason)
+            .unionByName(self.ticket_intents.select(*cols, "reject_reason"))
+            .unionByName(self.option_intents.select(*cols, no_reason))
         )
 
+    @cached_property
+    def accepted_plans(self) -> DataFrame:
+        """Accepted plans of all three sources, sized with one budget join."""
+        planned = planning.plan_intents(self.all_intents, self.budgets, self.multiplier)
+        return planning.accepted(planned.select(*PLAN_CARRY))
+
     @cached_property
     def acks(self) -> DataFrame:
         return fills.distinct_acks(self.tables.order_acks)

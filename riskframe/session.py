@@ -36,27 +36,25 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The reliable checkpoint folder, registered with the SparkContext.
 
-    Reads ``spark.checkpoint.dir``; when it is unset and the session runs in
-    local mode, a fresh temporary folder is taken and recorded in the session.
-    A cluster session without the setting is an error: a machine-local folder
-    would not survive the loss of an executor.
+    Uses ``spark.checkpoint.dir`` (which Spark applies when the context
+    starts) or a folder set earlier with ``setCheckpointDir``. When neither
+    exists and the session runs in local mode, a fresh temporary folder is
+    registered. A cluster session without the setting is an error: a
+    machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            root = current
-        elif sc.master.startswith("local"):
-            root = tempfile.mkdtemp(prefix="riskframe-checkpoint-")
-        else:
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a shared folder; riskframe persists job state there"
             )
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root
+        root = tempfile.mkdtemp(prefix="riskframe-checkpoint-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
 
 
 def fresh_work_dir(spark: SparkSession, label: str) -> str:

@@ -247,11 +247,13 @@ def match_stream(spark, data_dir, run: StreamRun, lateness: str = DEFAULT_LATENE
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         matches_path = run.table("fill_matches")
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(matches_path)
+        stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "batch_id"
+        ).parquet(matches_path)
         rows = _from_state_rows(
-            spark.read.parquet(matches_path).filter(F.col("batch_id") == batch_id)
+            spark.read.schema(stamped.schema).parquet(matches_path)
+            .filter(F.col("batch_id") == batch_id)
         )
         matched = fills.matched(rows)
         sinks.write_risk_log(fills.risk_records(matched, multiplier), run.table("risk_log"))
@@ -285,7 +287,7 @@ def held_fills(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 def stream_fill_report(spark: SparkSession, run: StreamRun, multiplier: int = 100) -> DataFrame:
     """Every opening fill the stream has seen: emitted classifications plus held fills."""
-    rows = _from_state_rows(spark.read.parquet(run.table("fill_matches")))
+    rows = _from_state_rows(spark.read.parquet(run.table("fill_matches")).drop("batch_id"))
     emitted = fills.with_fill_risk(rows, multiplier).select(
         "update_id", *ORDER_KEY, "intent_id", "symbol", "event_ts", "fill_price", "match_status",
         "fill_risk_percent",

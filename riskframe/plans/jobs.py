@@ -170,13 +170,17 @@ def pending_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the three entry jobs and fill processing into one outbox and return it."""
-    work = fresh_work_dir(spark, "outbox")
-    run_order_planning(spark, data_dir, work)
-    run_ticket_entry(spark, data_dir, work)
-    run_option_planning(spark, data_dir, work)
-    run_fill_processing(spark, data_dir, work)
-    return sinks.read_order_requests(spark, os.path.join(work, "outbox"))
+    """Merge every entry request, then every exit request, into a fresh outbox.
+
+    Entries of the three sources (stock intents, tickets, option requests) are
+    one merge; the exits of all matched fills are a second. The outbox is read
+    back whole.
+    """
+    d = TradingData(spark, data_dir)
+    outbox = os.path.join(fresh_work_dir(spark, "outbox"), "outbox")
+    sinks.write_order_requests(d.all_entry_orders(), outbox)
+    sinks.write_order_requests(fills.exit_orders(d.matched), outbox)
+    return sinks.read_order_requests(spark, outbox)
 
 
 def contract_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +58,16 @@ def merge_by_key(
     keys, partition_by = list(keys), list(partition_by)
     if deletes is not None and partition_by:
         raise ValueError("deletes need an unpartitioned table")
-    batch = updates.dropDuplicates(keys)
+    # The batch feeds the touched-partition list, the anti-join and the union;
+    # caching it computes it once (a lost block is recomputed from lineage).
+    batch = updates.dropDuplicates(keys).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _merge(spark, batch, path, keys, partition_by, deletes)
+    finally:
+        batch.unpersist()
+
+
+def _merge(spark, batch, path, keys, partition_by, deletes) -> None:
     existing = read_existing(spark, path, batch.schema)
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     if existing is None:

@@ -55,15 +55,15 @@ OUTPUT_COLUMNS = [c.strip().split(" ")[0] for c in OUTPUT_SCHEMA.split(",")]
 def _clean(v):
     if v is None:
         return None
-    if isinstance(v, float) and pd.isna(v):
+    if isinstance(v, float) and v != v:
         return None
     if hasattr(v, "item"):
         return v.item()
     return v
 
 
-def _rows(pdf: pd.DataFrame, fields: list[str]) -> list[dict]:
-    return [{f: _clean(r[f]) for f in fields} for r in pdf.to_dict("records")]
+def _pick(record: dict, fields: list[str]) -> dict:
+    return {f: _clean(record[f]) for f in fields}
 
 
 def _emit(key, fills: list[dict], statuses: list[str], pending: dict | None) -> list[dict]:
@@ -102,7 +102,7 @@ def make_state_function(lateness_ms: int):
                                    columns=OUTPUT_COLUMNS)
             return
 
-        pdf = pd.concat(list(batches), ignore_index=True)
+        records = [r for pdf in batches for r in pdf.to_dict("records")]
         if state.exists:
             phase, pending_js, held_js, seen_js = state.get
             pending = json.loads(pending_js) if pending_js else None
@@ -111,15 +111,17 @@ def make_state_function(lateness_ms: int):
         else:
             phase, pending, held, seen = None, None, [], set()
 
-        pend_rows = pdf[pdf["kind"] == "pending"]
-        fill_rows = pdf[pdf["kind"] == "fill"].sort_values(["event_ts_us", "update_id"])
-        fill_rows = fill_rows.drop_duplicates("update_id")
-        new_fills = [f for f in _rows(fill_rows, FILL_FIELDS) if f["update_id"] not in seen]
-        seen.update(f["update_id"] for f in new_fills)
+        pend_rows = [r for r in records if r["kind"] == "pending"]
+        new_fills = []
+        for r in records:
+            if r["kind"] == "fill" and r["update_id"] not in seen:
+                seen.add(r["update_id"])
+                new_fills.append(_pick(r, FILL_FIELDS))
+        new_fills.sort(key=lambda f: (f["event_ts_us"], f["update_id"]))
         out: list[dict] = []
 
-        if pending is None and len(pend_rows):
-            pending = _rows(pend_rows.iloc[:1], PENDING_FIELDS)[0]
+        if pending is None and pend_rows:
+            pending = _pick(pend_rows[0], PENDING_FIELDS)
             todo = sorted(held + new_fills, key=lambda f: (f["event_ts_us"], f["update_id"]))
             statuses, done = _classify(todo, False)
             out += _emit(key, todo, statuses, pending)
@@ -139,7 +141,7 @@ def make_state_function(lateness_ms: int):
             json.dumps(sorted(seen)),
         ))
         if phase in (EARLY, DONE):
-            touched = int(pdf["ingested_ms"].max())
+            touched = int(max(r["ingested_ms"] for r in records))
             state.setTimeoutTimestamp(touched + lateness_ms)
         if out:
             yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)

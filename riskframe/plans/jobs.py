@@ -14,11 +14,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.numeric import utc_date
 from riskframe.operators import chains, fills, planning, updates
 from riskframe.plans.pipeline import TradingData
 from riskframe.session import fresh_work_dir
 from riskframe.sources import sinks
-from riskframe.functions.numeric import utc_date
 from riskframe.sources.schemas import OPTION_CONTRACTS, PENDING_COLUMNS, PLAN_COLUMNS
 from riskframe.sources.tables import Tables
 
@@ -93,9 +93,10 @@ def write_update_history(updates_df: DataFrame, out_path: str) -> None:
     sinks.merge_by_key(history, out_path, ["update_id"], ["event_date"])
 
 
-def record_pending(d: TradingData, out_path: str) -> None:
+def record_pending_orders(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Write the pending-order book keyed by account and order id."""
-    sinks.merge_by_key(fills.pending_columns(d.pending), out_path, ORDER_KEY)
+    pending = fills.pending_columns(TradingData(spark, data_dir).pending)
+    sinks.merge_by_key(pending, out_path, ORDER_KEY)
 
 
 def run_fill_processing(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:

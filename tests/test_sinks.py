@@ -83,3 +83,23 @@ def test_history_and_catalog_tables(spark, data_root):
     assert history.count() == history.select("update_id").distinct().count()
     catalog = jobs.contract_catalog_table(spark, data_dir)
     assert catalog.count() == catalog.select("symbol").distinct().count()
+
+
+def test_ticket_and_option_jobs_write_their_tables(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "odd")
+    d = TradingData(spark, data_dir)
+    from riskframe.operators import planning
+
+    tickets = jobs.run_ticket_entry(spark, data_dir, scratch)
+    quarantine = spark.read.parquet(tickets["quarantined_tickets"])
+    assert quarantine.count() == planning.rejected(d.ticket_plans).count()
+    assert quarantine.filter(F.col("reject_reason").isNull() | F.col("line").isNull()).count() == 0
+    options = jobs.run_option_planning(spark, data_dir, scratch)
+    unresolved = spark.read.parquet(options["unresolved_requests"])
+    assert unresolved.count() == d.resolutions.filter(F.col("status") != "resolved").count()
+    entries = planning.entry_orders(d.ticket_plans).unionByName(planning.entry_orders(d.option_plans))
+    assert _rows(sinks.read_order_requests(spark, tickets["outbox"])) == _rows(entries)
+    pending_path = os.path.join(scratch, "pending")
+    jobs.record_pending_orders(spark, data_dir, pending_path)
+    jobs.record_pending_orders(spark, data_dir, pending_path)
+    assert spark.read.parquet(pending_path).count() == d.pending.count()

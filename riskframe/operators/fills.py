@@ -59,7 +59,10 @@ def opening_fills(updates: DataFrame) -> DataFrame:
 
     Unpriced fills are kept; partial fills, closing fills and fills with no
     position intent are not. The filters reach the Parquet scan, including the
-    nested ``order.position_intent``.
+    nested ``order.position_intent``. Copies of an update carry the same order
+    key, so they are removed inside a hash partitioning on that key, which the
+    join with the pending book and the ranking window then reuse: the fills
+    are shuffled once.
     """
     fills = updates.filter(
         (F.col("event") == "fill") & F.col("order.position_intent").isin(*OPENING_INTENTS)
@@ -72,7 +75,7 @@ def opening_fills(updates: DataFrame) -> DataFrame:
         F.col("order.side").alias("side"),
         "event_ts",
         F.col("order.filled_avg_price").alias("fill_price"),
-    ).dropDuplicates(["update_id"])
+    ).repartition(*ORDER_KEY).dropDuplicates([*ORDER_KEY, "update_id"])
 
 
 def match_fills(fills: DataFrame, pending: DataFrame) -> DataFrame:

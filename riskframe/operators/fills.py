@@ -210,6 +210,16 @@ def exit_orders(matched_fills: DataFrame, exit_fraction: float = EXIT_FRACTION)
     )
 
 
+def stock_exits(matched_fills: DataFrame, exit_fraction: float = EXIT_FRACTION) -> DataFrame:
+    """Target-or-stop pair and plain stop for matched stock orders."""
+    return exit_orders(matched_fills.filter(~F.col("is_options")), exit_fraction)
+
+
+def option_exits(matched_fills: DataFrame) -> DataFrame:
+    """One day stop for the whole quantity of each matched option order."""
+    return exit_orders(matched_fills.filter(F.col("is_options")))
+
+
 def limit_orders(pending: DataFrame, time_in_force: str = "gtc") -> DataFrame:
     """A plain take-profit limit order for each pending stock order, exit side."""
     return pending.filter(~F.col("is_options")).select(

@@ -49,12 +49,12 @@ def fill_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target-or-stop pair and plain stop for each newly filled stock position."""
-    return fills.exit_orders(TradingData(spark, data_dir).matched.filter(~F.col("is_options")))
+    return fills.stock_exits(TradingData(spark, data_dir).matched)
 
 
 def option_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One day stop for each newly filled option position."""
-    return fills.exit_orders(TradingData(spark, data_dir).matched.filter(F.col("is_options")))
+    return fills.option_exits(TradingData(spark, data_dir).matched)
 
 
 def exit_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,3 +76,16 @@ class Tables:
     @property
     def typed_positions(self) -> DataFrame:
         return type_positions(self.positions)
+
+
+def read_trade_updates(
+    spark: SparkSession, path: str, streaming: bool = False, fmt: str = "parquet"
+) -> DataFrame:
+    """Read the order-update log at ``path`` with its nested schema.
+
+    ``streaming`` gives a streaming DataFrame over the files as they arrive (a
+    replayable log); otherwise the history as a batch. ``fmt`` is 'parquet' or
+    'json' (one update per line).
+    """
+    reader = spark.readStream if streaming else spark.read
+    return reader.schema(schemas.TRADE_UPDATES).format(fmt).load(path)

@@ -225,7 +225,8 @@ def _from_state_rows(df: DataFrame) -> DataFrame:
 
 
 def match_stream(spark, data_dir, run: StreamRun, lateness: str = DEFAULT_LATENESS,
-                 max_files_per_trigger=None, available_now=True, multiplier: int = 100):
+                 max_files_per_trigger=None, available_now=True, multiplier: int = 100,
+                 pending_expiry: str | None = None):
     """Match opening fills to pending orders as both streams arrive; write all outputs.
 
     Per micro-batch: the classified fills go to ``fill_matches`` (partition of
@@ -236,7 +237,9 @@ def match_stream(spark, data_dir, run: StreamRun, lateness: str = DEFAULT_LATENE
     events = _pending_events(spark, data_dir, d.accepted_plans, max_files_per_trigger).unionByName(
         _fill_events(spark, data_dir, max_files_per_trigger)
     ).withColumn("ingested_ms", (F.unix_micros(INGESTED_AT) / 1000).cast("long"))
-    step = match_state.make_state_function(lateness_ms(lateness))
+    step = match_state.make_state_function(
+        lateness_ms(lateness), lateness_ms(pending_expiry) if pending_expiry else None
+    )
     classified = events.withWatermark(INGESTED_AT, "0 seconds").groupBy(*ORDER_KEY).applyInPandasWithState(
         step,
         match_state.OUTPUT_SCHEMA,

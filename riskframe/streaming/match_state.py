@@ -6,6 +6,8 @@ Each ``(account_id, order_id)`` key holds one small state record:
 * WAITING - the pending row is known and no priced opening fill yet.
 * DONE    - a priced opening fill consumed the order.
 
+``make_state_function`` can also expire WAITING records (off by default).
+
 A pending row moves EARLY or empty state to WAITING (classifying held fills),
 a priced fill moves WAITING to DONE. Within a micro-batch pending rows apply
 first, then fills by ``(event_ts, update_id)``. Redelivered updates are
@@ -89,8 +91,14 @@ def _classify(fills: list[dict], already_done: bool) -> tuple[list[str], bool]:
     return statuses, done
 
 
-def make_state_function(lateness_ms: int):
-    """The ``applyInPandasWithState`` function for a given state lifetime."""
+def make_state_function(lateness_ms: int, pending_expiry_ms: int | None = None):
+    """The ``applyInPandasWithState`` function for a given state lifetime.
+
+    ``pending_expiry_ms``, when set, also forgets WAITING orders that long
+    after they were last touched (off by default: entries are good until
+    cancelled). A forgotten order stays in the batch pending book; a later
+    fill for it reads as ``unknown_order``.
+    """
 
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
@@ -140,9 +148,11 @@ def make_state_function(lateness_ms: int):
             json.dumps(held),
             json.dumps(sorted(seen)),
         ))
+        touched = int(max(r["ingested_ms"] for r in records))
         if phase in (EARLY, DONE):
-            touched = int(max(r["ingested_ms"] for r in records))
             state.setTimeoutTimestamp(touched + lateness_ms)
+        elif pending_expiry_ms is not None:
+            state.setTimeoutTimestamp(touched + pending_expiry_ms)
         if out:
             yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
 

@@ -81,10 +81,14 @@ def run_option_planning(spark: SparkSession, data_dir: str, out_dir: str) -> dic
 
 
 def write_contract_catalog(spark: SparkSession, contracts_path: str, out_path: str) -> None:
-    """Load all listing pages under ``contracts_path`` and write the catalog by expiry."""
+    """Load all listing pages under ``contracts_path`` and merge the catalog by expiry.
+
+    The expiry is part of a contract symbol, so a symbol never changes partition;
+    loading the same pages again leaves the catalog as it was.
+    """
     contracts = spark.read.schema(OPTION_CONTRACTS).parquet(contracts_path)
     catalog = chains.contract_catalog(contracts)
-    sinks.write_table(catalog, out_path, ["expiration_date"])
+    sinks.merge_by_key(catalog, out_path, ["symbol"], ["expiration_date"])
 
 
 def write_update_history(updates_df: DataFrame, out_path: str) -> None:

@@ -8,7 +8,8 @@ partition overwrite. Only partitions the batch touches are rewritten, so the
 cost of a write follows the batch, not the table. Writing the same batch
 again, or a replayed micro-batch, replaces rows with equal keys and never
 duplicates them. Partition columns must be a function of the key, so a key
-never moves between partitions.
+never moves between partitions. A path that holds no table yet is written
+with ``errorifexists``, so a merge never replaces files it did not write.
 """
 
 from __future__ import annotations
@@ -71,10 +72,11 @@ def _merge(spark, batch, path, keys, partition_by, deletes) -> None:
     existing = read_existing(spark, path, batch.schema)
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     if existing is None:
+        # Nothing is at the path yet: a first write never replaces anything.
         out = batch
         if deletes is not None:
             out = out.join(deletes.select(*keys).distinct(), keys, "left_anti")
-        out.write.mode("overwrite").options(**writer_opts).partitionBy(*partition_by).parquet(path)
+        out.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return
     kept = existing
     if partition_by:
@@ -110,6 +112,6 @@ def write_risk_log(risk: DataFrame, path: str) -> None:
     merge_by_key(risk, path, RISK_LOG_KEY, ["opened_date"])
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a derived table whole (for tables rebuilt from all of their input)."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+def write_new_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a table to a path that must not exist yet."""
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)

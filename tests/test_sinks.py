@@ -103,3 +103,17 @@ def test_ticket_and_option_jobs_write_their_tables(spark, data_root, scratch):
     jobs.record_pending_orders(spark, data_dir, pending_path)
     jobs.record_pending_orders(spark, data_dir, pending_path)
     assert spark.read.parquet(pending_path).count() == d.pending.count()
+
+
+def test_merge_never_replaces_foreign_files(spark, scratch):
+    import pytest
+
+    folder = os.path.join(scratch, "not_a_table")
+    os.makedirs(folder)
+    keep = os.path.join(folder, "notes.txt")
+    with open(keep, "w") as fh:
+        fh.write("made up for the test\n")
+    rows = spark.createDataFrame([(1, "a")], "k long, v string")
+    with pytest.raises(Exception):
+        sinks.merge_by_key(rows, folder, ["k"])
+    assert os.path.exists(keep)

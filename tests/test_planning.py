@@ -1,4 +1,4 @@
-"""Order planning: the reference's validation, sizing and target cases, plus edge cases."""
+"""Order planning: worked validation, sizing and target examples, plus edge cases."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ def test_validation(spark, side, entry, stop, reason):
         (3.0, 4.0, 500.0, True, 5),
     ],
 )
-def test_reference_sizing(spark, entry, stop, risk_amount, is_options, qty):
+def test_sizing_examples(spark, entry, stop, risk_amount, is_options, qty):
     # risk_amount = equity * risk% / 100, with risk 1%
     side = "buy" if entry >= stop else "sell"
     plans = _plans(spark, [intent(1, 7, "X", side, stop, entry, is_options)],
@@ -61,7 +61,7 @@ def test_price_delta(spark, entry, stop, delta):
     assert plans[1].price_delta == delta
 
 
-def test_reference_targets_and_integration(spark):
+def test_targets_and_entry_examples(spark):
     accounts = [account(1, "10000", risk=1.0, reward=3.0), account(2, "10000", risk=2.0, reward=3.0)]
     intents = [
         intent(10, 1, "X", "buy", 98.0, 100.0),

@@ -148,12 +148,8 @@ def order_status_stream(spark, data_dir, run: StreamRun, lateness: str = DEFAULT
 # ---- fill matching -----------------------------------------------------------
 
 
-def _pending_events(spark, data_dir, accepted_plans: DataFrame, max_files_per_trigger):
-    acks = read_stream(spark, data_dir, "order_acks", max_files_per_trigger)
-    ok = acks.filter(F.col("order_id").isNotNull()).select("intent_id", "order_id", "acked_at")
-    plans = accepted_plans.select(
-        "intent_id",
-        "account_id",
+def _plan_attrs():
+    return [
         F.col("symbol").alias("plan_symbol"),
         F.col("side").alias("plan_side"),
         "qty",
@@ -163,24 +159,21 @@ def _pending_events(spark, data_dir, accepted_plans: DataFrame, max_files_per_tr
         "account_value",
         "entry_price",
         "risk_percent",
-    )
-    return stamp_ingestion(ok.join(plans, "intent_id", "inner")).select(
+    ]
+
+
+def _pending_events(spark, data_dir, plans: DataFrame, max_files_per_trigger):
+    acks = read_stream(spark, data_dir, "order_acks", max_files_per_trigger)
+    ok = acks.filter(F.col("order_id").isNotNull()).select("intent_id", "order_id")
+    keyed = ok.join(plans.select("intent_id", "account_id"), "intent_id", "inner")
+    return stamp_ingestion(keyed).select(
         *ORDER_KEY,
         F.lit("pending").alias("kind"),
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          (("update_id", "long"), ("symbol", "string"), ("event_ts_us", "long"),
-           ("fill_price", "double"))],
+        F.lit(None).cast("long").alias("update_id"),
+        F.lit(None).cast("string").alias("symbol"),
+        F.lit(None).cast("long").alias("event_ts_us"),
+        F.lit(None).cast("double").alias("fill_price"),
         "intent_id",
-        "plan_symbol",
-        "plan_side",
-        "qty",
-        "stop_loss_price",
-        "take_profit_price",
-        "is_options",
-        "account_value",
-        "entry_price",
-        F.unix_micros("acked_at").alias("acked_at_us"),
-        "risk_percent",
         INGESTED_AT,
     )
 
@@ -198,15 +191,30 @@ def _fill_events(spark, data_dir, max_files_per_trigger):
         F.col("order.symbol").alias("symbol"),
         F.unix_micros("event_ts").alias("event_ts_us"),
         F.col("order.filled_avg_price").alias("fill_price"),
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          (("intent_id", "long"), ("plan_symbol", "string"), ("plan_side", "string"),
-           ("qty", "long"), ("stop_loss_price", "double"), ("take_profit_price", "double"),
-           ("is_options", "boolean"), ("account_value", "double"), ("entry_price", "double"),
-           ("acked_at_us", "long"), ("risk_percent", "double"))],
+        F.lit(None).cast("long").alias("intent_id"),
         INGESTED_AT,
     )
 
 
+def _with_plans(rows: DataFrame, plans: DataFrame) -> DataFrame:
+    """State-machine output with timestamps restored and plan attributes attached."""
+    attrs = plans.select("intent_id", *_plan_attrs())
+    return rows.withColumn("event_ts", F.timestamp_micros("event_ts_us")).join(
+        attrs, "intent_id", "left"
+    )
+
+
+def write_accepted_plans(spark: SparkSession, data_dir: str, run: StreamRun) -> DataFrame:
+    """Plan once per run and keep the accepted plans as a table of the run.
+
+    The streams join against this table instead of re-planning every
+    micro-batch; a restart finds it in place (the write is a keyed merge).
+    """
+    path = run.table("accepted_plans")
+    sinks.merge_by_key(TradingData(spark, data_dir).accepted_plans, path, ["intent_id"])
+    return spark.read.parquet(path)
+
+
 _UNIT_MS = {"second": 1_000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000,
             "week": 604_800_000}
 
@@ -217,13 +225,6 @@ def lateness_ms(lateness: str) -> int:
     return int(float(amount) * _UNIT_MS[unit.lower().rstrip("s")])
 
 
-def _from_state_rows(df: DataFrame) -> DataFrame:
-    """State-machine output with timestamps restored."""
-    return df.withColumn("event_ts", F.timestamp_micros("event_ts_us")).withColumn(
-        "acked_at", F.timestamp_micros("acked_at_us")
-    )
-
-
 def match_stream(spark, data_dir, run: StreamRun, lateness: str = DEFAULT_LATENESS,
                  max_files_per_trigger=None, available_now=True, multiplier: int = 100,
                  pending_expiry: str | None = None):
@@ -233,8 +234,8 @@ def match_stream(spark, data_dir, run: StreamRun, lateness: str = DEFAULT_LATENE
     the batch id, overwritten on replay), then the risk log, the exits in the
     outbox and the exceptions are merged from that partition.
     """
-    d = TradingData(spark, data_dir)
-    events = _pending_events(spark, data_dir, d.accepted_plans, max_files_per_trigger).unionByName(
+    plans = write_accepted_plans(spark, data_dir, run)
+    events = _pending_events(spark, data_dir, plans, max_files_per_trigger).unionByName(
         _fill_events(spark, data_dir, max_files_per_trigger)
     ).withColumn("ingested_ms", (F.unix_micros(INGESTED_AT) / 1000).cast("long"))
     step = match_state.make_state_function(
@@ -254,10 +255,12 @@ def match_stream(spark, data_dir, run: StreamRun, lateness: str = DEFAULT_LATENE
         stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "batch_id"
         ).parquet(matches_path)
-        rows = _from_state_rows(
-            spark.read.schema(stamped.schema).parquet(matches_path)
-            .filter(F.col("batch_id") == batch_id)
+        written = spark.read.schema(stamped.schema).parquet(matches_path).filter(
+            F.col("batch_id") == batch_id
         )
+        if written.isEmpty():
+            return
+        rows = _with_plans(written, plans)
         matched = fills.matched(rows)
         sinks.write_risk_log(fills.risk_records(matched, multiplier), run.table("risk_log"))
         sinks.write_order_requests(fills.exit_orders(matched), run.table("outbox"))
@@ -290,7 +293,8 @@ def held_fills(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 def stream_fill_report(spark: SparkSession, run: StreamRun, multiplier: int = 100) -> DataFrame:
     """Every opening fill the stream has seen: emitted classifications plus held fills."""
-    rows = _from_state_rows(spark.read.parquet(run.table("fill_matches")).drop("batch_id"))
+    plans = spark.read.parquet(run.table("accepted_plans"))
+    rows = _with_plans(spark.read.parquet(run.table("fill_matches")).drop("batch_id"), plans)
     emitted = fills.with_fill_risk(rows, multiplier).select(
         "update_id", *ORDER_KEY, "intent_id", "symbol", "event_ts", "fill_price", "match_status",
         "fill_risk_percent",

@@ -29,26 +29,14 @@ import pandas as pd
 
 EARLY, WAITING, DONE = "early", "waiting", "done"
 
-PENDING_FIELDS = [
-    "intent_id",
-    "plan_symbol",
-    "plan_side",
-    "qty",
-    "stop_loss_price",
-    "take_profit_price",
-    "is_options",
-    "account_value",
-    "entry_price",
-    "acked_at_us",
-    "risk_percent",
-]
+# A pending row only names its plan; plan attributes are joined back on the
+# emitted rows, outside Python.
+PENDING_FIELDS = ["intent_id"]
 FILL_FIELDS = ["update_id", "symbol", "event_ts_us", "fill_price"]
 
 OUTPUT_SCHEMA = (
     "update_id long, account_id long, order_id string, match_status string, symbol string, "
-    "event_ts_us long, fill_price double, intent_id long, plan_symbol string, plan_side string, "
-    "qty long, stop_loss_price double, take_profit_price double, is_options boolean, "
-    "account_value double, entry_price double, acked_at_us long, risk_percent double"
+    "event_ts_us long, fill_price double, intent_id long"
 )
 STATE_SCHEMA = "phase string, pending string, held string, seen string"
 OUTPUT_COLUMNS = [c.strip().split(" ")[0] for c in OUTPUT_SCHEMA.split(",")]

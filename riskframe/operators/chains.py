@@ -111,7 +111,18 @@ def screen_chains(
         hi.alias("_hi"),
         F.explode(dates).alias("expiration_date"),
     ).withColumn("_bucket", F.explode(_band_buckets(F.col("_lo"), F.col("_hi"), width)))
-    con = contracts.select(
+    # Only contracts expiring inside some request's window can screen in. The
+    # bounds are scalar subqueries over the requests, evaluated before the
+    # scan, so listings outside them (expired or far-dated) are never shuffled
+    # and a contract table partitioned by expiry is pruned.
+    window = requests.select(
+        F.struct(
+            F.min("as_of_date").alias("first_day"),
+            F.date_add(F.max("as_of_date"), horizon_days).alias("last_day"),
+        )
+    ).scalar()
+    in_window = F.col("expiration_date").between(window["first_day"], window["last_day"])
+    con = contracts.filter(in_window).select(
         "source_seq",
         "symbol",
         F.col("underlying_symbol").alias("_underlying"),

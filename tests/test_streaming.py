@@ -131,3 +131,23 @@ def test_stream_risk_log_is_partitioned_by_opening_date(spark, data_root):
     assert risk.filter(F.col("opened_date") != F.to_date("opened_at")).count() == 0
     expected = sorted(tuple(r) for r in fills.risk_records(d.matched).collect())
     assert sorted(tuple(r) for r in risk.collect()) == expected
+
+
+def test_feed_and_status_streams_resume_after_restart(spark, scratch):
+    first = [update(1, 7, "O1", event="new", ts=T0), update(2, 7, "O1", event="fill", price=100.0,
+                                                          ts=T0 + dt.timedelta(hours=2))]
+    _tables(spark, scratch, [[ack(1, "O1")]], [first])
+    feed_run = streams.StreamRun(os.path.join(scratch, "feed"))
+    status_run = streams.StreamRun(os.path.join(scratch, "status"))
+    streams.update_feed_stream(spark, scratch, feed_run)
+    streams.order_status_stream(spark, scratch, status_run)
+    # a late cancel (older event time) and a redelivered fill arrive after the restart
+    late = [update(3, 7, "O1", event="canceled", ts=T0 + dt.timedelta(hours=1)),
+            update(2, 7, "O1", event="fill", price=100.0, ts=T0 + dt.timedelta(hours=2))]
+    write_part("trade_updates", late, os.path.join(scratch, "trade_updates.parquet", "part-100.parquet"))
+    streams.update_feed_stream(spark, scratch, feed_run)
+    streams.order_status_stream(spark, scratch, status_run)
+    feed = spark.read.parquet(feed_run.table("update_feed"))
+    assert sorted(r.update_id for r in feed.collect()) == [1, 2, 3]
+    (status,) = spark.read.parquet(status_run.table("order_status")).collect()
+    assert (status.last_event, status.events, status.filled) == ("fill", 3, True)

@@ -85,3 +85,31 @@ def test_read_trade_updates_batch_json_and_stream(spark, scratch):
     assert sorted(r.order.id for r in batch.collect()) == ["O1", "O2"]
     stream = read_trade_updates(spark, os.path.join(scratch, "log"), streaming=True, fmt="json")
     assert stream.isStreaming and stream.schema == batch.schema
+
+
+def test_open_position_risk_against_brute_force(spark):
+    from riskframe.operators.planning import risk_budgets
+
+    positions = [(7, "AAPL", "10", "100", "1", "1", "1"), (7, "TSLA", "-4", "200", "1", "1", "1"),
+                 (7, "SPY310321C00400000", "2", "5.5", "1", "1", "1"), (8, "AAPL", "3", "90", "1", "1", "1"),
+                 (7, "MSFT", "0", "1", "1", "1", "1")]
+    orders = [_order("A", [_leg(stop=95.0, qty=4.0), _leg(limit=120.0, otype="limit", qty=6.0)],
+                     stop=97.0, otype="stop", qty=3.0),
+              _order("B", None, stop=210.0, otype="stop_limit", side="buy", qty=4.0, symbol="TSLA"),
+              _order("C", None, stop=5.0, otype="stop", qty=2.0, symbol="SPY310321C00400000"),
+              _order("D", None, stop=None, otype="stop", qty=9.0)]
+    accounts = frame(spark, "accounts", [(7, "PA7", "USD", True, "10000", None, None)])
+    got = {(r.account_id, r.symbol): r for r in reports.open_position_risk(
+        type_positions(frame(spark, "positions", positions)), frame(spark, "broker_orders", orders),
+        risk_budgets(accounts)).collect()}
+    # brute force: walk every position and every stop row by hand
+    want = {
+        (7, "AAPL"): (7.0, 3.0, 3 * 3.0 + 5 * 4.0),
+        (7, "TSLA"): (4.0, 0.0, 10 * 4.0),
+        (7, "SPY310321C00400000"): (2.0, 0.0, 0.5 * 2 * 100),
+        (8, "AAPL"): (0.0, 3.0, 0.0),
+    }
+    assert set(got) == set(want)
+    for k, (stop_qty, uncovered, risk) in want.items():
+        assert (got[k].stop_qty, got[k].uncovered_qty, got[k].risk_at_stops) == (stop_qty, uncovered, risk)
+    assert got[(7, "AAPL")].risk_percent == 0.29 and got[(8, "AAPL")].risk_percent is None

@@ -80,8 +80,7 @@ def _merge(spark, batch, path, keys, partition_by, deletes) -> None:
         return
     kept = existing
     if partition_by:
-        touched = batch.select(*partition_by).distinct()
-        kept = kept.join(touched, partition_by, "left_semi")
+        kept = _touched_partitions(kept, batch, partition_by)
     kept = kept.join(batch.select(*keys), keys, "left_anti")
     merged = kept.unionByName(batch)
     if deletes is not None:
@@ -91,6 +90,34 @@ def _merge(spark, batch, path, keys, partition_by, deletes) -> None:
     merged.write.mode("overwrite").options(**writer_opts).partitionBy(*partition_by).parquet(path)
 
 
+# Above this many touched partitions the filter on the existing table is a
+# semi-join instead of a literal list.
+MAX_LITERAL_PARTITIONS = 1000
+
+
+def _touched_partitions(existing: DataFrame, batch: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows of ``existing`` in the partitions the batch writes.
+
+    The batch's distinct partition values (a few dates, roles or id blocks;
+    never rows) are read first and applied as literals, so the scan prunes
+    every other partition instead of reading the whole table.
+    """
+    touched = batch.select(*partition_by).distinct()
+    values = touched.limit(MAX_LITERAL_PARTITIONS + 1).collect()
+    if len(values) > MAX_LITERAL_PARTITIONS:
+        return existing.join(touched, partition_by, "left_semi")
+    if not values:
+        return existing.limit(0)
+    match = None
+    for row in values:
+        cond = None
+        for col, value in zip(partition_by, row):
+            term = F.col(col).isNull() if value is None else F.col(col) == F.lit(value)
+            cond = term if cond is None else cond & term
+        match = cond if match is None else match | cond
+    return existing.filter(match)
+
+
 def write_order_requests(requests: DataFrame, path: str, block_size: int = INTENT_BLOCK_SIZE) -> None:
     """Merge entry or exit requests into the outbox, one row per (intent_id, role).
 

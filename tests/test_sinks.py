@@ -117,3 +117,16 @@ def test_merge_never_replaces_foreign_files(spark, scratch):
     with pytest.raises(Exception):
         sinks.merge_by_key(rows, folder, ["k"])
     assert os.path.exists(keep)
+
+
+def test_merge_reads_only_touched_partitions(spark, scratch):
+    from riskframe.sources.sinks import _touched_partitions
+
+    path = os.path.join(scratch, "t")
+    table = spark.range(0, 1000).selectExpr("id AS k", "id % 10 AS p", "'x' AS v")
+    sinks.merge_by_key(table, path, ["k"], ["p"])
+    batch = spark.createDataFrame([(3, 3, "y")], "k long, p long, v string")
+    kept = _touched_partitions(spark.read.schema(batch.schema).parquet(path), batch, ["p"])
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(p" in plan or "PartitionFilters: [(p" in plan
+    assert kept.count() == 100

@@ -262,17 +262,29 @@ def match_stream(spark, data_dir, run: StreamRun, lateness: str = DEFAULT_LATENE
             return
         rows = _with_plans(written, plans)
         matched = fills.matched(rows)
-        sinks.write_risk_log(fills.risk_records(matched, multiplier), run.table("risk_log"))
+        # The state emits each order's match once, and a replayed batch emits
+        # the same rows, so the risk log and exceptions append under their own
+        # batch id: a replay overwrites only its own partitions and no batch
+        # reads or rewrites earlier ones.
+        risk = fills.risk_records(matched, multiplier).withColumn("batch_id", F.lit(batch_id))
+        _write_own_batch(risk, run.table("risk_log"), ["opened_date", "batch_id"])
         sinks.write_order_requests(fills.exit_orders(matched), run.table("outbox"))
         exceptions = rows.filter(F.col("match_status") != "matched").select(
             "update_id", *ORDER_KEY, "symbol", "event_ts", "fill_price", "match_status",
             utc_date(F.col("event_ts")).alias("event_date"),
+            F.lit(batch_id).alias("batch_id"),
         )
-        sinks.merge_by_key(exceptions, run.table("fill_exceptions"), ["update_id"], ["event_date"])
+        _write_own_batch(exceptions, run.table("fill_exceptions"), ["event_date", "batch_id"])
 
     return _run(classified, run, sink, available_now)
 
 
+def _write_own_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        *partition_by
+    ).parquet(path)
+
+
 def held_fills(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Fills still held for an order whose pending row has not arrived, from the state store."""
     state = spark.read.format("statestore").load(run.checkpoint)
@@ -361,9 +373,14 @@ def stream_risk_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk log appended by the streaming matcher."""
     run = _fresh(spark, "stream-risk-log")
     match_stream(spark, data_dir, run)
-    return spark.read.parquet(run.table("risk_log")).select(
-        *ORDER_KEY, "symbol", "opened_at", "opened_date", "fill_risk_percent"
+    schema = (
+        "account_id long, order_id string, symbol string, opened_at timestamp, "
+        "fill_risk_percent double, opened_date date, batch_id long"
     )
+    stored = sinks.read_existing(spark, run.table("risk_log"), schema)
+    if stored is None:
+        stored = spark.createDataFrame([], schema)
+    return stored.select(*ORDER_KEY, "symbol", "opened_at", "opened_date", "fill_risk_percent")
 
 
 def reconcile_stream_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,9 +147,11 @@ def maintain_pending_book(
     """
     new_pending = fills.pending_columns(fills.pending_orders(accepted_plans, acks))
     priced = fills.opening_fills(updates_df).filter(F.col("fill_price").isNotNull())
-    consumed_now = priced.select(*ORDER_KEY).distinct()
-    sinks.merge_by_key(consumed_now, consumed_path, ORDER_KEY)
-    consumed = spark.read.parquet(consumed_path)
+    # Consumed keys are a deletion set partitioned by fill date, so an increment
+    # rewrites only its own dates; a key seen on two dates is harmless there.
+    consumed_now = priced.select(*ORDER_KEY, utc_date(F.col("event_ts")).alias("fill_date"))
+    sinks.merge_by_key(consumed_now, consumed_path, [*ORDER_KEY, "fill_date"], ["fill_date"])
+    consumed = spark.read.parquet(consumed_path).select(*ORDER_KEY)
     sinks.merge_by_key(new_pending, book_path, ORDER_KEY, deletes=consumed)
 
 

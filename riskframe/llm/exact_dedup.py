@@ -48,7 +48,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             .alias("content"),
         )
     )
-    groups = (
+    # Saved, so that the join below has a shuffle of its own, whose large partitions can be split.
+    groups = saved(
         hashed.where(~F.startswith("content", F.lit("only ")))
         .groupBy("content")
         .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))

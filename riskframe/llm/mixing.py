@@ -192,7 +192,8 @@ def mix(
     fits = F.least("words", F.col("take") - F.col("in_block"))
     return (
         _pieces(sized, targets, block_words)
-        .join(_slots(targets, block_words, shard_blocks, seed), ["source_no", "block"])
+        # The optimizer can't tell how many slots a source makes, so it must not broadcast them.
+        .join(_slots(targets, block_words, shard_blocks, seed).hint("merge"), ["source_no", "block"])
         .select("shard", "place", "in_block", "id", "first_word", fits.alias("words"))
         .where("words > 0")
     )

@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import decontamination, exact_dedup, mixing, quality, simhash
+from riskframe.llm import decontamination, exact_dedup, licenses, mixing, quality, simhash, token_rollups, url_rules
+from riskframe.llm.license_notices import NOTICES
 from riskframe.llm.text import ascii_lower, saved
+from riskframe.session import fresh_work_dir
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
 ACCEPTED_SCORE = 0.3
+URL_RULES = [
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+]
+BLOCKED_HOST_WORDS = [("block", word) for word in ("casino", "farm", "pills", "porn", "spam")]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +73,34 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.train(docs, table(spark, data_dir, "labels").where(~held_out()))
     scored = docs.select("doc_id", held_out().alias("held_out"), quality.quality_score(model, "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_SCORE).cast("int"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each web page's address is allowed, and by which rule."""
+    rules = url_rules.prefix_rules(spark, URL_RULES).union(url_rules.host_word_rules(spark, BLOCKED_HOST_WORDS))
+    judged = url_rules.judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def license_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents name their licence."""
+    return licenses.license_notices(table(spark, data_dir, "documents"), NOTICES)
+
+
+def corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token totals of the corpus by source, language and tokenizer, without withdrawn documents.
+
+    The first batch adds every document, the second takes out those labelled toxic. The
+    vocabularies lie in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    docs = table(spark, data_dir, "documents").select("doc_id", "source", "lang", "text")
+    toxic = table(spark, data_dir, "labels").where("toxic = 1").select("doc_id")
+    vocabularies = [os.path.join(os.environ["TOKENIZER_DIR"], f"{v}.tiktoken") for v in ("byte_bpe_50k", "byte_bpe_multi_50k")]
+    path = fresh_work_dir(spark, "token-totals")
+    batches = {
+        "arrivals": docs.withColumn("sign", F.lit(1)),
+        "withdrawals": docs.join(toxic, "doc_id", "left_semi").withColumn("sign", F.lit(-1)),
+    }
+    for name, changes in batches.items():
+        token_rollups.commit_batch(token_rollups.signed_counts(changes, vocabularies), path, name)
+    return token_rollups.token_totals(spark, path)

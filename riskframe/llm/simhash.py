@@ -218,7 +218,8 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
         & (F.col("held.fingerprint") < F.col("asked.fingerprint"))
         & (F.bit_count(F.col("held.fingerprint").bitwiseXOR(F.col("asked.fingerprint"))) <= max_bits)
     )
-    return held.join(asked, near).select(F.col("held.id").alias("a"), F.col("asked.id").alias("b"))
+    # The optimizer can't tell how many probes there are, so it must not broadcast them.
+    return held.join(asked.hint("merge"), near).select(F.col("held.id").alias("a"), F.col("asked.id").alias("b"))
 
 
 def near_duplicates(

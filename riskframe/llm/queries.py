@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import decontamination, exact_dedup, licenses, mixing, quality, simhash, token_rollups, url_rules
+from riskframe.llm import decontamination, exact_dedup, licenses, mixing, quality, repeated_spans, simhash, token_rollups, url_rules
 from riskframe.llm.license_notices import NOTICES
 from riskframe.llm.text import ascii_lower, saved
 from riskframe.session import fresh_work_dir
@@ -93,14 +93,19 @@ def corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     The first batch adds every document, the second takes out those labelled toxic. The
     vocabularies lie in the folder that the environment variable TOKENIZER_DIR names.
     """
-    docs = table(spark, data_dir, "documents").select("doc_id", "source", "lang", "text")
     toxic = table(spark, data_dir, "labels").where("toxic = 1").select("doc_id")
     vocabularies = [os.path.join(os.environ["TOKENIZER_DIR"], f"{v}.tiktoken") for v in ("byte_bpe_50k", "byte_bpe_multi_50k")]
+    counts = saved(token_rollups.document_tokens(table(spark, data_dir, "documents"), vocabularies))
     path = fresh_work_dir(spark, "token-totals")
     batches = {
-        "arrivals": docs.withColumn("sign", F.lit(1)),
-        "withdrawals": docs.join(toxic, "doc_id", "left_semi").withColumn("sign", F.lit(-1)),
+        "arrivals": counts.withColumn("sign", F.lit(1)),
+        "withdrawals": counts.join(toxic, "doc_id", "left_semi").withColumn("sign", F.lit(-1)),
     }
     for name, changes in batches.items():
-        token_rollups.commit_batch(token_rollups.signed_counts(changes, vocabularies), path, name)
+        token_rollups.commit_batch(token_rollups.signed_totals(changes), path, name)
     return token_rollups.token_totals(spark, path)
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
+    return repeated_spans.remove_repeats(table(spark, data_dir, "documents"), with_kept=False).drop("kept")

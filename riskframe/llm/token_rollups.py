@@ -42,22 +42,28 @@ def token_count(spark: SparkSession, vocabulary: str, text: str) -> Column:
     return count(text)
 
 
-def signed_counts(changes: DataFrame, vocabularies: list[str]) -> DataFrame:
-    """Sum ``source, lang, text, sign`` rows into one delta per source, language and tokenizer.
+def document_tokens(docs: DataFrame, vocabularies: list[str], id_col: str = "doc_id") -> DataFrame:
+    """``id_col, source, lang, tokenizer, tokens`` for each document and vocabulary.
 
-    A tokenizer's name is its file's. Null texts have no tokens, but count as documents.
+    A tokenizer's name is its file's. A null text has no tokens.
     """
     counts = [
         F.struct(
             F.lit(os.path.basename(path).removesuffix(".tiktoken")).alias("tokenizer"),
-            token_count(changes.sparkSession, path, "text").alias("tokens"),
+            token_count(docs.sparkSession, path, "text").alias("tokens"),
         )
         for path in vocabularies
     ]
-    return (
-        changes.select("source", "lang", "sign", F.explode(F.array(*counts)).alias("count"))
-        .groupBy("source", "lang", F.col("count.tokenizer").alias("tokenizer"))
-        .agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("count.tokens")).alias("tokens"))
+    return docs.select(id_col, "source", "lang", F.explode(F.array(*counts)).alias("count")).select(id_col, "source", "lang", "count.*")
+
+
+def signed_totals(changes: DataFrame) -> DataFrame:
+    """Sum changes into one delta per source, language and tokenizer.
+
+    A change is a row of :func:`document_tokens` with a ``sign``. A revised count is two: the old with -1, the new with +1.
+    """
+    return changes.groupBy(*KEYS).agg(
+        F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens")
     )
 
 

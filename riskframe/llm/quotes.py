@@ -59,21 +59,17 @@ def quoted_origins(cut: DataFrame) -> DataFrame:
 
 def _depths(parents: DataFrame) -> DataFrame:
     """``id, root, depth`` from ``id, parent``. Each pass doubles the reach of the links that end below a root."""
-    reach = saved(parents.select("id", F.col("parent").alias("root"), F.lit(1).alias("depth")).where("root is not null"))
-    open_, ended = reach, []
-    while not open_.isEmpty():
-        onward = reach.select(F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        ended.append(open_.join(onward, "root", "left_anti").select("id", "root", "depth"))
-        open_ = saved(
-            open_.join(onward, "root").select("id", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"))
+    linked = F.col("parent").isNotNull()
+    reach = saved(parents.select("id", F.coalesce("parent", "id").alias("root"), linked.cast("int").alias("depth"), linked.alias("open")))
+    while not reach.where("open").isEmpty():
+        onward = reach.select(
+            F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), F.col("open").alias("goes_on")
         )
-        reach = open_.union(ended[-1])
-        for earlier in ended[:-1]:
-            reach = reach.union(earlier)
-    tops = parents.where("parent is null").select("id", F.col("id").alias("root"), F.lit(0).alias("depth"))
-    for part in ended:
-        tops = tops.union(part)
-    return tops
+        moved = reach.where("open").join(onward, "root").select(
+            "id", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), F.col("goes_on").alias("open")
+        )
+        reach = saved(moved.union(reach.where("not open")))
+    return reach.drop("open")
 
 
 def reply_threads(messages: DataFrame, id_col: str, scope_col: str, order_col: str, text_col: str = "text") -> DataFrame:

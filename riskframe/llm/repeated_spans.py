@@ -100,7 +100,7 @@ def _anchor_rows(length: int, buckets: int):
                 [
                     pa.array(numbers + list(range(len(spread))), pa.int32()),
                     pa.array([False] * len(rows) + [True] * len(spread)),
-                    pa.array([all_keys[r].tobytes() for r in rows + spread]),
+                    pa.array([(all_keys[r] // np.uint64(buckets)).astype(np.uint32).tobytes() for r in rows + spread]),
                     pa.array([all_docs[r].tobytes() for r in rows + spread]),
                 ],
                 names=["bucket", "known", "keys", "docs"],
@@ -108,7 +108,7 @@ def _anchor_rows(length: int, buckets: int):
 
         for rows in _chunks(batches):
             of, hashes, *_ = anchors([t or b"" for t in rows["text"]], length)
-            keys.append(hashes)
+            keys.append(hashes % np.uint64(buckets << 32))
             docs.append(np.array(rows["id"], dtype=np.int64)[of])
             if sum(map(len, keys)) > 1 << 21:
                 yield packed()
@@ -120,7 +120,10 @@ def _anchor_rows(length: int, buckets: int):
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors that two documents or more have, by document."""
+    """Anchors that two documents or more have, by document.
+
+    A bucket's keys are 32-bit numbers. Two anchors of one number only make more suffixes to sort.
+    """
     got = [b for b in batches if b.num_rows]
     if not got:
         return
@@ -128,13 +131,15 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def column(name: str, kind: type, known: bool) -> np.ndarray:
         return np.frombuffer(b"".join(r[name] for b in got for r in b.to_pylist() if r["known"] == known), dtype=kind)
 
-    keys, docs = column("keys", np.uint64, False), column("docs", np.int64, False)
+    buckets = np.concatenate([np.repeat(r["bucket"], len(r["keys"]) // 4) for b in got for r in b.to_pylist() if not r["known"]] or [[]])
+    keys = column("keys", np.uint32, False) | (buckets.astype(np.uint64) << np.uint64(32))
+    docs = column("docs", np.int64, False)
     order = np.lexsort((docs, keys))
     keys, docs = keys[order], docs[order]
     new_key = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0)
     sizes = np.diff(np.append(new_key, len(keys)))
     many = np.repeat(docs[new_key] != docs[new_key + sizes - 1], sizes)
-    keys = np.append(keys[many], column("keys", np.uint64, True))
+    keys = np.append(keys[many].astype(np.uint32), column("keys", np.uint32, True))
     docs = np.append(docs[many], column("docs", np.int64, True))
     order = np.argsort(docs, kind="stable")
     keys, docs = keys[order], docs[order]
@@ -241,10 +246,11 @@ def _suffix_runs(length: int, buckets: int):
         for rows in _chunks(batches):
             texts = [t or b"" for t in rows["text"]]
             of, hashes, at, first, last = anchors(texts, length)
-            wanted = [np.frombuffer(b"".join(keys), dtype=np.uint64) for keys in rows["keys"]]
+            wanted = [np.frombuffer(b"".join(keys), dtype=np.uint32).astype(np.uint64) for keys in rows["keys"]]
+            numbers = hashes % np.uint64(buckets << 32) // np.uint64(buckets)
             salts = np.arange(1, len(texts) + 1, dtype=np.uint64) * ODD  # tell the texts of a chunk apart
             pairs = np.concatenate([_mix(own + salt) for own, salt in zip(wanted, salts)])
-            take = np.isin(_mix(hashes + salts[of]), pairs)
+            take = np.isin(_mix(numbers + salts[of]), pairs)
             bucket = (hashes % np.uint64(buckets)).astype(np.int64)
             for i, b, p, lo, hi in zip(*(x[take].tolist() for x in (of, bucket, at, first, last))):
                 text = texts[i]
@@ -283,17 +289,25 @@ def _repeats(length: int):
             """Find windows that a smaller document has too, among the contexts of one anchor."""
             if len(group) < 2:
                 return
-            first: dict[bytes, int] = {}
+            owner: dict[bytes, int] = {}
             for context, doc, _ in group:
-                for i in range(len(context) - length + 1):
-                    window = context[i : i + length]
-                    if first.get(window, doc) >= doc:
-                        first[window] = doc
+                if owner.get(context, doc) >= doc:
+                    owner[context] = doc
+            first: dict[bytes, int] = {}
+            if len(owner) > 1:
+                for context, doc in owner.items():
+                    for i in range(len(context) - length + 1):
+                        window = context[i : i + length]
+                        if first.get(window, doc) >= doc:
+                            first[window] = doc
             for context, doc, start in group:
-                old = [i for i in range(len(context) - length + 1) if first[context[i : i + length]] < doc]
-                for _, run in groupby(enumerate(old), lambda x: x[1] - x[0]):
-                    run = [i for _, i in run]
-                    docs.append(doc), starts.append(start + run[0]), ends.append(start + run[-1] + length)
+                if doc > owner[context]:  # the owner has every window of it
+                    docs.append(doc), starts.append(start), ends.append(start + len(context))
+                elif first:
+                    old = [i for i in range(len(context) - length + 1) if first[context[i : i + length]] < doc]
+                    for _, run in groupby(enumerate(old), lambda x: x[1] - x[0]):
+                        run = [i for _, i in run]
+                        docs.append(doc), starts.append(start + run[0]), ends.append(start + run[-1] + length)
 
         def spans() -> pa.RecordBatch:
             columns = [pa.array(x, pa.int64()) for x in (docs, starts, ends)]

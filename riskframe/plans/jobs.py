@@ -139,10 +139,10 @@ def maintain_pending_book(
 ) -> None:
     """Apply one increment of acks and updates to the pending-order book.
 
-    New acknowledged plans are upserted; orders with a priced opening fill are
-    deleted. Consumed order keys are kept in their own table, so an increment
-    whose fill precedes its acknowledgement still leaves the order out, and
-    the result does not depend on how the input is cut into increments.
+    New acknowledged plans are upserted. Orders with a priced opening fill go to a
+    table of consumed keys, which readers leave out of the book. So an increment
+    only writes what is new, and the result does not depend on how the input is
+    cut into increments, even where a fill precedes its acknowledgement.
     Rerunning an increment changes nothing.
     """
     new_pending = fills.pending_columns(fills.pending_orders(accepted_plans, acks))
@@ -151,12 +151,13 @@ def maintain_pending_book(
     # rewrites only its own dates; a key seen on two dates is harmless there.
     consumed_now = priced.select(*ORDER_KEY, utc_date(F.col("event_ts")).alias("fill_date"))
     sinks.merge_by_key(consumed_now, consumed_path, [*ORDER_KEY, "fill_date"], ["fill_date"])
-    consumed = spark.read.parquet(consumed_path).select(*ORDER_KEY)
-    sinks.merge_by_key(new_pending, book_path, ORDER_KEY, deletes=consumed)
+    sinks.merge_by_key(new_pending, book_path, ORDER_KEY)
 
 
-def read_pending_book(spark: SparkSession, book_path: str) -> DataFrame:
-    return spark.read.parquet(book_path).select(*PENDING_COLUMNS)
+def read_pending_book(spark: SparkSession, book_path: str, consumed_path: str) -> DataFrame:
+    """Pending orders that no opening fill has consumed."""
+    consumed = sinks.read_table(spark, consumed_path, "account_id long, order_id string, fill_date date")
+    return spark.read.parquet(book_path).join(consumed, ORDER_KEY, "left_anti").select(*PENDING_COLUMNS)
 
 
 def _paths(out_dir: str, *names: str) -> dict[str, str]:
@@ -173,7 +174,7 @@ def pending_book(spark: SparkSession, data_dir: str) -> DataFrame:
     book, consumed = os.path.join(work, "book"), os.path.join(work, "consumed")
     maintain_pending_book(spark, d.accepted_plans, d.tables.order_acks, d.tables.trade_updates,
                           book, consumed)
-    return read_pending_book(spark, book)
+    return read_pending_book(spark, book, consumed)
 
 
 def order_outbox(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,12 @@
 """Idempotent Parquet sinks: merge by key, partition by a function of the key.
 
-There is no transactional table format on the classpath, so a merge is
-expressed with DataFrames: the rows of the touched partitions that the batch
-does not replace, plus the batch itself, are checkpointed (which cuts the
-read of the target from the lineage) and written back with dynamic
-partition overwrite. Only partitions the batch touches are rewritten, so the
-cost of a write follows the batch, not the table. Writing the same batch
-again, or a replayed micro-batch, replaces rows with equal keys and never
-duplicates them. Partition columns must be a function of the key, so a key
-never moves between partitions. A path that holds no table yet is written
-with ``errorifexists``, so a merge never replaces files it did not write.
+A merge takes the rows of the touched partitions that the batch does not replace,
+adds the batch, checkpoints the result (so that the write never reads its own
+target) and overwrites those partitions. Spark swaps partitions in when the whole
+write has succeeded, so a write that fails leaves the table as it was. Writing the
+same batch again, or a replayed micro-batch, replaces rows with equal keys and never
+duplicates them. Partition columns must be a function of the key; a table without any
+is partitioned by a hash of the key.
 """
 
 from __future__ import annotations
@@ -32,6 +29,9 @@ INTENT_BLOCK_SIZE = 10_000_000
 
 RISK_LOG_KEY = ["account_id", "order_id"]
 
+KEY_BUCKET = "key_bucket"
+KEY_BUCKETS = 16
+
 
 def read_existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """The table at ``path`` read with ``schema``, or None when nothing is there yet."""
@@ -43,79 +43,54 @@ def read_existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
         raise
 
 
-def merge_by_key(
-    updates: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    partition_by: Sequence[str] = (),
-    deletes: DataFrame | None = None,
-) -> None:
-    """Upsert ``updates`` into the Parquet table at ``path`` by ``keys``.
+def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``; no rows when nothing was written yet."""
+    existing = read_existing(spark, path, schema)
+    return spark.createDataFrame([], schema) if existing is None else existing
 
-    ``deletes`` (rows with the key columns) removes keys; it is only allowed
-    for unpartitioned tables, which are rewritten whole.
-    """
+
+def merge_by_key(updates: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+    """Upsert ``updates`` into the Parquet table at ``path`` by ``keys``."""
     spark = updates.sparkSession
     keys, partition_by = list(keys), list(partition_by)
-    if deletes is not None and partition_by:
-        raise ValueError("deletes need an unpartitioned table")
-    # The batch feeds the touched-partition list, the anti-join and the union;
-    # caching it computes it once (a lost block is recomputed from lineage).
-    batch = updates.dropDuplicates(keys).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _merge(spark, batch, path, keys, partition_by, deletes)
-    finally:
-        batch.unpersist()
-
-
-def _merge(spark, batch, path, keys, partition_by, deletes) -> None:
+    if not partition_by:
+        updates = updates.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int"))
+        partition_by = [KEY_BUCKET]
+    batch = updates.dropDuplicates(keys)
     existing = read_existing(spark, path, batch.schema)
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
     if existing is None:
-        # Nothing is at the path yet: a first write never replaces anything.
-        out = batch
-        if deletes is not None:
-            out = out.join(deletes.select(*keys).distinct(), keys, "left_anti")
-        out.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        _write_partitions(batch, path, partition_by, "errorifexists")
         return
-    kept = existing
-    if partition_by:
-        kept = _touched_partitions(kept, batch, partition_by)
-    kept = kept.join(batch.select(*keys), keys, "left_anti")
-    merged = kept.unionByName(batch)
-    if deletes is not None:
-        merged = merged.join(deletes.select(*keys).distinct(), keys, "left_anti")
-    checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").options(**writer_opts).partitionBy(*partition_by).parquet(path)
+    # The batch feeds the list of touched partitions, the anti-join and the union.
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept = _touched_partitions(existing, batch, partition_by).join(batch.select(*keys), keys, "left_anti")
+        checkpoint_root(spark)
+        merged = kept.unionByName(batch).checkpoint(eager=True)
+        _write_partitions(merged, path, partition_by, "overwrite")
+    finally:
+        batch.unpersist()
 
 
-# Above this many touched partitions the filter on the existing table is a
-# semi-join instead of a literal list.
-MAX_LITERAL_PARTITIONS = 1000
+def _write_partitions(rows: DataFrame, path: str, partition_by: list[str], mode: str) -> None:
+    """Write few files for each partition, replacing only partitions that have rows."""
+    together = rows.hint("rebalance", *(F.col(c) for c in partition_by))
+    together.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 def _touched_partitions(existing: DataFrame, batch: DataFrame, partition_by: list[str]) -> DataFrame:
     """Rows of ``existing`` in the partitions the batch writes.
 
-    The batch's distinct partition values (a few dates, roles or id blocks;
-    never rows) are read first and applied as literals, so the scan prunes
-    every other partition instead of reading the whole table.
+    The batch's partition values (dates, roles or id blocks; never rows) become
+    literals, so the scan prunes other partitions. With two partition columns some
+    untouched pairs may be read as well; they are written back as they were.
     """
-    touched = batch.select(*partition_by).distinct()
-    values = touched.limit(MAX_LITERAL_PARTITIONS + 1).collect()
-    if len(values) > MAX_LITERAL_PARTITIONS:
-        return existing.join(touched, partition_by, "left_semi")
-    if not values:
-        return existing.limit(0)
-    match = None
-    for row in values:
-        cond = None
-        for col, value in zip(partition_by, row):
-            term = F.col(col).isNull() if value is None else F.col(col) == F.lit(value)
-            cond = term if cond is None else cond & term
-        match = cond if match is None else match | cond
-    return existing.filter(match)
+    touched = batch.select(*partition_by).distinct().collect()
+    for i, column in enumerate(partition_by):
+        values = {row[i] for row in touched}
+        match = F.col(column).isin([v for v in values if v is not None])
+        existing = existing.filter(match | F.col(column).isNull() if None in values else match)
+    return existing
 
 
 def write_order_requests(requests: DataFrame, path: str, block_size: int = INTENT_BLOCK_SIZE) -> None:
@@ -138,7 +113,3 @@ def write_risk_log(risk: DataFrame, path: str) -> None:
     """Append risk records by ``opened_date``; a rerun replaces, never repeats."""
     merge_by_key(risk, path, RISK_LOG_KEY, ["opened_date"])
 
-
-def write_new_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a table to a path that must not exist yet."""
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)

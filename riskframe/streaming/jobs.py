@@ -169,9 +169,10 @@ def _pending_events(spark, data_dir, plans: DataFrame, max_files_per_trigger):
     return stamp_ingestion(keyed).select(
         *ORDER_KEY,
         F.lit("pending").alias("kind"),
-        F.lit(None).cast("long").alias("update_id"),
+        # Unused, but not null: pandas would turn a column of ids with nulls into doubles.
+        F.lit(-1).cast("long").alias("update_id"),
         F.lit(None).cast("string").alias("symbol"),
-        F.lit(None).cast("long").alias("event_ts_us"),
+        F.lit(-1).cast("long").alias("event_ts_us"),
         F.lit(None).cast("double").alias("fill_price"),
         "intent_id",
         INGESTED_AT,
@@ -191,7 +192,7 @@ def _fill_events(spark, data_dir, max_files_per_trigger):
         F.col("order.symbol").alias("symbol"),
         F.unix_micros("event_ts").alias("event_ts_us"),
         F.col("order.filled_avg_price").alias("fill_price"),
-        F.lit(None).cast("long").alias("intent_id"),
+        F.lit(-1).cast("long").alias("intent_id"),
         INGESTED_AT,
     )
 
@@ -306,7 +307,7 @@ def held_fills(spark: SparkSession, run: StreamRun) -> DataFrame:
 def stream_fill_report(spark: SparkSession, run: StreamRun, multiplier: int = 100) -> DataFrame:
     """Every opening fill the stream has seen: emitted classifications plus held fills."""
     plans = spark.read.parquet(run.table("accepted_plans"))
-    rows = _with_plans(spark.read.parquet(run.table("fill_matches")).drop("batch_id"), plans)
+    rows = _with_plans(sinks.read_table(spark, run.table("fill_matches"), match_state.OUTPUT_SCHEMA), plans)
     emitted = fills.with_fill_risk(rows, multiplier).select(
         "update_id", *ORDER_KEY, "intent_id", "symbol", "event_ts", "fill_price", "match_status",
         "fill_risk_percent",
@@ -343,9 +344,8 @@ def stream_submission_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed submissions reported by the streaming job over all acks available now."""
     run = _fresh(spark, "stream-submission-errors")
     submission_errors_stream(spark, data_dir, run)
-    return spark.read.parquet(run.table("submission_errors")).select(
-        "intent_id", "acked_at", "error_message"
-    )
+    schema = "intent_id long, acked_at timestamp, error_message string, acked_date date"
+    return sinks.read_table(spark, run.table("submission_errors"), schema).drop("acked_date")
 
 
 def stream_order_entry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,9 +377,7 @@ def stream_risk_log(spark: SparkSession, data_dir: str) -> DataFrame:
         "account_id long, order_id string, symbol string, opened_at timestamp, "
         "fill_risk_percent double, opened_date date, batch_id long"
     )
-    stored = sinks.read_existing(spark, run.table("risk_log"), schema)
-    if stored is None:
-        stored = spark.createDataFrame([], schema)
+    stored = sinks.read_table(spark, run.table("risk_log"), schema)
     return stored.select(*ORDER_KEY, "symbol", "opened_at", "opened_date", "fill_risk_percent")
 
 

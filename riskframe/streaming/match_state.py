@@ -66,6 +66,11 @@ def _emit(key, fills: list[dict], statuses: list[str], pending: dict | None) ->
     return out
 
 
+def _frame(rows: list[dict]) -> pd.DataFrame:
+    """Output rows as they are: inferred types would round large ids where others are missing."""
+    return pd.DataFrame({c: pd.Series([r[c] for r in rows], dtype=object) for c in OUTPUT_COLUMNS})
+
+
 def _classify(fills: list[dict], already_done: bool) -> tuple[list[str], bool]:
     statuses, done = [], already_done
     for fill in fills:
@@ -94,8 +99,7 @@ def make_state_function(lateness_ms: int, pending_expiry_ms: int | None = None):
             state.remove()
             if phase == EARLY:
                 held = json.loads(held_js)
-                yield pd.DataFrame(_emit(key, held, ["unknown_order"] * len(held), None),
-                                   columns=OUTPUT_COLUMNS)
+                yield _frame(_emit(key, held, ["unknown_order"] * len(held), None))
             return
 
         records = [r for pdf in batches for r in pdf.to_dict("records")]
@@ -142,6 +146,6 @@ def make_state_function(lateness_ms: int, pending_expiry_ms: int | None = None):
         elif pending_expiry_ms is not None:
             state.setTimeoutTimestamp(touched + pending_expiry_ms)
         if out:
-            yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
+            yield _frame(out)
 
     return step

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskframe.plans import jobs
@@ -28,13 +29,31 @@ def test_merge_by_key_replaces_and_keeps(spark, scratch):
     assert got == [(1, "a", 10), (2, "B", 10), (3, "c", 20), (4, "d", 30)]
 
 
-def test_merge_with_deletes(spark, scratch):
-    path = os.path.join(scratch, "book")
-    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+def test_merge_without_partition_columns(spark, scratch):
+    path = os.path.join(scratch, "t")
+    sinks.merge_by_key(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), path, ["k"])
+    sinks.merge_by_key(spark.createDataFrame([(2, "B"), (3, "c")], "k long, v string"), path, ["k"])
+    assert _rows(spark.read.parquet(path).select("k", "v")) == [(1, "a"), (2, "B"), (3, "c")]
+
+
+def test_failed_write_keeps_old_rows(spark, scratch):
+    path = os.path.join(scratch, "t")
+    rows = spark.range(100).select(F.col("id").alias("k"), F.lit(10).alias("v"))
     sinks.merge_by_key(rows, path, ["k"])
-    sinks.merge_by_key(spark.createDataFrame([(3, "c")], "k long, v string"), path, ["k"],
-                       deletes=spark.createDataFrame([(1,)], "k long"))
-    assert _rows(spark.read.parquet(path)) == [(2, "b"), (3, "c")]
+    existing = spark.read.parquet(path)
+    broken = existing.withColumn("v", F.when(F.col("k") == 99, F.raise_error(F.lit("lost")).cast("int")).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="lost"):
+        sinks._write_partitions(broken, path, [sinks.KEY_BUCKET], "overwrite")
+    sinks.merge_by_key(spark.createDataFrame([(100, 11)], "k long, v int"), path, ["k"])
+    assert spark.read.parquet(path).count() == 101
+
+
+def test_merge_keeps_rows_of_the_null_partition(spark, scratch):
+    path = os.path.join(scratch, "t")
+    schema = "k long, v string, p long"
+    sinks.merge_by_key(spark.createDataFrame([(1, "a", None), (2, "b", None), (3, "c", 5)], schema), path, ["k"], ["p"])
+    sinks.merge_by_key(spark.createDataFrame([(4, "d", None)], schema), path, ["k"], ["p"])
+    assert sorted(r.k for r in spark.read.parquet(path).collect()) == [1, 2, 3, 4]
 
 
 def test_outbox_rerun_adds_nothing(spark, data_root, scratch):
@@ -71,7 +90,7 @@ def test_pending_book_in_increments_equals_unfilled(spark, data_root, scratch):
     jobs.maintain_pending_book(spark, d.accepted_plans, early_acks, early_ups, book, consumed)
     jobs.maintain_pending_book(spark, d.accepted_plans, late_acks, late_ups, book, consumed)
     jobs.maintain_pending_book(spark, d.accepted_plans, late_acks, late_ups, book, consumed)
-    got = _rows(jobs.read_pending_book(spark, book))
+    got = _rows(jobs.read_pending_book(spark, book, consumed))
     from riskframe.operators import fills
 
     assert got == _rows(fills.pending_columns(d.unfilled))

@@ -330,7 +330,7 @@ def _repeats(length: int):
 
 def _remover(with_kept: bool):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             rows = []
             for id_, text, spans in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "spans"))):
                 text, parts, done, n_spans = text or b"", [], 0, 0

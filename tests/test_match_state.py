@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 
+from riskframe.streaming import match_state
 from riskframe.streaming.match_state import (
     DONE,
     EARLY,
@@ -89,3 +90,9 @@ def test_timeouts():
     assert state.timeout == 10000
     state.hasTimedOut = True
     assert _run(step, state, []) == {} and not state.exists
+
+
+def test_output_keeps_large_ids_beside_missing_ones():
+    large = 2**53 + 1
+    rows = [dict.fromkeys(match_state.OUTPUT_COLUMNS), dict.fromkeys(match_state.OUTPUT_COLUMNS, large)]
+    assert match_state._frame(rows)["intent_id"].tolist() == [None, large]

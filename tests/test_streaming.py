@@ -151,3 +151,11 @@ def test_feed_and_status_streams_resume_after_restart(spark, scratch):
     assert sorted(r.update_id for r in feed.collect()) == [1, 2, 3]
     (status,) = spark.read.parquet(status_run.table("order_status")).collect()
     assert (status.last_event, status.events, status.filled) == ("fill", 3, True)
+
+
+def test_stream_reads_a_folder_table_by_uri(spark, data_root, scratch):
+    acks = spark.read.parquet(os.path.join(data_root, "sf0.001", "order_acks.parquet"))
+    acks.repartition(3).write.parquet(os.path.join(scratch, "order_acks.parquet"))
+    plain = streams.stream_submission_errors(spark, scratch).collect()
+    by_uri = streams.stream_submission_errors(spark, f"file://{scratch}").collect()
+    assert plain and sorted(map(tuple, by_uri)) == sorted(map(tuple, plain))

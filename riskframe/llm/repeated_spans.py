@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 ANCHOR = 24
 #: Documents are hashed together in chunks of about this many bytes.
-CHUNK = 1 << 20
+CHUNK = 1 << 17
 ODD = np.uint64(0x9E3779B97F4A7C15)
 RUN = "bucket int, shared binary, rest_sizes binary, rest binary, left_sizes binary, left binary, docs binary, starts binary, ends binary"
 
@@ -87,21 +87,32 @@ def _anchor_rows(length: int, buckets: int):
 
         def packed() -> pa.RecordBatch:
             all_keys, all_docs = np.concatenate(keys), np.concatenate(docs)
-            bucket = (all_keys % np.uint64(buckets)).astype(np.int64)
-            order = np.lexsort((all_docs, all_keys, bucket))
-            same = np.diff(all_keys[order]) == 0
-            # Two documents tell the others that an anchor is shared. The rest already know, and needn't meet in one place.
-            known = np.append(False, same) & np.append(same, False)
-            cuts = np.append(np.flatnonzero(np.diff(bucket[order], prepend=-1)), len(order))
-            rows = [order[a:b][~known[a:b]] for a, b in zip(cuts, cuts[1:])]
-            numbers = [int(bucket[order[a]]) for a in cuts[:-1]]
-            spread = np.array_split(order[known], min(buckets, 1 + known.sum() // 10_000))
+            # The bucket in the high half, the number within it in the low half.
+            all_keys = (all_keys % np.uint64(buckets)) << np.uint64(32) | all_keys // np.uint64(buckets)
+            order = np.argsort(all_keys)
+            all_keys, all_docs = all_keys[order], all_docs[order]
+            new = np.flatnonzero(np.diff(all_keys, prepend=~all_keys[:1]))
+            least, most = np.minimum.reduceat(all_docs, new), np.maximum.reduceat(all_docs, new)
+            # Documents that share an anchor here know it already, and needn't meet in one place. The first one tells the others.
+            known = np.repeat(most > least, np.diff(np.append(new, len(order))))
+            known_keys, known_docs = all_keys[known], all_docs[known]
+            told_keys = all_keys[new]
+            # Sorted by document, its number compresses to almost nothing.
+            by_doc = np.argsort(least)
+            bucket = (told_keys[by_doc] >> np.uint64(32)).astype(np.uint16 if buckets <= 1 << 16 else np.uint32)
+            in_bucket = np.argsort(bucket, kind="stable")
+            by_doc, bucket = by_doc[in_bucket], bucket[in_bucket].astype(np.int32)
+            cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
+            parts = min(buckets, 1 + len(known_docs) // 10_000)
+            order = np.argsort(known_docs)
+            keys_of = np.split(told_keys[by_doc].astype(np.uint32), cuts[1:]) + np.array_split(known_keys[order].astype(np.uint32), parts)
+            docs_of = np.split(least[by_doc], cuts[1:]) + np.array_split(known_docs[order], parts)
             return pa.RecordBatch.from_arrays(
                 [
-                    pa.array(numbers + list(range(len(spread))), pa.int32()),
-                    pa.array([False] * len(rows) + [True] * len(spread)),
-                    pa.array([(all_keys[r] // np.uint64(buckets)).astype(np.uint32).tobytes() for r in rows + spread]),
-                    pa.array([all_docs[r].tobytes() for r in rows + spread]),
+                    pa.array(bucket[cuts].tolist() + list(range(parts)), pa.int32()),
+                    pa.array([False] * len(cuts) + [True] * parts),
+                    pa.array([x.tobytes() for x in keys_of]),
+                    pa.array([x.tobytes() for x in docs_of]),
                 ],
                 names=["bucket", "known", "keys", "docs"],
             )
@@ -152,25 +163,43 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def front_code(suffixes: list[bytes]) -> tuple[list[int], list[bytes]]:
-    """For sorted strings: how many bytes each shares with the one before, and the rest of it."""
-    shared, rest, before = [], [], b""
-    for suffix in suffixes:
-        n = common_prefix(before, suffix, 0)
-        shared.append(n)
-        rest.append(suffix[n:])
-        before = suffix
-    return shared, rest
+def front_code(strings: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """For sorted strings: how many bytes each shares with the one before, and the rest of all of them.
+
+    ``strings`` has a row of bytes for each, filled up with zeros beyond its size.
+    """
+    differ = np.ones(strings.shape, bool)
+    differ[1:] = strings[1:] != strings[:-1]
+    shared = np.where(differ.any(axis=1), differ.argmax(axis=1), strings.shape[1])
+    shared = np.minimum(np.minimum(shared, sizes), np.append(0, sizes[:-1]))
+    return shared, _bytes_between(strings, shared, sizes)
+
+
+def _bytes_between(strings: np.ndarray, begin: np.ndarray | int, end: np.ndarray) -> bytes:
+    column = np.arange(strings.shape[1])
+    return strings[(column >= np.reshape(begin, (-1, 1))) & (column < end[:, None])].tobytes()
+
+
+def _cut_out(data: np.ndarray, begin: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
+    """Strings of ``data`` as rows of whole 8-byte words, filled up with zeros."""
+    column = np.arange(-(-width // 8) * 8)
+    rows = data[np.minimum(begin[:, None] + column, len(data) - 1)]
+    rows[column >= sizes[:, None]] = 0
+    return rows
 
 
 def common_prefix(a: bytes, b: bytes, known: int) -> int:
     """Length of the common prefix, of which ``known`` bytes are known to be equal."""
-    n, most = known, min(len(a), len(b))
-    while n + 8 <= most and a[n : n + 8] == b[n : n + 8]:
-        n += 8
-    while n < most and a[n] == b[n]:
-        n += 1
-    return n
+    size = min(len(a), len(b))
+    differ = int.from_bytes(a[known:size]) ^ int.from_bytes(b[known:size])
+    return size - (differ.bit_length() + 7) // 8
+
+
+def common_suffix(a: bytes, b: bytes) -> int:
+    """Length of the common end of two strings."""
+    size = min(len(a), len(b))
+    differ = int.from_bytes(a[len(a) - size :], "little") ^ int.from_bytes(b[len(b) - size :], "little")
+    return size - (differ.bit_length() + 7) // 8
 
 
 def merge_runs(runs: list[Iterator[tuple[int, bytes, tuple]]]) -> Iterator[tuple[int, bytes, tuple]]:
@@ -213,35 +242,55 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes, tuple]]]) -> Iterator[tuple
             node >>= 1
 
 
+def _sorted_runs(bucket, suffixes, sizes, left, left_sizes, docs, starts, buckets: int) -> pa.RecordBatch:
+    """One front-coded run of suffixes for each bucket, and the spans that can be settled here."""
+    words = [*suffixes.view(">u8").T, sizes, *left.view(">u8").T, left_sizes, docs, starts]
+    order = np.lexsort([w.astype(w.dtype.newbyteorder("="), copy=False) for w in reversed([bucket, *words])])
+    bucket, suffixes, sizes, left, left_sizes, docs, starts = (
+        x[order] for x in (bucket, suffixes, sizes, left, left_sizes, docs, starts)
+    )
+    new = np.ones(len(order), bool)
+    new[1:] = (suffixes[1:] != suffixes[:-1]).any(axis=1) | (left[1:] != left[:-1]).any(axis=1)
+    new[1:] |= (np.diff(sizes) != 0) | (np.diff(left_sizes) != 0) | (np.diff(bucket) != 0)
+    # If a smaller document here has all of it, nobody else needs to be asked.
+    settled = docs != docs[np.flatnonzero(new)][np.cumsum(new) - 1]
+    spans = merged_spans(docs[settled], starts[settled], (starts + left_sizes + sizes)[settled])
+    bucket, suffixes, sizes, left, left_sizes, docs, starts = (
+        x[~settled] for x in (bucket, suffixes, sizes, left, left_sizes, docs, starts)
+    )
+    rows = []
+    cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
+    for a, b in zip(cuts, cuts[1:]):
+        shared, rest = front_code(suffixes[a:b], sizes[a:b])
+        lefts = _bytes_between(left[a:b], 0, left_sizes[a:b])
+        numbers = [x.astype(np.uint8).tobytes() for x in (shared, sizes[a:b] - shared, left_sizes[a:b])]
+        places = docs[a:b].tobytes(), starts[a:b].astype(np.int32).tobytes()
+        rows.append((int(bucket[a]), numbers[0], numbers[1], rest, numbers[2], lefts, *places, b""))
+    for number, at in enumerate(range(0, len(spans[0]), 10_000)):
+        own, begin, end = (x[at : at + 10_000] for x in spans)
+        places = own.tobytes(), begin.astype(np.int32).tobytes(), end.astype(np.int32).tobytes()
+        rows.append((number % buckets, *[b""] * 5, *places))
+    names = [field.split()[0] for field in RUN.split(", ")]
+    columns = list(zip(*rows))
+    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *map(pa.array, columns[1:])], names=names)
+
+
+def merged_spans(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join spans of one document that touch. Of two spans of a document, the later must not end first."""
+    order = np.lexsort((starts, docs))
+    docs, starts, ends = docs[order], starts[order], ends[order]
+    new = np.ones(len(docs), bool)
+    new[1:] = (docs[1:] != docs[:-1]) | (starts[1:] > ends[:-1])
+    first = np.flatnonzero(new)
+    return docs[first], starts[first], ends[np.append(first[1:], len(docs))[: len(first)] - 1]
+
+
 def _suffix_runs(length: int, buckets: int):
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, list] = {}
-        held = 0
+        found: list[tuple[np.ndarray, ...]] = []
 
         def runs() -> pa.RecordBatch:
-            rows, settled = [], []
-            for bucket, entries in found.items():
-                entries.sort()
-                kept, before = [], None
-                for entry in entries:
-                    if before and entry[:2] == before[:2] and entry[2] > before[2]:
-                        # A smaller document here has all of it, so nobody else needs to be asked.
-                        settled.append((entry[2], entry[3], entry[3] + len(entry[0]) + len(entry[1])))
-                    else:
-                        kept.append(entry)
-                        before = entry
-                shared, rest = front_code([e[0] for e in kept])
-                left, places = [e[1] for e in kept], np.array([e[2:] for e in kept], np.int64)
-                rows.append(
-                    [bucket, bytes(shared), bytes(map(len, rest)), b"".join(rest), bytes(map(len, left)), b"".join(left)]
-                    + [places[:, 0].tobytes(), places[:, 1].tobytes(), b""]
-                )
-            for bucket, at in enumerate(range(0, len(settled), 10_000)):
-                places = np.array(settled[at : at + 10_000], np.int64)
-                rows.append([bucket % buckets, *[b""] * 5, *(places[:, c].tobytes() for c in range(3))])
-            names = [field.split()[0] for field in RUN.split(", ")]
-            columns = list(zip(*rows))
-            return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *map(pa.array, columns[1:])], names=names)
+            return _sorted_runs(*map(np.concatenate, zip(*found)), buckets)
 
         for rows in _chunks(batches):
             texts = [t or b"" for t in rows["text"]]
@@ -249,17 +298,23 @@ def _suffix_runs(length: int, buckets: int):
             wanted = [np.frombuffer(b"".join(keys), dtype=np.uint32).astype(np.uint64) for keys in rows["keys"]]
             numbers = hashes % np.uint64(buckets << 32) // np.uint64(buckets)
             salts = np.arange(1, len(texts) + 1, dtype=np.uint64) * ODD  # tell the texts of a chunk apart
-            pairs = np.concatenate([_mix(own + salt) for own, salt in zip(wanted, salts)])
+            pairs = _mix(np.concatenate(wanted) + np.repeat(salts, [len(own) for own in wanted]))
             take = np.isin(_mix(numbers + salts[of]), pairs)
+            if not take.any():
+                continue
+            of, hashes, at, first, last = (x[take] for x in (of, hashes, at, first, last))
+            data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+            sizes = np.array([len(t) for t in texts])
+            begin = (np.cumsum(sizes) - sizes)[of]
+            sizes, left_sizes = last + length - at, at - first
+            suffixes = _cut_out(data, begin + at, sizes, length)
+            left = _cut_out(data, begin + first, left_sizes, length - ANCHOR)
             bucket = (hashes % np.uint64(buckets)).astype(np.int64)
-            for i, b, p, lo, hi in zip(*(x[take].tolist() for x in (of, bucket, at, first, last))):
-                text = texts[i]
-                found.setdefault(b, []).append((text[p : hi + length], text[lo:p], rows["id"][i], lo))
-                held += 1
-            if held > 1 << 18:
+            found.append((bucket, suffixes, sizes, left, left_sizes, np.array(rows["id"], np.int64)[of], first))
+            if sum(len(x[0]) for x in found) > 1 << 19:
                 yield runs()
-                found, held = {}, 0
-        if held:
+                found.clear()
+        if found:
             yield runs()
 
     return sort
@@ -267,7 +322,7 @@ def _suffix_runs(length: int, buckets: int):
 
 def _read_run(row: dict) -> Iterator[tuple[int, bytes, tuple]]:
     """Decode a front-coded run."""
-    docs, starts = (np.frombuffer(row[c], dtype=np.int64).tolist() for c in ("docs", "starts"))
+    docs, starts = np.frombuffer(row["docs"], np.int64).tolist(), np.frombuffer(row["starts"], np.int32).tolist()
     suffix, r, s = b"", 0, 0
     for shared, n, m, doc, start in zip(row["shared"], row["rest_sizes"], row["left_sizes"], docs, starts):
         suffix = suffix[:shared] + row["rest"][r : r + n]
@@ -280,17 +335,28 @@ def _repeats(length: int):
         runs, docs, starts, ends = [], [], [], []
         for row in (row for batch in batches for row in batch.to_pylist()):
             if row["ends"]:
-                settled = [np.frombuffer(row[c], dtype=np.int64) for c in ("docs", "starts", "ends")]
+                settled = [np.frombuffer(row["docs"], np.int64)]
+                settled += [np.frombuffer(row[c], np.int32).astype(np.int64) for c in ("starts", "ends")]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, settled)], names=["id", "start", "end"])
             else:
                 runs.append(_read_run(row))
 
-        def settle(group: list[tuple[bytes, int, int]]) -> None:
-            """Find windows that a smaller document has too, among the contexts of one anchor."""
-            if len(group) < 2:
+        def settle(group: list[tuple[bytes, bytes, int, int]]) -> None:
+            """Find windows that a smaller document has too, among the surroundings of one anchor."""
+            if len(group) == 2:
+                (left, suffix, doc, start), (other_left, other_suffix, other, other_start) = group
+                if doc != other:
+                    # Both windows hold the anchor, so all that they can share lies around it.
+                    before, after = common_suffix(left, other_left), common_prefix(suffix, other_suffix, ANCHOR)
+                    if before + after >= length:
+                        at = start + len(left) if doc > other else other_start + len(other_left)
+                        docs.append(max(doc, other)), starts.append(at - before), ends.append(at + after)
+                return
+            if all(doc == group[0][2] for _, _, doc, _ in group):
                 return
+            contexts = [left + suffix for left, suffix, _, _ in group]
             owner: dict[bytes, int] = {}
-            for context, doc, _ in group:
+            for context, (_, _, doc, _) in zip(contexts, group):
                 if owner.get(context, doc) >= doc:
                     owner[context] = doc
             first: dict[bytes, int] = {}
@@ -300,7 +366,7 @@ def _repeats(length: int):
                         window = context[i : i + length]
                         if first.get(window, doc) >= doc:
                             first[window] = doc
-            for context, doc, start in group:
+            for context, (_, _, doc, start) in zip(contexts, group):
                 if doc > owner[context]:  # the owner has every window of it
                     docs.append(doc), starts.append(start), ends.append(start + len(context))
                 elif first:
@@ -321,7 +387,7 @@ def _repeats(length: int):
                 group = []
                 if len(docs) > 50_000:
                     yield spans()
-            group.append((left + suffix, doc, start))
+            group.append((left, suffix, doc, start))
         settle(group)
         yield spans()
 
@@ -366,11 +432,11 @@ def remove_repeats(
     found = texts.mapInArrow(_anchor_rows(length, buckets), "bucket int, known boolean, keys binary, docs binary")
     shared = found.repartition("bucket").mapInArrow(_shared, "id long, keys binary")
     wanted = shared.groupBy("id").agg(F.collect_list("keys").alias("keys"))
-    runs = texts.join(wanted.hint("merge"), "id").mapInArrow(_suffix_runs(length, buckets), RUN)
+    runs = texts.join(wanted.hint("shuffle_hash"), "id").mapInArrow(_suffix_runs(length, buckets), RUN)
     spans = runs.repartition("bucket").mapInArrow(_repeats(length), "id long, start long, end long")
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return (
-        texts.join(spans.hint("merge"), "id", "left")
+        texts.join(spans.hint("shuffle_hash"), "id", "left")
         .mapInArrow(_remover(with_kept), "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
         .withColumnRenamed("id", id_col)
     )

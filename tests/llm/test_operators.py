@@ -123,7 +123,12 @@ def test_remove_repeats(docs, no_docs):
 def test_merge_runs_sorts_and_knows_common_prefixes():
     rng = random.Random(1)
     runs = [sorted(bytes(rng.choices(b"ab", k=rng.randint(0, 9))) for _ in range(n)) for n in (0, 1, 7, 30, 30)]
-    coded = [iter([(s, x, ()) for s, x in zip(repeated_spans.front_code(run)[0], run)]) for run in runs]
+    coded = []
+    for run in runs:
+        rows = np.frombuffer(b"".join(x.ljust(16, b"\0") for x in run), np.uint8).reshape(-1, 16)
+        shared, rest = repeated_spans.front_code(rows, np.array([len(x) for x in run], int))
+        assert rest == b"".join(x[n:] for x, n in zip(run, shared))
+        coded.append(iter([(n, x, ()) for n, x in zip(shared.tolist(), run)]))
     merged = list(repeated_spans.merge_runs(coded))
     assert [x for _, x, _ in merged] == sorted(sum(runs, []))
     assert all(s == repeated_spans.common_prefix(a[1], b, 0) for a, (s, b, _) in zip(merged, merged[1:]))

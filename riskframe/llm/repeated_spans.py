@@ -13,6 +13,7 @@ one anchor come out together, and their windows are compared whole.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from hashlib import sha256
 from itertools import groupby
 
@@ -130,8 +131,8 @@ def _anchor_rows(length: int, buckets: int):
     return find
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors that two documents or more have, by document.
+def _shared(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Anchors that two documents or more have, in one row for each part of the documents.
 
     A bucket's keys are 32-bit numbers. Two anchors of one number only make more suffixes to sort.
     """
@@ -152,9 +153,28 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     many = np.repeat(docs[new_key] != docs[new_key + sizes - 1], sizes)
     keys = np.append(keys[many].astype(np.uint32), column("keys", np.uint32, True))
     docs = np.append(docs[many], column("docs", np.int64, True))
-    order = np.argsort(docs, kind="stable")
-    keys, docs = keys[order], docs[order]
-    cuts = np.append(np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1)), len(docs))
+    if not len(docs):
+        return
+    part = (_mix(docs.astype(np.uint64) * ODD) % np.uint64(parts)).astype(np.int32)
+    order = np.lexsort((docs, part))
+    keys, docs, part = keys[order], docs[order], part[order]
+    cuts = np.flatnonzero(np.diff(part, prepend=-1))
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(part[cuts]), *(pa.array([x.tobytes() for x in np.split(column, cuts[1:])]) for column in (docs, keys))],
+        names=["part", "docs", "keys"],
+    )
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document of these parts, with all its shared anchors."""
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    docs = np.frombuffer(b"".join(row["docs"] for row in rows), np.int64)
+    keys = np.frombuffer(b"".join(row["keys"] for row in rows), np.uint32)
+    order = np.argsort(docs)
+    docs, keys = docs[order], keys[order]
+    new = np.ones(len(docs), bool)
+    new[1:] = docs[1:] != docs[:-1]
+    cuts = np.append(np.flatnonzero(new), len(docs))
     for at in range(0, len(cuts) - 1, 10_000):
         own = cuts[at : at + 10_001]
         yield pa.RecordBatch.from_arrays(
@@ -265,7 +285,7 @@ def _sorted_runs(bucket, suffixes, sizes, left, left_sizes, docs, starts, bucket
         lefts = _bytes_between(left[a:b], 0, left_sizes[a:b])
         numbers = [x.astype(np.uint8).tobytes() for x in (shared, sizes[a:b] - shared, left_sizes[a:b])]
         places = docs[a:b].tobytes(), starts[a:b].astype(np.int32).tobytes()
-        rows.append((int(bucket[a]), numbers[0], numbers[1], rest, numbers[2], lefts, *places, b""))
+        rows.append((int(bucket[a]), numbers[0], numbers[1], _packed(rest), numbers[2], _packed(lefts), *places, b""))
     for number, at in enumerate(range(0, len(spans[0]), 10_000)):
         own, begin, end = (x[at : at + 10_000] for x in spans)
         places = own.tobytes(), begin.astype(np.int32).tobytes(), end.astype(np.int32).tobytes()
@@ -275,6 +295,11 @@ def _sorted_runs(bucket, suffixes, sizes, left, left_sizes, docs, starts, bucket
     return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *map(pa.array, columns[1:])], names=names)
 
 
+def _packed(data: bytes) -> bytes:
+    """Text for the exchange, in less room than the shuffle's own fast compression gives."""
+    return pa.compress(data, codec="zstd", asbytes=True)
+
+
 def merged_spans(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Join spans of one document that touch. Of two spans of a document, the later must not end first."""
     order = np.lexsort((starts, docs))
@@ -295,7 +320,7 @@ def _suffix_runs(length: int, buckets: int):
         for rows in _chunks(batches):
             texts = [t or b"" for t in rows["text"]]
             of, hashes, at, first, last = anchors(texts, length)
-            wanted = [np.frombuffer(b"".join(keys), dtype=np.uint32).astype(np.uint64) for keys in rows["keys"]]
+            wanted = [np.frombuffer(keys, dtype=np.uint32).astype(np.uint64) for keys in rows["keys"]]
             numbers = hashes % np.uint64(buckets << 32) // np.uint64(buckets)
             salts = np.arange(1, len(texts) + 1, dtype=np.uint64) * ODD  # tell the texts of a chunk apart
             pairs = _mix(np.concatenate(wanted) + np.repeat(salts, [len(own) for own in wanted]))
@@ -323,10 +348,13 @@ def _suffix_runs(length: int, buckets: int):
 def _read_run(row: dict) -> Iterator[tuple[int, bytes, tuple]]:
     """Decode a front-coded run."""
     docs, starts = np.frombuffer(row["docs"], np.int64).tolist(), np.frombuffer(row["starts"], np.int32).tolist()
+    rests, lefts = (
+        pa.decompress(row[c], sum(row[f"{c}_sizes"]), codec="zstd", asbytes=True) for c in ("rest", "left")
+    )
     suffix, r, s = b"", 0, 0
     for shared, n, m, doc, start in zip(row["shared"], row["rest_sizes"], row["left_sizes"], docs, starts):
-        suffix = suffix[:shared] + row["rest"][r : r + n]
-        yield shared, suffix, (row["left"][s : s + m], doc, start)
+        suffix = suffix[:shared] + rests[r : r + n]
+        yield shared, suffix, (lefts[s : s + m], doc, start)
         r, s = r + n, s + m
 
 
@@ -430,8 +458,8 @@ def remove_repeats(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.encode(F.col(text_col), "UTF-8").alias("text")).where("id is not null")
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = texts.mapInArrow(_anchor_rows(length, buckets), "bucket int, known boolean, keys binary, docs binary")
-    shared = found.repartition("bucket").mapInArrow(_shared, "id long, keys binary")
-    wanted = shared.groupBy("id").agg(F.collect_list("keys").alias("keys"))
+    shared = found.repartition("bucket").mapInArrow(partial(_shared, buckets), "part int, docs binary, keys binary")
+    wanted = shared.repartition("part").mapInArrow(_by_document, "id long, keys binary")
     runs = texts.join(wanted.hint("shuffle_hash"), "id").mapInArrow(_suffix_runs(length, buckets), RUN)
     spans = runs.repartition("bucket").mapInArrow(_repeats(length), "id long, start long, end long")
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))

@@ -75,6 +75,7 @@ def opening_fills(updates: DataFrame) -> DataFrame:
         F.col("order.side").alias("side"),
         "event_ts",
         F.col("order.filled_avg_price").alias("fill_price"),
+        F.col("order.qty").alias("filled_qty"),
     ).repartition(*ORDER_KEY).dropDuplicates([*ORDER_KEY, "update_id"])
 
 

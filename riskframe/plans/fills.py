@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators import fills
+from riskframe.operators import fills, trades
 from riskframe.plans.pipeline import TradingData
 
 
@@ -31,7 +31,7 @@ def ack_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opening_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill events that open a position, one per update."""
-    return TradingData(spark, data_dir).opening_fills
+    return TradingData(spark, data_dir).opening_fills.drop("filled_qty")
 
 
 def match_fills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,3 +150,21 @@ def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(acc & ~F.coalesce(F.col("has_order"), F.lit(True)), 1)).alias("failed"),
         F.count(F.when(submitted & F.col("_filled").isNotNull(), 1)).alias("filled"),
     )
+
+
+def trade_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every opened position has earned so far."""
+    return trades.trade_results(TradingData(spark, data_dir).tables.trade_updates)
+
+
+def account_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win rate, deepest loss from a peak and reward reached, per account with closed trades."""
+    d = TradingData(spark, data_dir)
+    results = trades.trade_results(d.tables.trade_updates)
+    return trades.account_performance(results, d.pending, d.tables.accounts, d.budgets)
+
+
+def reconcile_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdings by the fill history against the broker's snapshot, where they differ."""
+    t = TradingData(spark, data_dir).tables
+    return trades.reconcile_positions(t.trade_updates, t.typed_positions)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import utc_date
-from riskframe.operators import chains, fills, planning, updates
+from riskframe.operators import chains, fills, planning, trades, updates
 from riskframe.plans.pipeline import TradingData
 from riskframe.session import fresh_work_dir
 from riskframe.sources import sinks
@@ -205,3 +205,68 @@ def update_history(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(fresh_work_dir(spark, "history"), "trade_updates")
     write_update_history(Tables(spark, data_dir).trade_updates, out)
     return spark.read.parquet(out).select("update_id", "account_id", "event_ts", "event", "order")
+
+
+def open_exit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the exits that the outbox holds cover each matched order's filled quantity."""
+    return trades.exit_coverage(TradingData(spark, data_dir).matched, order_outbox(spark, data_dir))
+
+
+def split_outbox(outbox: DataFrame, accounts: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the requests of paper and of live accounts to two outboxes.
+
+    Accounts that are missing or not marked as paper count as live.
+    """
+    paths = _paths(out_dir, "paper_outbox", "live_outbox")
+    owners = accounts.select("account_id", "account_nr", "is_paper")
+    requests = _plan_block(outbox.join(owners, "account_id", "left"))
+    is_paper = F.coalesce("is_paper", F.lit(False))
+    for name, rows in (("paper_outbox", requests.filter(is_paper)), ("live_outbox", requests.filter(~is_paper))):
+        sinks.merge_by_key(rows.drop("is_paper"), paths[name], sinks.OUTBOX_KEY, ["role", sinks.OUTBOX_BLOCK])
+    return paths
+
+
+def paper_live_outboxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the outbox into a paper and a live one, and return both with their session."""
+    outbox = order_outbox(spark, data_dir)
+    paths = split_outbox(outbox, Tables(spark, data_dir).accounts, fresh_work_dir(spark, "sessions"))
+    schema = outbox.schema.add("account_nr", "string")
+    paper, live = (
+        sinks.read_table(spark, paths[f"{session}_outbox"], schema).withColumn("session", F.lit(session))
+        for session in ("paper", "live")
+    )
+    return paper.unionByName(live).select("session", "account_nr", *ORDER_REQUEST_COLUMNS)
+
+
+def write_stop_renewals(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the next day's stops for option positions still open, once per intent and date.
+
+    The date is that of the latest update. Expired contracts need no stop.
+    """
+    d = TradingData(spark, data_dir)
+    updates_df = d.tables.trade_updates
+    today = updates_df.agg(utc_date(F.max("event_ts"))).first()[0]
+    still_open = trades.trade_results(updates_df).select(
+        *ORDER_KEY, F.floor(F.col("qty") - F.col("closed_qty")).cast("long").alias("open_qty")
+    ).filter(F.col("open_qty") >= 1)
+    expired = chains.contract_catalog(d.tables.option_contracts).filter(F.col("expiration_date") <= F.lit(today))
+    held = (
+        d.matched.filter("is_options")
+        .join(still_open, ORDER_KEY)
+        .join(expired.select(F.col("symbol").alias("plan_symbol")), "plan_symbol", "left_anti")
+        .withColumn("qty", F.col("open_qty"))
+    )
+    renewals = fills.option_exits(held).withColumn("role", F.lit("exit_renewal"))
+    dated = renewals.withColumn("as_of_date", F.lit(today).cast("date"))
+    sinks.merge_by_key(dated, out_path, ["as_of_date", "intent_id"], ["as_of_date"])
+
+
+def renew_option_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the renewed stops of open option positions and return them."""
+    out = os.path.join(fresh_work_dir(spark, "renewals"), "stop_renewals")
+    write_stop_renewals(spark, data_dir, out)
+    schema = (
+        "account_id long, intent_id long, role string, symbol string, side string, qty long, type string, "
+        "order_class string, time_in_force string, limit_price double, stop_price double, as_of_date date"
+    )
+    return sinks.read_table(spark, out, schema).select("as_of_date", *ORDER_REQUEST_COLUMNS)

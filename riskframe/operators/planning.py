@@ -240,9 +240,15 @@ def budget_overshoot(plans: DataFrame, multiplier: int = OPTION_MULTIPLIER) -> D
 
 
 def reject_summary(plans: DataFrame) -> DataFrame:
-    """Rejected intents counted per account and reason."""
+    """Rejected intents counted per account and reason.
+
+    The rejects are dealt anew, so that the join before may split a busy account
+    over several tasks.
+    """
     return (
         rejected(plans)
+        .select("account_id", "reject_reason")
+        .repartition("account_id", "reject_reason")
         .groupBy("account_id", "reject_reason")
         .agg(F.count(F.lit(1)).alias("intents"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators import fills, trades
+from riskframe.operators import fills, planning, trades
 from riskframe.plans.pipeline import TradingData
 
 
@@ -132,7 +132,10 @@ def slippage_quantiles_approx(
 def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: trade ideas planned, accepted, rejected, submitted, failed, filled."""
     d = TradingData(spark, data_dir)
-    filled = d.matched.select("intent_id", F.lit(True).alias("_filled"))
+    # Only these trade ideas are counted, so orders of tickets and option requests needn't be matched.
+    pending = fills.pending_orders(planning.accepted(d.stock_plans), d.tables.order_acks)
+    matched = fills.matched(fills.match_fills(d.opening_fills, pending))
+    filled = matched.select("intent_id", F.lit(True).alias("_filled"))
     rows = (
         d.stock_plans.select(
             "account_id", "intent_id", F.col("reject_reason").isNull().alias("_accepted")

@@ -19,7 +19,7 @@ from riskframe.operators import chains, fills, planning, trades, updates
 from riskframe.plans.pipeline import TradingData
 from riskframe.session import fresh_work_dir
 from riskframe.sources import sinks
-from riskframe.sources.schemas import OPTION_CONTRACTS, PENDING_COLUMNS, PLAN_COLUMNS
+from riskframe.sources.schemas import OPTION_CONTRACTS, ORDER_REQUEST_COLUMNS, PENDING_COLUMNS, PLAN_COLUMNS
 from riskframe.sources.tables import Tables
 
 PLAN_KEY = ["intent_id"]
@@ -178,16 +178,19 @@ def pending_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every entry request, then every exit request, into a fresh outbox.
+    """Write every entry and exit request into a fresh outbox and return it.
 
-    Entries of the three sources (stock intents, tickets, option requests) are
-    one merge; the exits of all matched fills are a second. The outbox is read
-    back whole.
+    The accepted plans of the three sources (stock intents, tickets, option
+    requests) are written once; entries and exits both start from that table.
     """
     d = TradingData(spark, data_dir)
-    outbox = os.path.join(fresh_work_dir(spark, "outbox"), "outbox")
-    sinks.write_order_requests(d.all_entry_orders(), outbox)
-    sinks.write_order_requests(fills.exit_orders(d.matched), outbox)
+    plans, outbox = _paths(fresh_work_dir(spark, "outbox"), "accepted_plans", "outbox").values()
+    d.accepted_plans.write.parquet(plans)
+    accepted = spark.read.schema(d.accepted_plans.schema).parquet(plans)
+    pending = fills.pending_orders(accepted, d.tables.order_acks)
+    matched = fills.matched(fills.match_fills(d.opening_fills, pending))
+    requests = planning.entry_orders(accepted).unionByName(fills.exit_orders(matched))
+    sinks.write_order_requests(requests, outbox)
     return sinks.read_order_requests(spark, outbox)
 
 
@@ -230,7 +233,7 @@ def paper_live_outboxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the outbox into a paper and a live one, and return both with their session."""
     outbox = order_outbox(spark, data_dir)
     paths = split_outbox(outbox, Tables(spark, data_dir).accounts, fresh_work_dir(spark, "sessions"))
-    schema = outbox.schema.add("account_nr", "string")
+    schema = outbox.withColumn("account_nr", F.lit(None).cast("string")).schema
     paper, live = (
         sinks.read_table(spark, paths[f"{session}_outbox"], schema).withColumn("session", F.lit(session))
         for session in ("paper", "live")

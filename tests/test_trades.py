@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 from collections import defaultdict, deque
 
+from pyspark.sql import functions as F
+
 from riskframe.operators import trades
-from riskframe.plans import fills
+from riskframe.plans import fills, jobs
 from riskframe.sources.tables import Tables, type_positions
 from tests.rows import T0, account, frame, update
 
@@ -102,3 +104,27 @@ def test_exit_coverage_counts_only_stops_in_the_outbox(spark):
     )
     got = {r.order_id: (r.stop_qty, r.uncovered_qty, r.covered) for r in trades.exit_coverage(matched, outbox).collect()}
     assert got == {"A": (9, 1.0, False), "B": (0, 3.0, False)}
+
+
+def test_requests_of_paper_and_live_accounts_never_meet(spark, scratch):
+    outbox = spark.createDataFrame(
+        [(n, 1, "entry", "X", "buy", 1, "market", None, "gtc", None, None) for n in (7, 8, 9)],
+        "account_id long, intent_id long, role string, symbol string, side string, qty long, type string, "
+        "order_class string, time_in_force string, limit_price double, stop_price double",
+    ).withColumn("intent_id", F.col("account_id") * 10)
+    accounts = frame(spark, "accounts", [account(7), (*account(8)[:3], False, *account(8)[4:])])
+    for _ in range(2):  # a rerun adds nothing
+        paths = jobs.split_outbox(outbox, accounts, scratch)
+    stored = {name: sorted(r.account_id for r in spark.read.parquet(path).collect()) for name, path in paths.items()}
+    assert stored == {"paper_outbox": [7], "live_outbox": [8, 9]}
+
+
+def test_stop_renewals_are_written_once(spark, data_root, scratch):
+    data_dir, out = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "renewals")
+    counts = []
+    for _ in range(2):
+        jobs.write_stop_renewals(spark, data_dir, out)
+        counts.append(spark.read.parquet(out).count())
+    rows = spark.read.parquet(out)
+    assert counts[0] == counts[1] > 0
+    assert rows.filter("qty < 1 or role <> 'exit_renewal' or time_in_force <> 'day' or stop_price is null").isEmpty()

@@ -1,15 +1,17 @@
 """End-to-end jobs that write tables: plans, outbox, pending book, risk log.
 
-Every write goes through an idempotent sink (``riskframe.sources.sinks``), so
-a rerun over the same input, or a retried stage after a lost executor,
-replaces rows instead of repeating them. Jobs that feed several outputs from
-one result write that result once and read it back, so the outputs never
-recompute (or disagree about) the shared work.
+Tables that grow (the outbox, the pending book, the catalog) are merged by key
+(``riskframe.sources.sinks``), so a rerun replaces rows instead of repeating them.
+Tables that a job recomputes in full go to a new folder for each run. Jobs that feed
+several outputs from one result write that result once and read it back, so the
+outputs never recompute (or disagree about) the shared work.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +21,26 @@ from riskframe.operators import chains, fills, planning, trades, updates
 from riskframe.plans.pipeline import TradingData
 from riskframe.session import fresh_work_dir
 from riskframe.sources import sinks
-from riskframe.sources.schemas import OPTION_CONTRACTS, ORDER_REQUEST_COLUMNS, PENDING_COLUMNS, PLAN_COLUMNS
+from riskframe.sources.schemas import (
+    OPTION_CONTRACTS,
+    ORDER_REQUEST_COLUMNS,
+    ORDER_REQUEST_SCHEMA,
+    PENDING_COLUMNS,
+    PLAN_COLUMNS,
+)
 from riskframe.sources.tables import Tables
 
-PLAN_KEY = ["intent_id"]
 ORDER_KEY = ["account_id", "order_id"]
+EXCEPTION_COLUMNS = ["update_id", *ORDER_KEY, "symbol", "event_ts", "fill_price", "match_status"]
+EXCEPTION_SCHEMA = (
+    "update_id long, account_id long, order_id string, symbol string, event_ts timestamp, "
+    "fill_price double, match_status string"
+)
+PENDING_SCHEMA = (
+    "account_id long, order_id string, intent_id long, symbol string, side string, qty long, "
+    "stop_loss_price double, take_profit_price double, is_options boolean, account_value double"
+)
+FINISHED_RUNS = "finished_runs"
 
 
 def _plan_block(df: DataFrame) -> DataFrame:
@@ -33,51 +50,83 @@ def _plan_block(df: DataFrame) -> DataFrame:
     )
 
 
-def _write_plans(plans: DataFrame, path: str) -> DataFrame:
-    sinks.merge_by_key(_plan_block(plans), path, PLAN_KEY, ["intent_block"])
-    return plans.sparkSession.read.parquet(path)
+@dataclass
+class JobRun:
+    """One run of a job: a new folder for the tables that it recomputes in full.
+
+    Readers find a run only after ``finish``, so a failed run leaves the results of
+    the one before in place, and no row outlives the data that it came from.
+    """
+
+    spark: SparkSession
+    out_dir: str
+    job: str
+
+    def __post_init__(self):
+        self.name = uuid.uuid4().hex
+        self.paths = _paths(self.out_dir, "outbox")
+
+    def write(self, rows: DataFrame, table: str, partition_by: str) -> DataFrame:
+        """Write one table of the run and read it back."""
+        path = self.paths[table] = os.path.join(self.out_dir, self.job, self.name, table)
+        sinks.write_partitions(rows, path, [partition_by], "errorifexists")
+        return sinks.read_table(self.spark, path, rows.schema)
+
+    def finish(self) -> dict[str, str]:
+        """Make this run the one that readers see; return where its tables are."""
+        row = self.spark.createDataFrame([(self.job, self.name)], "job string, run string")
+        done = row.withColumn("finished_at", F.current_timestamp())
+        done.coalesce(1).write.mode("append").parquet(os.path.join(self.out_dir, FINISHED_RUNS))
+        return self.paths
+
+
+def latest_table(spark: SparkSession, out_dir: str, job: str, table: str) -> str:
+    """The folder of ``table`` as the last finished run of ``job`` wrote it."""
+    runs = spark.read.parquet(os.path.join(out_dir, FINISHED_RUNS)).filter(F.col("job") == job)
+    run = runs.agg(F.max_by("run", "finished_at")).first()[0]
+    if run is None:
+        raise LookupError(f"no finished run of {job} under {out_dir}")
+    return os.path.join(out_dir, job, run, table)
 
 
 def run_order_planning(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Plan every trade idea; write plans, rejected intents and entry requests.
 
-    Outputs under ``out_dir``: ``plans`` (by intent block), ``rejected_intents``
-    and the shared ``outbox``.
+    The run writes ``plans`` and ``rejected_intents`` (both by intent block); entry
+    requests are merged into the shared ``outbox``.
     """
-    d = TradingData(spark, data_dir)
-    paths = _paths(out_dir, "plans", "rejected_intents", "outbox")
-    written = _write_plans(d.stock_plans, paths["plans"])
-    rejects = planning.rejected(written).select(*PLAN_COLUMNS[:7], "reject_reason")
-    sinks.merge_by_key(_plan_block(rejects), paths["rejected_intents"], PLAN_KEY, ["intent_block"])
-    sinks.write_order_requests(planning.entry_orders(written), paths["outbox"])
-    return paths
+    run = JobRun(spark, out_dir, "order_planning")
+    plans = run.write(_plan_block(TradingData(spark, data_dir).stock_plans), "plans", "intent_block")
+    rejects = planning.rejected(plans).select(*PLAN_COLUMNS[:7], "reject_reason")
+    run.write(_plan_block(rejects), "rejected_intents", "intent_block")
+    sinks.write_order_requests(planning.entry_orders(plans), run.paths["outbox"])
+    return run.finish()
 
 
 def run_ticket_entry(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Parse and plan tickets; quarantine bad ones with a reason; write entries."""
     d = TradingData(spark, data_dir)
-    paths = _paths(out_dir, "ticket_plans", "quarantined_tickets", "outbox")
-    written = _write_plans(d.ticket_plans, paths["ticket_plans"])
-    bad = planning.rejected(written).select("intent_id", "account_id", "reject_reason")
-    lines = d.tables.ticket_lines.select("intent_id", "line")
-    quarantine = bad.join(lines, "intent_id", "left")
-    sinks.merge_by_key(_plan_block(quarantine), paths["quarantined_tickets"], PLAN_KEY, ["intent_block"])
-    sinks.write_order_requests(planning.entry_orders(written), paths["outbox"])
-    return paths
+    run = JobRun(spark, out_dir, "ticket_entry")
+    plans = run.write(_plan_block(d.ticket_plans), "ticket_plans", "intent_block")
+    bad = planning.rejected(plans).select("intent_id", "account_id", "reject_reason")
+    lines = d.tables.ticket_lines.select("intent_id", "line").dropDuplicates(["intent_id"])
+    run.write(_plan_block(bad.join(lines, "intent_id", "left")), "quarantined_tickets", "intent_block")
+    sinks.write_order_requests(planning.entry_orders(plans), run.paths["outbox"])
+    return run.finish()
 
 
 def run_option_planning(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Resolve chain requests, plan option buys, write plans, unresolved requests, entries."""
     d = TradingData(spark, data_dir)
-    paths = _paths(out_dir, "option_plans", "unresolved_requests", "outbox")
-    written = _write_plans(d.option_plans, paths["option_plans"])
+    run = JobRun(spark, out_dir, "option_planning")
+    plans = run.write(_plan_block(d.option_plans), "option_plans", "intent_block")
     unresolved = d.resolutions.filter(F.col("status") != "resolved").select(
         F.col("request_id").alias("intent_id"), "account_id", "status", "expiration_date",
         "strike_price",
     )
-    sinks.merge_by_key(_plan_block(unresolved), paths["unresolved_requests"], PLAN_KEY, ["intent_block"])
-    sinks.write_order_requests(planning.entry_orders(written), paths["outbox"])
-    return paths
+    run.write(_plan_block(unresolved), "unresolved_requests", "intent_block")
+    sinks.write_order_requests(planning.entry_orders(plans), run.paths["outbox"])
+    return run.finish()
 
 
 def write_contract_catalog(spark: SparkSession, contracts_path: str, out_path: str) -> None:
@@ -106,27 +155,20 @@ def record_pending_orders(spark: SparkSession, data_dir: str, out_path: str) ->
 def run_fill_processing(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Match opening fills; write the match table, risk log, exits and exceptions.
 
-    The classified fills are written once (``fill_matches``) and the three
-    outputs are read from that table.
+    The classified fills are written once (``fill_matches``) and the other outputs are
+    read from that table. A late fill or acknowledgement can change earlier matches,
+    so each run writes the risk log and the exceptions anew.
     """
     d = TradingData(spark, data_dir)
-    paths = _paths(out_dir, "fill_matches", "risk_log", "outbox", "fill_exceptions")
+    run = JobRun(spark, out_dir, "fill_processing")
     classified = d.classified.withColumn("event_date", utc_date(F.col("event_ts")))
-    sinks.merge_by_key(classified, paths["fill_matches"], ["update_id"], ["event_date"])
-    stored = spark.read.parquet(paths["fill_matches"])
+    stored = run.write(classified, "fill_matches", "event_date")
     matched = fills.matched(stored)
-    sinks.write_risk_log(fills.risk_records(matched, d.multiplier), paths["risk_log"])
-    sinks.write_order_requests(fills.exit_orders(matched), paths["outbox"])
-    exceptions = fills.fill_report(stored.filter(F.col("match_status") != "matched"), d.multiplier)
-    sinks.merge_by_key(
-        exceptions.drop("fill_risk_percent", "intent_id").withColumn(
-            "event_date", utc_date(F.col("event_ts"))
-        ),
-        paths["fill_exceptions"],
-        ["update_id"],
-        ["event_date"],
-    )
-    return paths
+    run.write(fills.risk_records(matched, d.multiplier), "risk_log", "opened_date")
+    unmatched = stored.filter(F.col("match_status") != "matched")
+    run.write(unmatched.select(*EXCEPTION_COLUMNS, "event_date"), "fill_exceptions", "event_date")
+    sinks.write_order_requests(fills.exit_orders(matched), run.paths["outbox"])
+    return run.finish()
 
 
 def maintain_pending_book(
@@ -157,7 +199,8 @@ def maintain_pending_book(
 def read_pending_book(spark: SparkSession, book_path: str, consumed_path: str) -> DataFrame:
     """Pending orders that no opening fill has consumed."""
     consumed = sinks.read_table(spark, consumed_path, "account_id long, order_id string, fill_date date")
-    return spark.read.parquet(book_path).join(consumed, ORDER_KEY, "left_anti").select(*PENDING_COLUMNS)
+    book = sinks.read_table(spark, book_path, PENDING_SCHEMA)
+    return book.join(consumed, ORDER_KEY, "left_anti").select(*PENDING_COLUMNS)
 
 
 def _paths(out_dir: str, *names: str) -> dict[str, str]:
@@ -177,6 +220,58 @@ def pending_book(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_pending_book(spark, book, consumed)
 
 
+def order_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run order planning and return the plans that it wrote."""
+    d, out = TradingData(spark, data_dir), fresh_work_dir(spark, "order-plans")
+    paths = run_order_planning(spark, data_dir, out)
+    return sinks.read_table(spark, paths["plans"], d.stock_plans.schema).select(*PLAN_COLUMNS)
+
+
+def option_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run option planning and return the plans that it wrote."""
+    d, out = TradingData(spark, data_dir), fresh_work_dir(spark, "option-plans")
+    path = run_option_planning(spark, data_dir, out)["option_plans"]
+    return sinks.read_table(spark, path, d.option_plans.schema).select(*PLAN_COLUMNS)
+
+
+def option_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run option planning and return the entry requests in its outbox."""
+    paths = run_option_planning(spark, data_dir, fresh_work_dir(spark, "option-entries"))
+    return sinks.read_order_requests(spark, paths["outbox"])
+
+
+def ticket_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ticket entry and return the entry requests in its outbox."""
+    paths = run_ticket_entry(spark, data_dir, fresh_work_dir(spark, "ticket-entries"))
+    return sinks.read_order_requests(spark, paths["outbox"])
+
+
+def pending_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the table of acknowledged plans by broker order id and return it."""
+    out = os.path.join(fresh_work_dir(spark, "pending-orders"), "pending_orders")
+    record_pending_orders(spark, data_dir, out)
+    return sinks.read_table(spark, out, PENDING_SCHEMA).select(*PENDING_COLUMNS)
+
+
+def processed_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run fill processing and return every opening fill with its status and risk."""
+    d, out = TradingData(spark, data_dir), fresh_work_dir(spark, "processed-fills")
+    path = run_fill_processing(spark, data_dir, out)["fill_matches"]
+    return fills.fill_report(sinks.read_table(spark, path, d.classified.schema), d.multiplier)
+
+
+def fill_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run fill processing and return the opening fills that got no exits."""
+    paths = run_fill_processing(spark, data_dir, fresh_work_dir(spark, "fill-exceptions"))
+    return sinks.read_table(spark, paths["fill_exceptions"], EXCEPTION_SCHEMA).select(*EXCEPTION_COLUMNS)
+
+
+def exit_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run fill processing and return the protective exits in its outbox."""
+    paths = run_fill_processing(spark, data_dir, fresh_work_dir(spark, "exit-orders"))
+    return sinks.read_order_requests(spark, paths["outbox"])
+
+
 def order_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every entry and exit request into a fresh outbox and return it.
 
@@ -268,8 +363,5 @@ def renew_option_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the renewed stops of open option positions and return them."""
     out = os.path.join(fresh_work_dir(spark, "renewals"), "stop_renewals")
     write_stop_renewals(spark, data_dir, out)
-    schema = (
-        "account_id long, intent_id long, role string, symbol string, side string, qty long, type string, "
-        "order_class string, time_in_force string, limit_price double, stop_price double, as_of_date date"
-    )
+    schema = f"{ORDER_REQUEST_SCHEMA}, as_of_date date"
     return sinks.read_table(spark, out, schema).select("as_of_date", *ORDER_REQUEST_COLUMNS)

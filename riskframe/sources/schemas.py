@@ -137,6 +137,10 @@ INPUTS: dict[str, T.StructType] = {
 }
 
 # Column order of every order request (entries and exits) in the outbox.
+ORDER_REQUEST_SCHEMA = (
+    "account_id long, intent_id long, role string, symbol string, side string, qty long, type string, "
+    "order_class string, time_in_force string, limit_price double, stop_price double"
+)
 ORDER_REQUEST_COLUMNS = [
     "account_id",
     "intent_id",

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.session import checkpoint_root
-from riskframe.sources.schemas import ORDER_REQUEST_COLUMNS
+from riskframe.sources.schemas import ORDER_REQUEST_COLUMNS, ORDER_REQUEST_SCHEMA
 
 OUTBOX_KEY = ["intent_id", "role"]
 OUTBOX_BLOCK = "intent_block"
@@ -27,8 +27,6 @@ OUTBOX_BLOCK = "intent_block"
 # requests written at about the same time and a batch touches few blocks.
 INTENT_BLOCK_SIZE = 10_000_000
 
-RISK_LOG_KEY = ["account_id", "order_id"]
-
 KEY_BUCKET = "key_bucket"
 KEY_BUCKETS = 16
 
@@ -59,7 +57,7 @@ def merge_by_key(updates: DataFrame, path: str, keys: Sequence[str], partition_b
     batch = updates.dropDuplicates(keys)
     existing = read_existing(spark, path, batch.schema)
     if existing is None:
-        _write_partitions(batch, path, partition_by, "errorifexists")
+        write_partitions(batch, path, partition_by, "errorifexists")
         return
     # The batch feeds the list of touched partitions, the anti-join and the union.
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -67,12 +65,12 @@ def merge_by_key(updates: DataFrame, path: str, keys: Sequence[str], partition_b
         kept = _touched_partitions(existing, batch, partition_by).join(batch.select(*keys), keys, "left_anti")
         checkpoint_root(spark)
         merged = kept.unionByName(batch).checkpoint(eager=True)
-        _write_partitions(merged, path, partition_by, "overwrite")
+        write_partitions(merged, path, partition_by, "overwrite")
     finally:
         batch.unpersist()
 
 
-def _write_partitions(rows: DataFrame, path: str, partition_by: list[str], mode: str) -> None:
+def write_partitions(rows: DataFrame, path: str, partition_by: list[str], mode: str) -> None:
     """Write few files for each partition, replacing only partitions that have rows."""
     together = rows.hint("rebalance", *(F.col(c) for c in partition_by))
     together.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
@@ -105,11 +103,5 @@ def write_order_requests(requests: DataFrame, path: str, block_size: int = INTEN
 
 
 def read_order_requests(spark: SparkSession, path: str) -> DataFrame:
-    """The outbox contents in request column order."""
-    return spark.read.parquet(path).select(*ORDER_REQUEST_COLUMNS)
-
-
-def write_risk_log(risk: DataFrame, path: str) -> None:
-    """Append risk records by ``opened_date``; a rerun replaces, never repeats."""
-    merge_by_key(risk, path, RISK_LOG_KEY, ["opened_date"])
-
+    """The outbox contents in request column order; no rows when nothing was written yet."""
+    return read_table(spark, path, ORDER_REQUEST_SCHEMA).select(*ORDER_REQUEST_COLUMNS)

@@ -23,12 +23,18 @@ from riskframe.operators import fills, planning, reports, updates
 from riskframe.plans.pipeline import TradingData
 from riskframe.session import fresh_work_dir
 from riskframe.sources import sinks
+from riskframe.sources.tables import Tables
 from riskframe.sources.tickets import ingest_tickets
 from riskframe.streaming import match_state
 from riskframe.streaming.sources import INGESTED_AT, read_stream, stamp_ingestion
 
 DEFAULT_LATENESS = "7 days"
 ORDER_KEY = ["account_id", "order_id"]
+LATE_ACK_SCHEMA = "intent_id long, order_id string, account_id long"
+EXCEPTION_SCHEMA = (
+    "update_id long, account_id long, order_id string, symbol string, event_ts timestamp, "
+    "fill_price double, match_status string, held_seconds double"
+)
 
 
 @dataclass
@@ -70,9 +76,12 @@ def update_feed_stream(spark, data_dir, run: StreamRun, max_files_per_trigger=No
 
 def submission_errors_stream(spark, data_dir, run: StreamRun, max_files_per_trigger=None,
                              available_now=True):
-    """Report failed submissions as acks arrive; redelivered acks collapse at the sink."""
+    """Report failed submissions as acks arrive.
+
+    Redelivered acks collapse at the sink, so the stream itself keeps no state.
+    """
     source = read_stream(spark, data_dir, "order_acks", max_files_per_trigger)
-    errors = reports.submission_errors(source).withColumn("acked_date", utc_date(F.col("acked_at")))
+    errors = reports.failed_submissions(source).withColumn("acked_date", utc_date(F.col("acked_at")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         sinks.merge_by_key(batch, run.table("submission_errors"), ["intent_id"], ["acked_date"])
@@ -162,11 +171,12 @@ def _plan_attrs():
     ]
 
 
-def _pending_events(spark, data_dir, plans: DataFrame, max_files_per_trigger):
+def _pending_events(spark, data_dir, run: StreamRun, plans: DataFrame, max_files_per_trigger):
     acks = read_stream(spark, data_dir, "order_acks", max_files_per_trigger)
     ok = acks.filter(F.col("order_id").isNotNull()).select("intent_id", "order_id")
     keyed = ok.join(plans.select("intent_id", "account_id"), "intent_id", "inner")
-    return stamp_ingestion(keyed).select(
+    late = spark.readStream.schema(LATE_ACK_SCHEMA).parquet(run.table("late_acks"))
+    return stamp_ingestion(keyed.unionByName(late)).select(
         *ORDER_KEY,
         F.lit("pending").alias("kind"),
         # Unused, but not null: pandas would turn a column of ids with nulls into doubles.
@@ -206,14 +216,25 @@ def _with_plans(rows: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def write_accepted_plans(spark: SparkSession, data_dir: str, run: StreamRun) -> DataFrame:
-    """Plan once per run and keep the accepted plans as a table of the run.
+    """Plan at each start and keep the accepted plans as a table of the run.
 
     The streams join against this table instead of re-planning every
-    micro-batch; a restart finds it in place (the write is a keyed merge).
+    micro-batch. An ack that was read before its plan existed found no match then:
+    acks of plans that are new at a restart go to ``late_acks``, which the matcher
+    reads as well. An ack that it sees twice changes nothing.
     """
     path = run.table("accepted_plans")
-    sinks.merge_by_key(TradingData(spark, data_dir).accepted_plans, path, ["intent_id"])
-    return spark.read.parquet(path)
+    plans = TradingData(spark, data_dir).accepted_plans
+    known = sinks.read_existing(spark, path, plans.schema)
+    if known is None:
+        late = spark.createDataFrame([], LATE_ACK_SCHEMA)
+    else:
+        new = plans.select("intent_id", "account_id").join(known.select("intent_id"), "intent_id", "left_anti")
+        acks = Tables(spark, data_dir).order_acks.filter(F.col("order_id").isNotNull())
+        late = acks.select("intent_id", "order_id").distinct().join(new, "intent_id")
+    late.write.mode("append").parquet(run.table("late_acks"))
+    sinks.merge_by_key(plans, path, ["intent_id"])
+    return sinks.read_table(spark, path, plans.schema)
 
 
 _UNIT_MS = {"second": 1_000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000,
@@ -236,7 +257,7 @@ def match_stream(spark, data_dir, run: StreamRun, lateness: str = DEFAULT_LATENE
     outbox and the exceptions are merged from that partition.
     """
     plans = write_accepted_plans(spark, data_dir, run)
-    events = _pending_events(spark, data_dir, plans, max_files_per_trigger).unionByName(
+    events = _pending_events(spark, data_dir, run, plans, max_files_per_trigger).unionByName(
         _fill_events(spark, data_dir, max_files_per_trigger)
     ).withColumn("ingested_ms", (F.unix_micros(INGESTED_AT) / 1000).cast("long"))
     step = match_state.make_state_function(
@@ -272,6 +293,7 @@ def match_stream(spark, data_dir, run: StreamRun, lateness: str = DEFAULT_LATENE
         sinks.write_order_requests(fills.exit_orders(matched), run.table("outbox"))
         exceptions = rows.filter(F.col("match_status") != "matched").select(
             "update_id", *ORDER_KEY, "symbol", "event_ts", "fill_price", "match_status",
+            _seconds_since("ingested_ms").alias("held_seconds"),
             utc_date(F.col("event_ts")).alias("event_date"),
             F.lit(batch_id).alias("batch_id"),
         )
@@ -280,6 +302,12 @@ def match_stream(spark, data_dir, run: StreamRun, lateness: str = DEFAULT_LATENE
     return _run(classified, run, sink, available_now)
 
 
+def _seconds_since(ms: str):
+    """Seconds from a time in milliseconds until now; 0 where clocks disagree."""
+    now = F.unix_micros(F.current_timestamp()) / 1000
+    return F.greatest((now - F.col(ms)) / 1000, F.lit(0.0))
+
+
 def _write_own_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         *partition_by
@@ -289,7 +317,7 @@ def _write_own_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
 def held_fills(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Fills still held for an order whose pending row has not arrived, from the state store."""
     state = spark.read.format("statestore").load(run.checkpoint)
-    held_schema = "array<struct<update_id:long, symbol:string, event_ts_us:long, fill_price:double>>"
+    held_schema = "array<struct<update_id:long, symbol:string, event_ts_us:long, fill_price:double, ingested_ms:long>>"
     return (
         state.filter(F.col("value.groupState.phase") == match_state.EARLY)
         .select(
@@ -299,7 +327,7 @@ def held_fills(spark: SparkSession, run: StreamRun) -> DataFrame:
         )
         .select(
             "h.update_id", *ORDER_KEY, F.lit("unknown_order").alias("match_status"), "h.symbol",
-            F.timestamp_micros("h.event_ts_us").alias("event_ts"), "h.fill_price",
+            F.timestamp_micros("h.event_ts_us").alias("event_ts"), "h.fill_price", "h.ingested_ms",
         )
     )
 
@@ -369,6 +397,24 @@ def stream_match_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_fill_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening fills that the streaming matcher could not match, and how long each was held.
+
+    Fills still waiting for their order when the input ends are reported as
+    ``unknown_order``, held until now.
+    """
+    run = _fresh(spark, "stream-fill-exceptions")
+    match_stream(spark, data_dir, run)
+    return read_fill_exceptions(spark, run)
+
+
+def read_fill_exceptions(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The exceptions that a run has written, and the fills that it still holds."""
+    written = sinks.read_table(spark, run.table("fill_exceptions"), EXCEPTION_SCHEMA).drop("event_date", "batch_id")
+    held = held_fills(spark, run).withColumn("held_seconds", _seconds_since("ingested_ms"))
+    return written.unionByName(held.select(*written.columns))
+
+
 def stream_risk_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk log appended by the streaming matcher."""
     run = _fresh(spark, "stream-risk-log")

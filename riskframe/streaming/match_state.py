@@ -32,11 +32,11 @@ EARLY, WAITING, DONE = "early", "waiting", "done"
 # A pending row only names its plan; plan attributes are joined back on the
 # emitted rows, outside Python.
 PENDING_FIELDS = ["intent_id"]
-FILL_FIELDS = ["update_id", "symbol", "event_ts_us", "fill_price"]
+FILL_FIELDS = ["update_id", "symbol", "event_ts_us", "fill_price", "ingested_ms"]
 
 OUTPUT_SCHEMA = (
     "update_id long, account_id long, order_id string, match_status string, symbol string, "
-    "event_ts_us long, fill_price double, intent_id long"
+    "event_ts_us long, fill_price double, ingested_ms long, intent_id long"
 )
 STATE_SCHEMA = "phase string, pending string, held string, seen string"
 OUTPUT_COLUMNS = [c.strip().split(" ")[0] for c in OUTPUT_SCHEMA.split(",")]

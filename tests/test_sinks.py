@@ -43,7 +43,7 @@ def test_failed_write_keeps_old_rows(spark, scratch):
     existing = spark.read.parquet(path)
     broken = existing.withColumn("v", F.when(F.col("k") == 99, F.raise_error(F.lit("lost")).cast("int")).otherwise(F.col("v")))
     with pytest.raises(Exception, match="lost"):
-        sinks._write_partitions(broken, path, [sinks.KEY_BUCKET], "overwrite")
+        sinks.write_partitions(broken, path, [sinks.KEY_BUCKET], "overwrite")
     sinks.merge_by_key(spark.createDataFrame([(100, 11)], "k long, v int"), path, ["k"])
     assert spark.read.parquet(path).count() == 101
 
@@ -63,7 +63,7 @@ def test_outbox_rerun_adds_nothing(spark, data_root, scratch):
     outbox = os.path.join(scratch, "outbox")
     first = sinks.read_order_requests(spark, outbox).count()
     jobs.run_order_planning(spark, data_dir, scratch)
-    jobs.run_fill_processing(spark, data_dir, scratch)
+    paths = jobs.run_fill_processing(spark, data_dir, scratch)
     again = sinks.read_order_requests(spark, outbox)
     assert again.count() == first
     assert again.select("intent_id", "role").distinct().count() == first
@@ -72,10 +72,10 @@ def test_outbox_rerun_adds_nothing(spark, data_root, scratch):
 
     expected = planning.entry_orders(d.stock_plans).unionByName(fills.exit_orders(d.matched))
     assert _rows(again) == _rows(expected.select(*ORDER_REQUEST_COLUMNS))
-    risk = spark.read.parquet(os.path.join(scratch, "risk_log"))
+    risk = spark.read.parquet(paths["risk_log"])
     assert risk.count() == d.matched.count()
-    assert any(name.startswith("opened_date=") for name in os.listdir(os.path.join(scratch, "risk_log")))
-    exceptions = spark.read.parquet(os.path.join(scratch, "fill_exceptions"))
+    assert any(name.startswith("opened_date=") for name in os.listdir(paths["risk_log"]))
+    exceptions = spark.read.parquet(paths["fill_exceptions"])
     assert exceptions.filter(F.col("match_status") == "matched").count() == 0
 
 

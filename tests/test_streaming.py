@@ -4,59 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import time
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskframe.operators import fills
 from riskframe.plans.pipeline import TradingData
-from riskframe.sources.schemas import INPUTS
 from riskframe.streaming import jobs as streams
-from tests.rows import T0, account, ack, intent, update
-
-
-def _as_arrow_value(value, dtype):
-    if value is None:
-        return None
-    if isinstance(dtype, T.StructType):
-        return {f.name: _as_arrow_value(v, f.dataType) for f, v in zip(dtype.fields, value)}
-    if isinstance(dtype, T.ArrayType):
-        return [_as_arrow_value(v, dtype.elementType) for v in value]
-    return value
-
-
-def write_part(name, rows, part):
-    schema = INPUTS[name]
-    records = [{f.name: _as_arrow_value(v, f.dataType) for f, v in zip(schema.fields, row)}
-               for row in rows]
-    arrow_schema = to_arrow_schema(schema, timestamp_utc=True)
-    pq.write_table(pa.Table.from_pylist(records, schema=arrow_schema), part)
-
-
-def _write(spark, folder, name, batches):
-    """Write one table as a folder of files, one per batch, in modification order."""
-    path = os.path.join(folder, f"{name}.parquet")
-    os.makedirs(path, exist_ok=True)
-    for i, rows in enumerate(batches):
-        part = os.path.join(path, f"part-{i:03d}.parquet")
-        write_part(name, rows, part)
-        stamp = time.time() - 1000 + i
-        os.utime(part, (stamp, stamp))
-
-
-def _tables(spark, folder, acks, ups):
-    _write(spark, folder, "accounts", [[account(7, "10000", 2.0, 3.0)]])
-    intents = [intent(1, 7, "AAPL", "buy", 98.0, 100.0), intent(2, 7, "TSLA", "sell", 205.0, 200.0),
-               intent(3, 7, "SPY1", "buy", 4.5, 5.0, True)]
-    _write(spark, folder, "order_intents", [intents])
-    for empty in ("ticket_lines", "chain_requests", "option_contracts", "broker_orders", "positions"):
-        _write(spark, folder, empty, [[]])
-    _write(spark, folder, "order_acks", acks)
-    _write(spark, folder, "trade_updates", ups)
+from tests.rows import T0, ack, intent, update
+from tests.table_files import write_part, write_tables
 
 
 def test_fill_before_its_pending_row_is_matched(spark, scratch):
@@ -64,7 +19,7 @@ def test_fill_before_its_pending_row_is_matched(spark, scratch):
     ups = [[update(1, 7, "O1", price=100.5, ts=T0), update(2, 7, "O9", price=1.0)],
            [update(3, 7, "O2", price=199.0), update(4, 7, "O1", price=100.6),
             update(1, 7, "O1", price=100.5, ts=T0)]]
-    _tables(spark, scratch, acks, ups)
+    write_tables(scratch, acks, ups)
     run = streams.StreamRun(os.path.join(scratch, "run"))
     streams.match_stream(spark, scratch, run, max_files_per_trigger=1)
     report = {r.update_id: r for r in streams.stream_fill_report(spark, run).collect()}
@@ -79,7 +34,7 @@ def test_fill_before_its_pending_row_is_matched(spark, scratch):
 def test_restart_writes_no_duplicate_exits(spark, scratch):
     acks = [[ack(1, "O1"), ack(2, "O2")]]
     ups = [[update(1, 7, "O1", price=100.0)]]
-    _tables(spark, scratch, acks, ups)
+    write_tables(scratch, acks, ups)
     run = streams.StreamRun(os.path.join(scratch, "run"))
     streams.match_stream(spark, scratch, run)
     first = spark.read.parquet(run.table("outbox")).count()
@@ -136,7 +91,7 @@ def test_stream_risk_log_is_partitioned_by_opening_date(spark, data_root):
 def test_feed_and_status_streams_resume_after_restart(spark, scratch):
     first = [update(1, 7, "O1", event="new", ts=T0), update(2, 7, "O1", event="fill", price=100.0,
                                                           ts=T0 + dt.timedelta(hours=2))]
-    _tables(spark, scratch, [[ack(1, "O1")]], [first])
+    write_tables(scratch, [[ack(1, "O1")]], [first])
     feed_run = streams.StreamRun(os.path.join(scratch, "feed"))
     status_run = streams.StreamRun(os.path.join(scratch, "status"))
     streams.update_feed_stream(spark, scratch, feed_run)
@@ -159,3 +114,53 @@ def test_stream_reads_a_folder_table_by_uri(spark, data_root, scratch):
     plain = streams.stream_submission_errors(spark, scratch).collect()
     by_uri = streams.stream_submission_errors(spark, f"file://{scratch}").collect()
     assert plain and sorted(map(tuple, by_uri)) == sorted(map(tuple, plain))
+
+
+def test_ack_read_before_its_plan_is_matched_after_a_restart(spark, scratch):
+    acks = [[ack(1, "O1"), ack(9, "O9")]]
+    write_tables(scratch, acks, [[update(1, 7, "O9", price=100.0), update(2, 7, "O1", price=100.0)]])
+    run = streams.StreamRun(os.path.join(scratch, "run"))
+    streams.match_stream(spark, scratch, run)
+    assert {r.update_id: r.match_status for r in streams.stream_fill_report(spark, run).collect()} == {
+        1: "unknown_order", 2: "matched"}
+    late = [intent(9, 7, "MSFT", "buy", 98.0, 100.0)]
+    write_part("order_intents", late, os.path.join(scratch, "order_intents.parquet", "part-100.parquet"))
+    streams.match_stream(spark, scratch, run)
+    report = {r.update_id: (r.intent_id, r.match_status) for r in streams.stream_fill_report(spark, run).collect()}
+    assert report == {1: (9, "matched"), 2: (1, "matched")}
+
+
+def test_stream_exceptions_appear_once_with_holding_time(spark, scratch):
+    ups = [update(1, 7, "O1", price=100.0), update(2, 7, "O1", price=101.0), update(3, 7, "O9", price=5.0),
+           update(4, 7, "O2", price=None)]
+    write_tables(scratch, [[ack(1, "O1"), ack(2, "O2")]], [ups])
+    run = streams.StreamRun(os.path.join(scratch, "run"))
+    streams.match_stream(spark, scratch, run)
+    write_part("trade_updates", ups[1:], os.path.join(scratch, "trade_updates.parquet", "part-100.parquet"))
+    streams.match_stream(spark, scratch, run)
+    rows = streams.read_fill_exceptions(spark, run).collect()
+    assert sorted((r.update_id, r.match_status) for r in rows) == [
+        (2, "duplicate_fill"), (3, "unknown_order"), (4, "no_fill_price")]
+    assert all(r.held_seconds >= 0 for r in rows)
+
+
+def test_error_and_entry_streams_resume_after_restart(spark, scratch):
+    # made-up tickets and broker errors
+    failed = ack(1, None, '{"message": "no buying power"}')
+    write_tables(scratch, [[failed, ack(2, "O2")]], [[]], tickets=[[(51, 7, "aapl buy 98 100")]])
+    errors = streams.StreamRun(os.path.join(scratch, "errors"))
+    entries = streams.StreamRun(os.path.join(scratch, "entries"))
+    streams.submission_errors_stream(spark, scratch, errors)
+    streams.order_entry_stream(spark, scratch, entries)
+    more = [failed, ack(3, None, "timeout")]
+    write_part("order_acks", more, os.path.join(scratch, "order_acks.parquet", "part-100.parquet"))
+    tickets = [(51, 7, "aapl buy 98 100"), (52, 7, "tsla sell 205 200"), (53, 7, "nonsense")]
+    write_part("ticket_lines", tickets, os.path.join(scratch, "ticket_lines.parquet", "part-100.parquet"))
+    streams.submission_errors_stream(spark, scratch, errors)
+    streams.order_entry_stream(spark, scratch, entries)
+    written = spark.read.parquet(errors.table("submission_errors")).collect()
+    assert sorted((r.intent_id, r.error_message) for r in written) == [(1, "no buying power"), (3, "timeout")]
+    requests = spark.read.parquet(entries.table("outbox")).collect()
+    assert sorted((r.intent_id, r.symbol, r.side, r.qty) for r in requests) == [
+        (51, "AAPL", "buy", 100), (52, "TSLA", "sell", 40)]
+    assert [r.intent_id for r in spark.read.parquet(entries.table("quarantined_tickets")).collect()] == [53]

@@ -2,8 +2,8 @@
 
 Winnowing keeps the smallest of every few neighbouring word-shingle hashes. Those of
 the notices form an inverted index; a text that meets it is aligned with the notice
-around the meeting point, in a band of limited width, which gives the matched share of
-the notice and its place in the text.
+around the meeting points, as far as a place can reach from there, which gives the matched
+share of the notice and its place in the text.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.decontamination import MAP_BITS, WORD, ShingleHasher
+from riskframe.llm.decontamination import MAP_BITS, WORD, ShingleHasher, missable
 
 SHINGLE_WORDS = 3
 #: With these two, five unchanged words in a row always meet the index.
@@ -31,33 +31,47 @@ def winnow(hashes: np.ndarray, window: int = WINDOW) -> np.ndarray:
     return np.unique(least + np.arange(len(least)))
 
 
-def align(notice: list[str], text: list[str], first: int, band: int) -> tuple[int, int, int]:
-    """Best local alignment with the notice's start near word ``first`` of the text.
+def align(notice: np.ndarray, text: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+    """Places of ``text`` that match ``least`` words of the notice or more, none overlapping.
 
-    A match gives one point, a changed, missing or added word costs one. Only places up to
-    ``band`` words off the diagonal are tried. Returns the number of matched words and the
-    first and last word of the text that belong to them.
+    Both are word hashes. These are the best local alignments: a match gives one point, a
+    changed, missing or added word costs one, and the points never fall to zero on the way.
+    Places with more points go first. Returns matched words, first and last word of each.
     """
-    best = (0, 0, 0, 0)
-    nothing = (0, 0, 0, 0)  # points, matches, minus the first word, last word
-    above = [nothing] * (2 * band + 3)
+    size = len(text)
+    # One number holds points, matches and how early the first word is, in this order of weight.
+    early_bits, match_bits = size.bit_length(), len(notice).bit_length()
+    match, point = 1 << early_bits, 1 << (early_bits + match_bits)
+    early, slope = size - np.arange(size), np.arange(size) * point
+    above, best = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.int64)
     for i, word in enumerate(notice):
-        row = [nothing] * (2 * band + 3)
-        for k in range(1, 2 * band + 2):
-            at = first + i + k - 1 - band
-            if not 0 <= at < len(text):
-                continue
-            points, matches, start, last = above[k]
-            if text[at] == word:
-                here = (points + 1, matches + 1, start if matches else -at, at)
-            else:
-                here = (points - 1, matches, start, last)
-            for points, matches, start, last in (above[k + 1], row[k - 1]):
-                here = max(here, (points - 1, matches, start, last))
-            row[k] = here if here[0] > 0 else nothing
-            best = max(best, row[k])
-        above = row
-    return best[1], -best[2], best[3]
+        before = np.concatenate(([0], above[:-1]))
+        here = np.where(text == word, np.where(before > 0, before, early) + point + match, before - point)
+        here = np.maximum(here, above - point)
+        here = np.maximum.accumulate(here + slope) - slope
+        above = np.where(here >= point, here, 0)
+        if i + 1 >= least:
+            enough = (above % point >= least * match) & (above >= min(least, 2) * point)
+            best = np.maximum(best, np.where(enough, above, 0))
+    places, free = [], np.ones(size, dtype=bool)
+    ends = np.flatnonzero(best)
+    for last in ends[np.argsort(-best[ends], kind="stable")].tolist():
+        first = size - int(best[last]) % match
+        if free[first : last + 1].all():
+            free[first : last + 1] = False
+            places.append((int(best[last]) % point // match, first, last))
+    return places
+
+
+def joined(stretches: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The stretches in order, those that overlap as one."""
+    out: list[tuple[int, int]] = []
+    for begin, end in sorted(stretches):
+        if out and begin < out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((begin, end))
+    return out
 
 
 def license_notices(
@@ -75,9 +89,11 @@ def license_notices(
     A notice that occurs twice gives two rows, as do repeated input rows. ``notices`` are
     given in the program and go to every task.
     """
-    hasher, index, words_of = ShingleHasher(), defaultdict(list), {}
+    hasher, index, hashes_of, kinds_of, least_of = ShingleHasher(), defaultdict(list), {}, {}, {}
     for name, text in notices.items():
-        words_of[name], hashes = hasher.words(text)
+        words, hashes = hasher.words(text)
+        hashes_of[name], kinds_of[name] = hashes, frozenset(words)
+        least_of[name] = max(1, len(words) - missable(len(words), least_coverage))
         slots = hasher.shingles(hashes, min(SHINGLE_WORDS, max(1, len(hashes))))
         for at in winnow(slots):
             index[int(slots[at])].append((name, int(at)))
@@ -90,23 +106,29 @@ def license_notices(
         slots = hasher.shingles(hashes, SHINGLE_WORDS)
         slots = slots[winnowed := winnow(slots)]
         near = np.flatnonzero(known[slots >> np.uint64(6)])
-        starts = defaultdict(set)
+        met = defaultdict(list)
         for i in near:
             for name, at in index.get(int(slots[i]), ()):
-                starts[name].add(int(winnowed[i]) - at)
-        if not starts:
-            return
-        spans = [m.span() for m in WORD.finditer(text)]
-        for name, firsts in starts.items():
-            notice, done = words_of[name], -1
-            band = 2 + len(notice) // 8
-            for first in sorted(firsts):
-                if first <= done:
-                    continue
-                matches, begin, last = align(notice, words, first, band)
-                if matches >= least_coverage * len(notice):
-                    yield name, matches / len(notice), spans[begin][0], spans[last][1]
-                    done = max(first, last - len(notice) // 2)
+                met[name].append((int(winnowed[i]), at))
+        kinds, spans = set(words) if met else set(), None
+        for name, hits in met.items():
+            notice, own, least = hashes_of[name], kinds_of[name], least_of[name]
+            fewest = len(own) - (len(notice) - least)  # different words that a place has at least
+            if len(own & kinds) < fewest:
+                continue
+            # On either side of a hit, a place has fewer added words than matched ones.
+            around = {(max(0, i - 2 * at), min(len(words), i + 2 * (len(notice) - at))) for i, at in hits}
+            open_ = joined([(a, b) for a, b in around if len(own.intersection(words[a:b])) >= fewest])
+            while open_:
+                begin, end = open_.pop()
+                found = align(notice, hashes[begin:end], least)
+                spans = spans or [m.span() for m in WORD.finditer(text)]
+                for matches, first, last in found:
+                    yield name, matches / len(notice), spans[begin + first][0], spans[begin + last][1]
+                if found:  # what lies between them may hold places that overlapped a better one
+                    taken = sorted((begin + first, begin + last + 1) for _, first, last in found)
+                    gaps = zip([begin, *(b for _, b in taken)], [*(a for a, _ in taken), end])
+                    open_ += [(a, b) for a, b in gaps if b - a >= least and len(own.intersection(words[a:b])) >= fewest]
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = ShingleHasher()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from riskframe.llm import (
     decontamination, exact_dedup, licenses, mixing, quality, quotes, repeated_spans, simhash, token_rollups, url_rules,
 )
+from riskframe.llm.license_notices import NOTICES
 
 SCHEMA = "doc_id long, text string, source string, id string, size string, slot string, content string, item string"
 WORDS = "the quick brown fox jumps over lazy dogs while Éva señor reads old books near a quiet river bank today".split()
@@ -210,6 +211,20 @@ def test_license_notices(spark, no_docs):
     assert licenses.license_notices(no_docs, {"invented": notice}).count() == 0
 
 
+def test_license_notices_with_a_gap_or_an_insertion(spark):
+    notice = NOTICES["MIT permission"]
+    clause = "and to permit persons to whom the Software is furnished to do so, "
+    assert clause in notice
+    added = " ".join(f"word{i}" for i in range(30))
+    texts = [notice.replace(clause, ""), notice.replace(clause, f"{clause}{added} "), notice[: len(notice) // 2]]
+    table = spark.createDataFrame([(i, f"Before. {t} After.") for i, t in enumerate(texts)], "doc_id long, text string")
+    found = licenses.license_notices(table, {"MIT": notice}).collect()
+    size = len(re.findall(r"\w+", notice))
+    assert sorted((r.doc_id, round(r.coverage * size), r.start, r.end) for r in found) == [
+        (0, size - 13, 8, 8 + len(texts[0]) - 1), (1, size, 8, 8 + len(texts[1]) - 1),
+    ]
+
+
 def test_token_totals_ignore_repeated_commits(spark, scratch):
     schema = "source string, lang string, tokenizer string, tokens long, sign int"
     first = spark.createDataFrame([("a", "en", "t", 5, 1), ("a", "en", "t", 7, 1), (None, "en", "t", 2, 1)], schema)

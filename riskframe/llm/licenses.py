@@ -1,9 +1,10 @@
 """Find licence notices in texts, also when some of their words were changed.
 
-Winnowing keeps the smallest of every few neighbouring word-shingle hashes. Those of
-the notices form an inverted index; a text that meets it is aligned with the notice
-around the meeting points, as far as a place can reach from there, which gives the matched
-share of the notice and its place in the text.
+All pairs of neighbouring words of the notices form an inverted index. Places with enough
+points in the alignment with a notice have two matched words next to each other, so they
+always meet the index. The text is then aligned with the notice around the meeting
+points, as far as a place can reach from there, which gives the matched share of the
+notice and its place in the text.
 """
 
 from __future__ import annotations
@@ -18,24 +19,21 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.decontamination import MAP_BITS, WORD, ShingleHasher, missable
 
-SHINGLE_WORDS = 3
-#: With these two, five unchanged words in a row always meet the index.
-WINDOW = 3
+def least_points(size: int, least: int) -> int:
+    """Points from which a place must have a pair of matched neighbours; 1 if no number ensures that.
 
-
-def winnow(hashes: np.ndarray, window: int = WINDOW) -> np.ndarray:
-    """Positions of the smallest hash of every ``window`` neighbours, leftmost first."""
-    if len(hashes) <= window:
-        return np.array([hashes.argmin()]) if len(hashes) else np.zeros(0, dtype=np.int64)
-    least = np.lib.stride_tricks.sliding_window_view(hashes, window).argmin(axis=1)
-    return np.unique(least + np.arange(len(least)))
+    Matches that all stand alone are parted by missing words, of which there are at most
+    ``size - least``, or by added ones, which cost a point each.
+    """
+    return size - least + 2 if size - least + 2 <= least else 1
 
 
 def align(notice: np.ndarray, text: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """Places of ``text`` that match ``least`` words of the notice or more, none overlapping.
 
-    Both are word hashes. These are the best local alignments: a match gives one point, a
-    changed, missing or added word costs one, and the points never fall to zero on the way.
+    Both are word hashes. These are the best local alignments: a match gives one point, an
+    added word costs one, and the points never fall to zero on the way. Changed and missing
+    words only lack their match. A place needs :func:`least_points`.
     Places with more points go first. Returns matched words, first and last word of each.
     """
     size = len(text)
@@ -46,12 +44,12 @@ def align(notice: np.ndarray, text: np.ndarray, least: int) -> list[tuple[int, i
     above, best = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.int64)
     for i, word in enumerate(notice):
         before = np.concatenate(([0], above[:-1]))
-        here = np.where(text == word, np.where(before > 0, before, early) + point + match, before - point)
-        here = np.maximum(here, above - point)
+        here = np.where(text == word, np.where(before > 0, before, early) + point + match, before)
+        here = np.maximum(here, above)
         here = np.maximum.accumulate(here + slope) - slope
         above = np.where(here >= point, here, 0)
         if i + 1 >= least:
-            enough = (above % point >= least * match) & (above >= min(least, 2) * point)
+            enough = (above % point >= least * match) & (above >= least_points(len(notice), least) * point)
             best = np.maximum(best, np.where(enough, above, 0))
     places, free = [], np.ones(size, dtype=bool)
     ends = np.flatnonzero(best)
@@ -94,22 +92,22 @@ def license_notices(
         words, hashes = hasher.words(text)
         hashes_of[name], kinds_of[name] = hashes, frozenset(words)
         least_of[name] = max(1, len(words) - missable(len(words), least_coverage))
-        slots = hasher.shingles(hashes, min(SHINGLE_WORDS, max(1, len(hashes))))
-        for at in winnow(slots):
-            index[int(slots[at])].append((name, int(at)))
+        run = 2 if least_points(len(words), least_of[name]) > 1 else 1
+        for at, slot in enumerate(hasher.shingles(hashes, run).tolist()):
+            index[run, slot].append((name, at))
     known = np.zeros(MAP_BITS >> 6, dtype=bool)  # a quick look before the index
-    known[[slot >> 6 for slot in index]] = True
-    index = dict(index)
+    known[[slot >> 6 for _, slot in index]] = True
+    index, runs = dict(index), sorted({run for run, _ in index})
 
     def places(text: str | None, hasher: ShingleHasher) -> Iterator[tuple[str, float, int, int]]:
         words, hashes = hasher.words(text)
-        slots = hasher.shingles(hashes, SHINGLE_WORDS)
-        slots = slots[winnowed := winnow(slots)]
-        near = np.flatnonzero(known[slots >> np.uint64(6)])
         met = defaultdict(list)
-        for i in near:
-            for name, at in index.get(int(slots[i]), ()):
-                met[name].append((int(winnowed[i]), at))
+        for run in runs:
+            slots = hasher.shingles(hashes, run)
+            near = np.flatnonzero(known[slots >> np.uint64(6)])
+            for i, slot in zip(near.tolist(), slots[near].tolist()):
+                for name, at in index.get((run, slot), ()):
+                    met[name].append((i, at))
         kinds, spans = set(words) if met else set(), None
         for name, hits in met.items():
             notice, own, least = hashes_of[name], kinds_of[name], least_of[name]

@@ -225,6 +225,20 @@ def test_license_notices_with_a_gap_or_an_insertion(spark):
     ]
 
 
+def test_short_license_notices_with_changed_words(spark):
+    rng = random.Random(4)
+    rows, want = [("Released under an MIT License.",)], {("MIT", 0.8, "Released under an MIT License.")}
+    for name, notice in NOTICES.items():
+        words = re.findall(r"\w+", notice)
+        for _ in range(20):
+            changed = set(rng.sample(range(1, len(words) - 1), len(words) // 5))
+            text = " ".join("other" if i in changed else w for i, w in enumerate(words))
+            rows.append((text,))
+            want.add((name, 1 - len(changed) / len(words), text))
+    found = licenses.license_notices(spark.createDataFrame(rows, "text string"), NOTICES, id_col="text").collect()
+    assert {(n, round(c, 9), t) for n, c, t in want} <= {(r.license, round(r.coverage, 9), r.text) for r in found}
+
+
 def test_token_totals_ignore_repeated_commits(spark, scratch):
     schema = "source string, lang string, tokenizer string, tokens long, sign int"
     first = spark.createDataFrame([("a", "en", "t", 5, 1), ("a", "en", "t", 7, 1), (None, "en", "t", 2, 1)], schema)

@@ -23,7 +23,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Returns one row per input row: ``id_col``, ``keep_id`` (the largest id of the
     group, its own when nothing equals it), ``group_size`` and ``kept``. A null
     text counts as empty. Rows that repeat an id count as members each, and all
-    rows with the largest id are kept. Other columns are ignored.
+    rows with the largest id are kept. A null id is smaller than any other.
+    Other columns are ignored.
 
     The second scan finds the surviving groups through a broadcast set of at most
     ``SLOTS`` numbers. Two groups may share a slot: that costs a full hash, and
@@ -42,9 +43,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     hashed = saved(
         rows.join(F.broadcast(slots), "slot", "left").select(
             "id",
-            # Texts that need no full hash get a key of their own, which also spreads them evenly.
+            # Texts that need no full hash differ in size or prefix, which also spreads them evenly.
             F.when(F.col("hash_in_full"), F.sha2(ascii_lower(F.col("text")), 256))
-            .otherwise(F.concat(F.lit("only "), F.col("id").cast("string")))
+            .otherwise(F.concat_ws(" ", F.lit("only"), F.col("size").cast("string"), F.col("prefix").cast("string")))
             .alias("content"),
         )
     )
@@ -59,5 +60,5 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.col("id").alias(id_col),
         F.coalesce("keep_id", "id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
-        (F.coalesce("keep_id", "id") == F.col("id")).alias("kept"),
+        F.coalesce("keep_id", "id").eqNullSafe(F.col("id")).alias("kept"),
     )

@@ -33,8 +33,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are exact copies, which one of each group stays, and a digest of every text."""
     docs = table(spark, data_dir, "documents")
     text = ascii_lower(F.coalesce("text", F.lit("")))
-    digests = docs.select("doc_id", F.sha2(text, 256).alias("text_sha256"))
-    return exact_dedup.exact_duplicates(docs).join(digests, "doc_id")
+    # The digest is part of the id, so that rows with a null or repeated doc_id keep their own.
+    digested = docs.select(F.struct("doc_id", F.sha2(text, 256).alias("text_sha256")).alias("row"), "text")
+    return exact_dedup.exact_duplicates(digested, "row").select(
+        "row.doc_id", F.col("keep_id.doc_id").alias("keep_id"), "group_size", "kept", "row.text_sha256"
+    )
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -450,17 +450,18 @@ def remove_repeats(
     Texts are UTF-8 bytes; strings are looked for in the input, not in what is left.
     Returns ``id_col, n_bytes, n_removed, n_spans`` (removed runs), ``kept_sha256`` and
     ``kept`` (the remaining bytes; null without ``with_kept``). Null texts are empty. Repeated strings within one
-    document stay, as do those of rows that repeat an id. Rows with a null id are left out. ``length`` is
-    32 to 128.
+    document stay, as do those of rows that repeat an id. A row with a null id comes before and after no
+    other: it stays whole, and nothing is cut because of it. ``length`` is 32 to 128.
     """
     if not 32 <= length <= 128:
         raise ValueError("length must be 32 to 128")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.encode(F.col(text_col), "UTF-8").alias("text")).where("id is not null")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.encode(F.col(text_col), "UTF-8").alias("text"))
+    ordered = texts.where("id is not null")
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = texts.mapInArrow(_anchor_rows(length, buckets), "bucket int, known boolean, keys binary, docs binary")
+    found = ordered.mapInArrow(_anchor_rows(length, buckets), "bucket int, known boolean, keys binary, docs binary")
     shared = found.repartition("bucket").mapInArrow(partial(_shared, buckets), "part int, docs binary, keys binary")
     wanted = shared.repartition("part").mapInArrow(_by_document, "id long, keys binary")
-    runs = texts.join(wanted.hint("shuffle_hash"), "id").mapInArrow(_suffix_runs(length, buckets), RUN)
+    runs = ordered.join(wanted.hint("shuffle_hash"), "id").mapInArrow(_suffix_runs(length, buckets), RUN)
     spans = runs.repartition("bucket").mapInArrow(_repeats(length), "id long, start long, end long")
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return (

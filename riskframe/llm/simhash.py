@@ -175,9 +175,9 @@ def _unit_costs(counts: np.ndarray, groups: list[list[int]]) -> np.ndarray:
 
 
 def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs ``a, b`` of ids whose fingerprints differ in ``max_bits`` bits or fewer.
+    """Pairs ``a, b`` of fingerprints that differ in ``max_bits`` bits or fewer.
 
-    ``distinct`` has ``id, fingerprint`` with no fingerprint twice. The larger
+    ``distinct`` has a column ``fingerprint`` with no value twice. The larger
     fingerprint of a pair probes for the smaller, so each pair appears once per part
     that finds it.
     """
@@ -186,19 +186,19 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     groups = group_bits(_agreement(distinct), parts)
     costs = spark.sparkContext.broadcast(_unit_costs(_part_counts(distinct, groups), groups))
 
-    def table(ids, prints, part, value) -> pa.RecordBatch:
-        columns = [pa.array(x) for x in (ids, prints, part.astype(np.int32), value)]
-        return pa.RecordBatch.from_arrays(columns, names=["id", "fingerprint", "part", "value"])
+    def table(prints, part, value) -> pa.RecordBatch:
+        columns = [pa.array(x) for x in (prints, part.astype(np.int32), value)]
+        return pa.RecordBatch.from_arrays(columns, names=["fingerprint", "part", "value"])
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, prints = (batch.column(c).to_numpy() for c in ("id", "fingerprint"))
+            prints = batch.column("fingerprint").to_numpy()
             for part, value in enumerate(part_values(prints, groups).T):
-                yield table(ids, prints, np.full(len(ids), part), value)
+                yield table(prints, np.full(len(prints), part), value)
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, prints = (batch.column(c).to_numpy() for c in ("id", "fingerprint"))
+            prints = batch.column("fingerprint").to_numpy()
             values = part_values(prints, groups)
             low = values % costs.value.shape[2]
             price = np.stack([costs.value[p][:, low[:, p]].T for p in range(parts)], axis=1)
@@ -207,11 +207,11 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
                 for flip in [0, *(1 << np.arange(len(group)))]:
                     asks = units[:, part] > (1 if flip else 0)
                     if asks.any():
-                        yield table(ids[asks], prints[asks], np.full(asks.sum(), part), values[asks, part] ^ flip)
+                        yield table(prints[asks], np.full(asks.sum(), part), values[asks, part] ^ flip)
 
-    schema = "id long, fingerprint long, part int, value long"
-    held = distinct.mapInArrow(entries, schema).alias("held")
-    asked = distinct.mapInArrow(probes, schema).alias("asked")
+    schema, prints = "fingerprint long, part int, value long", distinct.select("fingerprint")
+    held = prints.mapInArrow(entries, schema).alias("held")
+    asked = prints.mapInArrow(probes, schema).alias("asked")
     near = (
         (F.col("held.part") == F.col("asked.part"))
         & (F.col("held.value") == F.col("asked.value"))
@@ -219,7 +219,9 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
         & (F.bit_count(F.col("held.fingerprint").bitwiseXOR(F.col("asked.fingerprint"))) <= max_bits)
     )
     # The optimizer can't tell how many probes there are, so it must not broadcast them.
-    return held.join(asked.hint("merge"), near).select(F.col("held.id").alias("a"), F.col("asked.id").alias("b"))
+    return held.join(asked.hint("merge"), near).select(
+        F.col("held.fingerprint").alias("a"), F.col("asked.fingerprint").alias("b")
+    )
 
 
 def near_duplicates(
@@ -234,16 +236,19 @@ def near_duplicates(
     Texts are lower-cased (A-Z), cut into words and hashed in shingles of
     ``shingle_words`` words; a shorter text is one shingle. Returns one row per
     input row: ``id_col``, ``fingerprint`` (16 hex digits) and ``component_id``, the
-    smallest id of the group. Null, empty and blank texts have fingerprint zero and
+    smallest id of the group (null if none of it has an id). Null, empty and blank texts have fingerprint zero and
     form a group like any other. Repeated ids share a group if their texts do.
     Other columns are ignored.
 
     Documents with equal fingerprints are searched as one, so copies cost nothing.
     """
     printed = saved(fingerprints(docs, id_col, text_col, shingle_words))
-    distinct = saved(printed.groupBy("fingerprint").agg(F.min("id").alias("id")).select("id", "fingerprint"))
-    roots = smallest_reachable(near_links(distinct, max_bits)).withColumnRenamed("node", "id")
-    groups = distinct.join(roots, "id", "left").select("fingerprint", F.coalesce("root", "id").alias("component_id"))
+    distinct = saved(printed.groupBy("fingerprint").agg(F.min("id").alias("id")))
+    roots = smallest_reachable(near_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+    rooted = saved(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    # Saved, so that the join below has a shuffle of its own, whose large partitions can be split.
+    least = saved(rooted.groupBy("root").agg(F.min("id").alias("component_id")))
+    groups = rooted.join(least, "root").select("fingerprint", "component_id")
     return printed.join(groups, "fingerprint").select(
         F.col("id").alias(id_col),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),

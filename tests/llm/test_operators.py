@@ -15,6 +15,7 @@ from riskframe.llm import (
     decontamination, exact_dedup, licenses, mixing, quality, quotes, repeated_spans, simhash, token_rollups, url_rules,
 )
 from riskframe.llm.license_notices import NOTICES
+from riskframe.llm.queries import exact_copies
 
 SCHEMA = "doc_id long, text string, source string, id string, size string, slot string, content string, item string"
 WORDS = "the quick brown fox jumps over lazy dogs while Éva señor reads old books near a quiet river bank today".split()
@@ -79,6 +80,28 @@ def test_near_duplicates(docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_rows_without_an_id_are_grouped_and_returned(spark, scratch):
+    copied, own = " ".join(WORDS), " ".join(reversed(WORDS))
+    rows = [(1, copied), (None, copied), (None, own), (None, None), (2, "word"), (2, "another")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    table = spark.read.parquet(f"{scratch}/documents.parquet")
+    near = simhash.near_duplicates(table).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in near) == [(0, 0), (0, 0), (0, 1), (1, 1), (2, 2), (2, 2)]
+    exact = exact_copies(spark, scratch).collect()
+    digest = lambda text: sha256(lower(text).encode()).hexdigest()
+    assert {tuple(r) for r in exact} == {
+        (1, 1, 2, True, digest(copied)), (None, 1, 2, False, digest(copied)), (None, None, 1, True, digest(own)),
+        (None, None, 1, True, digest(None)), (2, 2, 1, True, digest("word")), (2, 2, 1, True, digest("another")),
+    }
+    assert len(exact) == len(rows)
+    plain = exact_dedup.exact_duplicates(table).collect()
+    assert sorted((r.doc_id or 0, r.keep_id or 0, r.kept) for r in plain) == [
+        (0, 0, True), (0, 0, True), (0, 1, False), (1, 1, True), (2, 2, True), (2, 2, True),
+    ]
+    left = repeated_spans.remove_repeats(table).collect()
+    assert sorted(bytes(r.kept).decode() for r in left) == sorted(text or "" for _, text in rows)
+
+
 @pytest.mark.parametrize("held", [100, 10**6, 10**10])
 def test_every_close_pair_of_fingerprints_shares_a_probe(held):
     rng = np.random.default_rng(held)

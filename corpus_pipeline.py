@@ -1,7 +1,8 @@
 """Turn raw documents into a training mix, in stages that each write a table.
 
 ``STAGES`` lists the stages in order. Each takes the session, the documents that the
-stage before it kept, and the folder of input tables.
+stage before it kept, and the folder of input tables. Stages tell documents apart by
+whole rows, as an id may be missing or occur with several texts.
 """
 
 from __future__ import annotations
@@ -11,10 +12,19 @@ from pyspark.sql import functions as F
 
 from riskframe.llm import decontamination, exact_dedup, mixing, quality, simhash
 from riskframe.llm.queries import ACCEPTED_SCORE, MOST_REPEATS, SOURCE_WEIGHTS, held_out, table
-from riskframe.llm.text import saved
+from riskframe.llm.text import row_key, saved
 from riskframe.session import fresh_work_dir
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("row", row_key(docs))
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The keyed documents whose ``row`` isn't among the dropped, each once, without their key."""
+    return docs.join(dropped, "row", "left_anti").dropDuplicates(["row"]).drop("row")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality.train(docs, table(spark, sf_dir, "labels").where(~held_out()))
@@ -23,27 +33,30 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    dropped = exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    docs = keyed(docs)
+    return without(docs, exact_dedup.exact_duplicates(docs, "row").where("not kept").select("row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each near-duplicate group."""
-    dropped = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    docs = keyed(docs)
+    return without(docs, simhash.near_duplicates(docs, id_col="row").where("row <> component_id").select("row"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontamination.contained_items(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    docs = keyed(docs)
+    leaks = decontamination.contained_items(docs, table(spark, sf_dir, "benchmark"), id_col="row")
+    return without(docs, leaks.select("row").distinct())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the remaining documents into blocks and mix the sources by weight."""
-    sized = saved(mixing.measured(docs))
+    docs = keyed(docs).dropDuplicates(["row"])
+    sized = saved(mixing.measured(docs, "row"))
     targets = saved(mixing.source_targets(sized, SOURCE_WEIGHTS, MOST_REPEATS))
-    return mixing.mixed_text(docs, mixing.mix(sized, targets))
+    mixed = mixing.mixed_text(docs, mixing.mix(sized, targets), "row")
+    return mixed.select("shard", "place", "in_block", "row.doc_id", "text")
 
 
 STAGES = [

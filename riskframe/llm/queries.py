@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm import decontamination, exact_dedup, licenses, mixing, quality, repeated_spans, simhash, token_rollups, url_rules
 from riskframe.llm.license_notices import NOTICES
-from riskframe.llm.text import ascii_lower, saved
+from riskframe.llm.text import ascii_lower, row_key, saved
 from riskframe.session import fresh_work_dir
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -51,8 +51,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix by source weights takes."""
-    sized = saved(mixing.measured(table(spark, data_dir, "documents")))
+    """How many words of each document a mix by source weights takes. Repeated rows count once."""
+    docs = table(spark, data_dir, "documents")
+    sized = saved(mixing.measured(docs.withColumn("row", row_key(docs)), "row").distinct())
     targets = saved(mixing.source_targets(sized, SOURCE_WEIGHTS, MOST_REPEATS))
     taken = mixing.mix(sized, targets).groupBy("id").agg(F.sum("words").alias("taken"))
     of_source = targets.select(F.col("source").alias("of_source"), "source_size", "target")
@@ -60,7 +61,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         sized.join(taken, "id", "left")
         .join(of_source, F.col("source").eqNullSafe(F.col("of_source")))
         .select(
-            F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+            "id.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
         )
     )
 

@@ -22,6 +22,15 @@ def ascii_lower(text: Column) -> Column:
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
+def row_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """Tells apart rows that share an id or have none. Only rows that repeat in full have equal keys.
+
+    A struct that starts with ``id_col``, so keys are in the order of ids. It has a digest in place of the text.
+    """
+    others = [F.col(c) for c in docs.columns if c not in (id_col, text_col)]
+    return F.struct(F.col(id_col), F.sha2(F.col(text_col), 256).alias("text_sha256"), *others)
+
+
 @F.pandas_udf(T.LongType())
 def word_count(texts: pd.Series) -> pd.Series:
     """Number of words in each text; a null counts as empty."""

@@ -11,11 +11,12 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from riskframe.llm import (
     decontamination, exact_dedup, licenses, mixing, quality, quotes, repeated_spans, simhash, token_rollups, url_rules,
 )
 from riskframe.llm.license_notices import NOTICES
-from riskframe.llm.queries import exact_copies
+from riskframe.llm.queries import exact_copies, source_mix
 
 SCHEMA = "doc_id long, text string, source string, id string, size string, slot string, content string, item string"
 WORDS = "the quick brown fox jumps over lazy dogs while Éva señor reads old books near a quiet river bank today".split()
@@ -102,6 +103,24 @@ def test_rows_without_an_id_are_grouped_and_returned(spark, scratch):
     assert sorted(bytes(r.kept).decode() for r in left) == sorted(text or "" for _, text in rows)
 
 
+def test_stages_keep_one_row_of_each_text(spark, scratch):
+    a, b, c, d = (" ".join(random.Random(i).choices(WORDS, k=60)) for i in range(4))
+    rows = [(1, a, "x"), (1, a, "x"), (1, b, "x"), (2, a, "x"), (2, c, "x"), (None, d, "x"), (None, d, "x"), (None, b, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, c)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = corpus_pipeline.drop_exact_copies(spark, docs, scratch)
+    assert sorted(r.text for r in docs.collect()) == sorted([a, b, c, d])
+    docs = corpus_pipeline.drop_near_copies(spark, docs, scratch)
+    assert sorted(r.text for r in docs.collect()) == sorted([a, b, c, d])
+    docs = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)
+    assert sorted(r.text for r in docs.collect()) == sorted([a, b, d])
+    mixed = corpus_pipeline.mix_sources(spark, docs, scratch).collect()
+    assert len({(r.shard, r.place, r.in_block) for r in mixed}) == len(mixed)
+    assert sorted((r.doc_id or 0, r.text) for r in mixed) == sorted([(2, a), (1, b), (0, d)])
+    assert source_mix(spark, scratch).count() == len(set(rows))
+
+
 @pytest.mark.parametrize("held", [100, 10**6, 10**10])
 def test_every_close_pair_of_fingerprints_shares_a_probe(held):
     rng = np.random.default_rng(held)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import decontamination, exact_dedup, licenses, mixing, quality, repeated_spans, simhash, token_rollups, url_rules
+from riskframe.llm import decontamination, exact_dedup, language_model, licenses, mixing, quality, repeated_spans, simhash, token_rollups, url_rules
 from riskframe.llm.license_notices import NOTICES
 from riskframe.llm.text import ascii_lower, row_key, saved
 from riskframe.session import fresh_work_dir
@@ -113,3 +113,10 @@ def corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
     return repeated_spans.remove_repeats(table(spark, data_dir, "documents"), with_kept=False).drop("kept")
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is, by a language model that learns from nine tenths of them."""
+    # A missing id counts as an empty one.
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
+    return language_model.score_texts(table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out")))

@@ -23,10 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.text import saved
+
 ANCHOR = 24
 #: Documents are hashed together in chunks of about this many bytes.
 CHUNK = 1 << 17
 ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Places in a text have fewer bits than this.
+MARK = 32
 RUN = "bucket int, shared binary, rest_sizes binary, rest binary, left_sizes binary, left binary, docs binary, starts binary, ends binary"
 
 
@@ -284,11 +288,11 @@ def _sorted_runs(bucket, suffixes, sizes, left, left_sizes, docs, starts, bucket
         shared, rest = front_code(suffixes[a:b], sizes[a:b])
         lefts = _bytes_between(left[a:b], 0, left_sizes[a:b])
         numbers = [x.astype(np.uint8).tobytes() for x in (shared, sizes[a:b] - shared, left_sizes[a:b])]
-        places = docs[a:b].tobytes(), starts[a:b].astype(np.int32).tobytes()
+        places = docs[a:b].tobytes(), starts[a:b].tobytes()
         rows.append((int(bucket[a]), numbers[0], numbers[1], _packed(rest), numbers[2], _packed(lefts), *places, b""))
     for number, at in enumerate(range(0, len(spans[0]), 10_000)):
         own, begin, end = (x[at : at + 10_000] for x in spans)
-        places = own.tobytes(), begin.astype(np.int32).tobytes(), end.astype(np.int32).tobytes()
+        places = own.tobytes(), begin.tobytes(), end.tobytes()
         rows.append((number % buckets, *[b""] * 5, *places))
     names = [field.split()[0] for field in RUN.split(", ")]
     columns = list(zip(*rows))
@@ -335,6 +339,8 @@ def _suffix_runs(length: int, buckets: int):
             suffixes = _cut_out(data, begin + at, sizes, length)
             left = _cut_out(data, begin + first, left_sizes, length - ANCHOR)
             bucket = (hashes % np.uint64(buckets)).astype(np.int64)
+            # The mark in the high half keeps the places of texts with one id apart.
+            first = first + (np.array(rows["mark"], np.int64)[of] << MARK)
             found.append((bucket, suffixes, sizes, left, left_sizes, np.array(rows["id"], np.int64)[of], first))
             if sum(len(x[0]) for x in found) > 1 << 19:
                 yield runs()
@@ -347,7 +353,7 @@ def _suffix_runs(length: int, buckets: int):
 
 def _read_run(row: dict) -> Iterator[tuple[int, bytes, tuple]]:
     """Decode a front-coded run."""
-    docs, starts = np.frombuffer(row["docs"], np.int64).tolist(), np.frombuffer(row["starts"], np.int32).tolist()
+    docs, starts = np.frombuffer(row["docs"], np.int64).tolist(), np.frombuffer(row["starts"], np.int64).tolist()
     rests, lefts = (
         pa.decompress(row[c], sum(row[f"{c}_sizes"]), codec="zstd", asbytes=True) for c in ("rest", "left")
     )
@@ -363,8 +369,7 @@ def _repeats(length: int):
         runs, docs, starts, ends = [], [], [], []
         for row in (row for batch in batches for row in batch.to_pylist()):
             if row["ends"]:
-                settled = [np.frombuffer(row["docs"], np.int64)]
-                settled += [np.frombuffer(row[c], np.int32).astype(np.int64) for c in ("starts", "ends")]
+                settled = [np.frombuffer(row[c], np.int64) for c in ("docs", "starts", "ends")]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, settled)], names=["id", "start", "end"])
             else:
                 runs.append(_read_run(row))
@@ -422,17 +427,21 @@ def _repeats(length: int):
     return resolve
 
 
-def _remover(with_kept: bool):
+def _remover(length: int, with_kept: bool):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             rows = []
-            for id_, text, spans in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "spans"))):
-                text, parts, done, n_spans = text or b"", [], 0, 0
-                for span in sorted(spans or (), key=lambda s: (s["start"], s["end"])):
-                    if span["start"] > done or not n_spans:
-                        parts.append(text[done : span["start"]])
+            columns = (batch.column(c).to_pylist() for c in ("id", "text", "mark", "copied", "spans"))
+            for id_, text, mark, copied, spans in zip(*columns):
+                own = sorted((s["start"] - (mark << MARK), s["end"] - (mark << MARK)) for s in spans or () if s["start"] >> MARK == mark)
+                if copied and len(text) >= length:
+                    own = [(0, len(text))]
+                parts, done, n_spans = [], 0, 0
+                for start, end in own:
+                    if start > done or not n_spans:
+                        parts.append(text[done:start])
                         n_spans += 1
-                    done = max(done, span["end"])
+                    done = max(done, end)
                 kept = b"".join([*parts, text[done:]])
                 rows.append((id_, len(text), len(text) - len(kept), n_spans, sha256(kept).hexdigest(), kept if with_kept else None))
             kinds = [pa.int64()] * 4 + [pa.string(), pa.binary()]
@@ -442,6 +451,19 @@ def _remover(with_kept: bool):
     return remove
 
 
+def _repeated_rows(texts: DataFrame) -> DataFrame:
+    """``id, copies, digests``: ids whose text an earlier id has as a whole, and ids that have several texts.
+
+    ``copies`` are the digests of the copied texts, ``digests`` all of an id with several.
+    """
+    hashed = saved(texts.select("id", F.sha2("text", 256).alias("digest")).distinct())
+    first = hashed.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("ids")).where("ids > 1")
+    copies = hashed.join(first, "digest").where("id > first").select("id", F.col("digest").alias("copy"), F.lit(None).cast("string").alias("digest"))
+    several = hashed.groupBy("id").count().where("count > 1").select("id")
+    several = hashed.join(several, "id").select("id", F.lit(None).cast("string").alias("copy"), "digest")
+    return copies.union(several).groupBy("id").agg(F.collect_set("copy").alias("copies"), F.sort_array(F.collect_set("digest")).alias("digests"))
+
+
 def remove_repeats(
     docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", with_kept: bool = True
 ) -> DataFrame:
@@ -450,22 +472,35 @@ def remove_repeats(
     Texts are UTF-8 bytes; strings are looked for in the input, not in what is left.
     Returns ``id_col, n_bytes, n_removed, n_spans`` (removed runs), ``kept_sha256`` and
     ``kept`` (the remaining bytes; null without ``with_kept``). Null texts are empty. Repeated strings within one
-    document stay, as do those of rows that repeat an id. A row with a null id comes before and after no
-    other: it stays whole, and nothing is cut because of it. ``length`` is 32 to 128.
+    document stay, as do those of rows that repeat an id: each such row loses only what smaller ids have. A row
+    with a null id comes before and after no other: it stays whole, and nothing is cut because of it. An empty
+    table gives no rows, and other columns are ignored. ``length`` is 32 to 128.
+
+    Texts are shuffled once, by id, and all steps read that shuffle. Texts that an earlier
+    document has as a whole need no comparison, and take no part in it.
     """
     if not 32 <= length <= 128:
         raise ValueError("length must be 32 to 128")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.encode(F.col(text_col), "UTF-8").alias("text"))
-    ordered = texts.where("id is not null")
+    given = docs.select(F.col(id_col).cast("long").alias("id"), F.encode(F.coalesce(text_col, F.lit("")), "UTF-8").alias("text"))
+    texts = given.where("id is not null")
+    repeated = saved(_repeated_rows(texts))
+    digest = F.sha2("text", 256)
+    marked = texts.join(repeated.hint("shuffle_hash"), "id", "left").select(
+        "id",
+        "text",
+        F.when(F.size("digests") > 0, F.array_position("digests", digest)).otherwise(0).cast("long").alias("mark"),
+        F.when(F.size("copies") > 0, F.array_contains("copies", digest)).otherwise(False).alias("copied"),
+    )
+    compared = marked.where("not copied").drop("copied")
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = ordered.mapInArrow(_anchor_rows(length, buckets), "bucket int, known boolean, keys binary, docs binary")
+    found = compared.select("id", "text").mapInArrow(_anchor_rows(length, buckets), "bucket int, known boolean, keys binary, docs binary")
     shared = found.repartition("bucket").mapInArrow(partial(_shared, buckets), "part int, docs binary, keys binary")
     wanted = shared.repartition("part").mapInArrow(_by_document, "id long, keys binary")
-    runs = ordered.join(wanted.hint("shuffle_hash"), "id").mapInArrow(_suffix_runs(length, buckets), RUN)
+    runs = compared.join(wanted.hint("shuffle_hash"), "id").mapInArrow(_suffix_runs(length, buckets), RUN)
     spans = runs.repartition("bucket").mapInArrow(_repeats(length), "id long, start long, end long")
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return (
-        texts.join(spans.hint("shuffle_hash"), "id", "left")
-        .mapInArrow(_remover(with_kept), "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
-        .withColumnRenamed("id", id_col)
-    )
+    nobody = given.where("id is null").selectExpr("*", "0L as mark", "false as copied", "array(struct(0L as start, 0L as end)) as spans")
+    result = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+    cut = marked.join(spans.hint("shuffle_hash"), "id", "left").mapInArrow(_remover(length, with_kept), result)
+    whole = nobody.withColumn("spans", F.expr("filter(spans, s -> false)")).mapInArrow(_remover(length, with_kept), result)
+    return cut.union(whole).withColumnRenamed("id", id_col)

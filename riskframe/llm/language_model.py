@@ -68,6 +68,20 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(_count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _common_words(counts: DataFrame) -> list[bytes]:
+    """The most frequent words, in order, and fewer than ``COMMON``."""
+    magnitude = F.floor(F.log2("n") * 16)
+    words = counts.where(F.octet_length("word").between(1, LONGEST_COMMON)).withColumn("magnitude", magnitude)
+    least, taken = None, 0
+    for found, size in sorted(words.groupBy("magnitude").count().collect(), reverse=True):
+        taken += size
+        if taken >= COMMON:
+            break
+        least = found
+    frequent = words.where(F.col("magnitude") >= least).orderBy(F.desc("n"), "word")
+    return [bytes(row["word"]) for row in frequent.select("word").collect()]
+
+
 def _unit(common: dict[bytes, int], word: bytes) -> int:
     return common.get(word) or (COMMON + crc32(word[-3:]) % (UNITS - COMMON) if word else END)
 
@@ -296,9 +310,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
     counts = saved(word_counts(texts.where("not held_out").select("text")))
     n_all, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # Fewer than COMMON words can have such a share.
-    common = counts.where((F.col("n") * COMMON > n_all) & F.octet_length("word").between(1, LONGEST_COMMON))
-    common = {bytes(r["word"]): i for i, r in enumerate(common.orderBy(F.desc("n"), "word").select("word").collect(), 1)}
+    common = {word: i for i, word in enumerate(_common_words(counts), 1)}
     by_unit = counts.mapInArrow(partial(_unit_counts, common), "unit long, n long, once long")
     n, once = np.zeros(UNITS), np.zeros(UNITS)
     for unit, *found in by_unit.groupBy("unit").agg(F.sum("n"), F.sum("once")).collect():

@@ -1,101 +1,105 @@
 """Link quoted passages to the messages they come from and thread the replies.
 
 Quoting adds a ``>`` to every line, so a paragraph keeps its shape at any depth. Each
-paragraph is hashed without its marks; a quoted one belongs to the first message that
-wrote the same words itself.
+paragraph is hashed without its marks; a quoted one belongs to the last earlier message of
+the conversation that wrote the same words itself. Texts are cut up inside their rows: only
+hashes are exchanged to find the links.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from riskframe.llm.text import saved
 
-MARKS = r"^(?:[ \t]?>)*"
+#: Stands between a line's marks and its words.
+BAR = "\x01"
 
 
-def passages(messages: DataFrame) -> DataFrame:
-    """Cut ``scope, order, id, text`` into paragraphs of one quote level.
+def paragraphs(text: Column) -> Column:
+    """Cut a text into paragraphs of one quote level: an array of ``level`` (0: the author's own words) and ``text``.
 
-    Returns ``scope, order, id, at`` (the paragraph's first line), ``level`` (0: the
-    author's own words), ``text`` without marks, and ``digest`` of the text in lower case
-    with runs of white space as one space.
+    Paragraphs end at blank lines and where the level changes. They have no marks and no
+    white space at the ends of lines.
     """
-    lines = (
-        messages.select("scope", "order", "id", F.posexplode(F.split("text", r"\r?\n")).alias("line", "raw"))
-        .withColumn("marks", F.regexp_extract("raw", MARKS, 0))
-        .withColumn("level", F.length(F.regexp_replace("marks", "[^>]", "")))
-        .withColumn("words", F.regexp_replace(F.substring(F.col("raw"), F.length("marks") + 1, F.length("raw")), r"^[ \t]|\s+$", ""))
-    )
-    in_order = W.partitionBy("scope", "order", "id").orderBy("line")
-    blank = F.col("words") == ""
-    begins = blank | F.coalesce(F.lag(F.when(blank, -1).otherwise(F.col("level"))).over(in_order) != F.col("level"), F.lit(True))
-    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line", "words"))), lambda x: x["words"]), "\n")
-    return (
-        lines.withColumn("at", F.sum(begins.cast("int")).over(in_order))
-        .where("words <> ''")
-        .groupBy("scope", "order", "id", "at")
-        .agg(F.first("level").alias("level"), text.alias("text"))
-        .withColumn("digest", F.sha2(F.lower(F.trim(F.regexp_replace("text", r"\s+", " "))), 256))
+    # "> > words" becomes ">>|words". Only \n ends a line for these patterns.
+    marks = F.regexp_replace(text, r"(?dm)(?:^|\G)[ \t]?>", ">")
+    barred = F.regexp_replace(marks, r"(?dm)^(>*+)[ \t]?", f"$1{BAR}")
+    trimmed = F.regexp_replace(barred, r"(?dm)(?<![^\S\n])[^\S\n]++$", "")
+    runs = F.regexp_extract_all(trimmed, F.lit(r"(?dm)^(>*+)\x01[^\n]++(?:\n\1\x01[^\n]++)*+"), F.lit(0))
+    return F.transform(
+        runs, lambda p: F.struct((F.instr(p, BAR) - 1).alias("level"), F.regexp_replace(p, r"(?dm)^>*+\x01", "").alias("text"))
     )
 
 
+def _digest(text: Column) -> Column:
+    """Equal for texts that differ in white space or case only."""
+    return F.xxhash64(F.lower(F.trim(F.regexp_replace(text, r"\s+", " "))))
+
+
 def quoted_origins(cut: DataFrame) -> DataFrame:
-    """For each quoted paragraph, the first earlier message of its scope that wrote it.
+    """For each quoted paragraph, the last earlier message of its scope that wrote it.
 
-    Returns ``scope, order, id, level, digest, from_order, from_id``; paragraphs whose
-    origin isn't there are left out.
+    ``cut`` has ``scope, order, id`` and ``parts`` (see :func:`paragraphs`). Returns ``scope, id, level,
+    from_order, from_id``; paragraphs whose origin isn't there are left out.
     """
-    firsts = saved(
-        cut.where("level = 0")
-        .groupBy("scope", "digest")
-        .agg(F.min(F.struct(F.col("order").alias("from_order"), F.col("id").alias("from_id"))).alias("first"))
+    hashed = F.transform("parts", lambda p: F.struct(p["level"].alias("level"), _digest(p["text"]).alias("digest")))
+    written = cut.where("scope is not null and order is not null").select("scope", "order", "id", F.explode(F.array_distinct(hashed)).alias("part"))
+    written = written.select("scope", "order", "id", "part.*")
+    own = F.when(F.col("level") == 0, F.struct(F.col("order").alias("from_order"), F.col("id").alias("from_id")))
+    earlier = W.partitionBy("scope", "digest").orderBy("order").rangeBetween(W.unboundedPreceding, -1)
+    return (
+        written.withColumn("origin", F.max(own).over(earlier))
+        .where("level > 0 and origin is not null")
+        .select("scope", "id", "level", "origin.*")
     )
-    quoted = cut.where("level > 0").select("scope", "order", "id", "level", "digest")
-    return quoted.join(firsts, ["scope", "digest"]).select("*", "first.*").drop("first").where("from_order < order")
 
 
 def _depths(parents: DataFrame) -> DataFrame:
-    """``id, root, depth`` from ``id, parent``. Each pass doubles the reach of the links that end below a root."""
-    linked = F.col("parent").isNotNull()
-    reach = saved(parents.select("id", F.coalesce("parent", "id").alias("root"), linked.cast("int").alias("depth"), linked.alias("open")))
-    while not reach.where("open").isEmpty():
-        onward = reach.select(
-            F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), F.col("open").alias("goes_on")
-        )
-        moved = reach.where("open").join(onward, "root").select(
-            "id", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), F.col("goes_on").alias("open")
+    """``scope, id, root, depth`` from ``scope, id, parent``. Each pass doubles the reach of the links that end below a root."""
+    reach = saved(parents.select("scope", "id", F.col("parent").alias("root"), F.lit(1).alias("depth")))
+    while True:
+        onward = reach.select("scope", F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
+        moved = saved(
+            reach.join(onward, ["scope", "root"], "left").select(
+                "scope", "id", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), "more"
+            )
         )
-        reach = saved(moved.union(reach.where("not open")))
-    return reach.drop("open")
+        reach = moved.drop("more")
+        if moved.where("more is not null").isEmpty():
+            return reach
 
 
 def reply_threads(messages: DataFrame, id_col: str, scope_col: str, order_col: str, text_col: str = "text") -> DataFrame:
     """Thread messages by what they quote and strip the quotes.
 
-    Originals are looked for among earlier messages (by ``order_col``) of the same
-    ``scope_col``. A message answers the latest origin of its outermost quotes.
-    Returns one row per distinct id: ``id``, ``scope``, ``order``, ``parent`` (null if
-    it quotes no known message), ``root`` (first message of its thread), ``depth``
+    Originals are looked for among earlier messages (by ``order_col``, a whole number) of the same
+    ``scope_col``, within which an id stands for one message. A message answers the latest
+    origin of its outermost quotes. Returns one row for each given row: ``id``, ``scope``, ``order``, ``parent``
+    (null if it quotes no known message), ``root`` (first message of its thread), ``depth``
     (replies down from there) and ``text``, the author's own paragraphs. Sorted by
-    root, depth and order, every message follows the one that it answers. Rows with a
-    null id are left out; of rows that repeat an id, the smallest text counts. Null texts are empty.
+    root, depth and order, every message follows the one that it answers.
+
+    Messages without a scope, an order or an id answer none and are answered by none. Null texts are
+    empty. Rows that repeat are returned each. An empty table gives no rows, and other columns are ignored.
     """
-    given = messages.where(F.col(id_col).isNotNull()).select(
+    given = messages.select(
         F.col(id_col).alias("id"),
-        F.struct(F.col(scope_col).alias("scope"), F.col(order_col).alias("order"), F.coalesce(text_col, F.lit("")).alias("text")).alias("row"),
+        F.col(scope_col).alias("scope"),
+        F.col(order_col).cast("long").alias("order"),
+        paragraphs(F.coalesce(text_col, F.lit(""))).alias("parts"),
     )
-    once = given.groupBy("id").agg(F.min("row").alias("row")).select("id", "row.*")
-    cut = saved(passages(once))
     outermost = F.struct(-F.col("level"), "from_order", "from_id")
-    parents = quoted_origins(cut).groupBy("id").agg(F.max(outermost)["from_id"].alias("parent"))
-    own = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "text"))), lambda x: x["text"]), "\n\n")
-    texts = cut.where("level = 0").groupBy("id").agg(own.alias("text"))
-    linked = saved(once.select("id", "scope", "order").join(parents, "id", "left"))
+    parents = (
+        quoted_origins(given.where("id is not null")).groupBy("scope", "id").agg(F.max(outermost)["from_id"].alias("parent"))
+    )
+    parents = saved(parents)
+    linked = parents.join(_depths(parents), ["scope", "id"])
+    own = F.array_join(F.transform(F.filter("parts", lambda p: p["level"] == 0), lambda p: p["text"]), "\n\n")
     return (
-        linked.join(_depths(linked), "id")
-        .join(texts, "id", "left")
-        .select("id", "scope", "order", "parent", "root", "depth", F.coalesce("text", F.lit("")).alias("text"))
+        given.select("id", "scope", "order", own.alias("text"))
+        .join(linked, ["scope", "id"], "left")
+        .select("id", "scope", "order", "parent", F.coalesce("root", "id").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth"), "text")
     )

@@ -22,9 +22,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Returns one row per input row: ``id_col``, ``keep_id`` (the largest id of the
     group, its own when nothing equals it), ``group_size`` and ``kept``. A null
-    text counts as empty. Rows that repeat an id count as members each, and all
-    rows with the largest id are kept. A null id is smaller than any other.
-    Other columns are ignored.
+    text counts as empty. Rows that repeat an id count as members each; one row of each
+    group is kept, also where the largest id repeats. A null id is smaller than any other.
+    An empty table gives no rows, and other columns are ignored.
 
     The second scan finds the surviving groups through a broadcast set of at most
     ``SLOTS`` numbers. Two groups may share a slot: that costs a full hash, and
@@ -47,18 +47,19 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             F.when(F.col("hash_in_full"), F.sha2(ascii_lower(F.col("text")), 256))
             .otherwise(F.concat_ws(" ", F.lit("only"), F.col("size").cast("string"), F.col("prefix").cast("string")))
             .alias("content"),
+            F.monotonically_increasing_id().alias("number"),
         )
     )
     # Saved, so that the join below has a shuffle of its own, whose large partitions can be split.
     groups = saved(
         hashed.where(~F.startswith("content", F.lit("only ")))
         .groupBy("content")
-        .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(F.max(F.struct("id", "number")).alias("last"), F.count("*").alias("group_size"))
         .where("group_size > 1")
     )
     return hashed.join(groups, "content", "left").select(
         F.col("id").alias(id_col),
-        F.coalesce("keep_id", "id").alias("keep_id"),
+        F.when(F.col("last").isNull(), F.col("id")).otherwise(F.col("last.id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
-        F.coalesce("keep_id", "id").eqNullSafe(F.col("id")).alias("kept"),
+        F.coalesce(F.col("last.number") == F.col("number"), F.lit(True)).alias("kept"),
     )

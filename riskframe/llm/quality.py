@@ -133,12 +133,11 @@ def train(
     text_col: str = "text",
     label_col: str = "quality",
     most_documents: int = 3000,
-    most_passages: int = 40,
 ) -> PassageAttention:
     """Learn from at most ``most_documents`` labelled documents, chosen by a hash of the id.
 
-    Of a training document, at most ``most_passages`` passages spread over its length
-    are used; scoring always reads all. Rows without a label are ignored. Without any
+    All passages of these documents are used. Rows without a label are ignored, a document or
+    label that repeats counts each time, and an empty table has nothing to learn from. Without any
     labelled document every score is one half.
     """
     sample = (
@@ -150,11 +149,7 @@ def train(
 
     @F.pandas_udf("binary")
     def described(texts: pd.Series) -> pd.Series:
-        def some(text: str | None) -> bytes:
-            rows = passages(text)
-            return rows[np.unique(np.linspace(0, len(rows) - 1, most_passages).astype(int))].tobytes()
-
-        return texts.map(some, na_action=None)
+        return texts.map(lambda text: passages(text).tobytes(), na_action=None)
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     # The sample's size is bounded, so it may go to every task.

@@ -51,9 +51,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix by source weights takes. Repeated rows count once."""
+    """How many words of each document a mix by source weights takes. Rows that repeat are documents each."""
     docs = table(spark, data_dir, "documents")
-    sized = saved(mixing.measured(docs.withColumn("row", row_key(docs)), "row").distinct())
+    measured = mixing.measured(docs.withColumn("row", row_key(docs)), "row")
+    counted = measured.groupBy(*measured.columns).count()
+    copy = F.explode(F.expr("sequence(1L, count)")).alias("copy")
+    sized = saved(counted.select("*", copy).withColumn("id", F.struct("id", "copy")).select(*measured.columns))
     targets = saved(mixing.source_targets(sized, SOURCE_WEIGHTS, MOST_REPEATS))
     taken = mixing.mix(sized, targets).groupBy("id").agg(F.sum("words").alias("taken"))
     of_source = targets.select(F.col("source").alias("of_source"), "source_size", "target")
@@ -61,14 +64,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         sized.join(taken, "id", "left")
         .join(of_source, F.col("source").eqNullSafe(F.col("of_source")))
         .select(
-            "id.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+            "id.id.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
         )
     )
 
 
 def held_out() -> Column:
     """Whether a document is kept from training, so that its score can be checked against its label."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    # A missing id counts as an empty one.
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

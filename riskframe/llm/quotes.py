@@ -59,17 +59,21 @@ def quoted_origins(cut: DataFrame) -> DataFrame:
 
 def _depths(parents: DataFrame) -> DataFrame:
     """``scope, id, root, depth`` from ``scope, id, parent``. Each pass doubles the reach of the links that end below a root."""
-    reach = saved(parents.select("scope", "id", F.col("parent").alias("root"), F.lit(1).alias("depth")))
-    while True:
-        onward = reach.select("scope", F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        moved = saved(
-            reach.join(onward, ["scope", "root"], "left").select(
-                "scope", "id", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), "more"
-            )
+    open_links = F.lit(True).alias("open")
+    reach = saved(parents.select("scope", "id", F.col("parent").alias("root"), F.lit(1).alias("depth"), open_links))
+    while not reach.where("open").isEmpty():
+        onward = reach.select(
+            "scope", F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), F.col("open").alias("goes_on")
         )
-        reach = moved.drop("more")
-        if moved.where("more is not null").isEmpty():
-            return reach
+        moved = reach.where("open").join(onward, ["scope", "root"], "left").select(
+            "scope",
+            "id",
+            F.coalesce("next", "root").alias("root"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("goes_on", F.lit(False)).alias("open"),
+        )
+        reach = saved(moved.union(reach.where("not open")))
+    return reach.drop("open")
 
 
 def reply_threads(messages: DataFrame, id_col: str, scope_col: str, order_col: str, text_col: str = "text") -> DataFrame:

@@ -118,7 +118,9 @@ def test_stages_keep_one_row_of_each_text(spark, scratch):
     mixed = corpus_pipeline.mix_sources(spark, docs, scratch).collect()
     assert len({(r.shard, r.place, r.in_block) for r in mixed}) == len(mixed)
     assert sorted((r.doc_id or 0, r.text) for r in mixed) == sorted([(2, a), (1, b), (0, d)])
-    assert source_mix(spark, scratch).count() == len(set(rows))
+    assert source_mix(spark, scratch).count() == len(rows)
+    kept = [tuple(r) for r in exact_copies(spark, scratch).where("kept").select("doc_id", "group_size").collect()]
+    assert sorted(kept, key=str) == sorted([(2, 3), (1, 2), (2, 1), (None, 2)], key=str)
 
 
 @pytest.mark.parametrize("held", [100, 10**6, 10**10])
@@ -163,6 +165,22 @@ def test_remove_repeats(docs, no_docs):
     assert repeated_spans.remove_repeats(no_docs).count() == 0
 
 
+def test_copied_text_costs_its_namesake_nothing(spark):
+    rng = random.Random(8)
+    a, b, c = (" ".join(rng.choices(WORDS, k=30)) + str(i) for i in range(3))
+    rows = [(0, a), (1, a + b), (1, c), (1, a + b), (2, c + a), (2, a)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    left = repeated_spans.remove_repeats(table)
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in left.collect()) == [(0, a), (1, b), (1, b), (1, c), (2, ""), (2, "")]
+
+
+def test_repeats_shuffle_texts_once(spark, docs):
+    result = repeated_spans.remove_repeats(docs)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("ReusedExchange") >= 2
+
+
 def test_merge_runs_sorts_and_knows_common_prefixes():
     rng = random.Random(1)
     runs = [sorted(bytes(rng.choices(b"ab", k=rng.randint(0, 9))) for _ in range(n)) for n in (0, 1, 7, 30, 30)]
@@ -240,6 +258,22 @@ def test_reply_threads(spark):
     assert got == {
         "a": (None, "a", 0, "Shall we meet?\n\nI can bring tea."), "b": ("a", "a", 1, "Yes, on Monday."),
         "c": ("b", "a", 2, "Fine."), "d": (None, "d", 0, "Who wrote this?"), "e": (None, "e", 0, ""),
+        None: (None, None, 0, "lost"),
+    }
+    assert quotes.reply_threads(table.limit(0), "message", "list", "sent").isEmpty()
+
+
+def test_quote_belongs_to_its_latest_author(spark):
+    # Invented messages. The last has 20,000 quoted lines.
+    long = "\n".join(f"line {i}" for i in range(20_000))
+    rows = [
+        (1, 1, 1, "Thanks."), (2, 1, 2, "Thanks."), (3, 1, 3, "> thanks. \n\nWelcome."), (4, 1, 4, "Thanks."),
+        (5, None, 5, "> Thanks.\n\nAlone."), (6, 2, 1, long), (7, 2, 2, "> " + long.replace("\n", "\n> ") + "\nRead."),
+    ]
+    table = spark.createDataFrame([(*r, "x", "x") for r in rows], "id long, scope long, sent long, text string, parent string, digest string")
+    got = {r.id: (r.parent, r.text) for r in quotes.reply_threads(table, "id", "scope", "sent").collect()}
+    assert got == {
+        1: (None, "Thanks."), 2: (None, "Thanks."), 3: (2, "Welcome."), 4: (None, "Thanks."), 5: (None, "Alone."), 6: (None, long), 7: (6, "Read."),
     }
 
 

@@ -34,7 +34,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
     docs = keyed(docs)
-    return without(docs, exact_dedup.exact_duplicates(docs, "row").where("not kept").select("row"))
+    return without(docs, exact_dedup.exact_duplicates(docs, "row").where("row <> keep_id").select("row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ OPENING_INTENTS = ("buy_to_open", "sell_to_open")
 CLOSING_INTENTS = ("buy_to_close", "sell_to_close")
 ORDER_KEY = ["account_id", "order_id"]
 EXIT_FRACTION = 0.5
+EXIT_ROLES = ("exit_oco", "exit_stop")
 
 # Columns carried with the pending book for downstream reports.
 PENDING_EXTRA = ["entry_price", "acked_at", "risk_percent"]

@@ -170,4 +170,4 @@ def account_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdings by the fill history against the broker's snapshot, where they differ."""
     t = TradingData(spark, data_dir).tables
-    return trades.reconcile_positions(t.trade_updates, t.typed_positions)
+    return trades.reconcile_positions(t.trade_updates, t.positions)

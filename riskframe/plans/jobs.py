@@ -1,7 +1,8 @@
 """End-to-end jobs that write tables: plans, outbox, pending book, risk log.
 
-Tables that grow (the outbox, the pending book, the catalog) are merged by key
-(``riskframe.sources.sinks``), so a rerun replaces rows instead of repeating them.
+Tables that grow (the pending book, the catalog) are merged by key
+(``riskframe.sources.sinks``), so a rerun replaces rows instead of repeating them. The outbox
+is a log of requests and withdrawals, of which the newest counts.
 Tables that a job recomputes in full go to a new folder for each run. Jobs that feed
 several outputs from one result write that result once and read it back, so the
 outputs never recompute (or disagree about) the shared work.
@@ -32,10 +33,6 @@ from riskframe.sources.tables import Tables
 
 ORDER_KEY = ["account_id", "order_id"]
 EXCEPTION_COLUMNS = ["update_id", *ORDER_KEY, "symbol", "event_ts", "fill_price", "match_status"]
-EXCEPTION_SCHEMA = (
-    "update_id long, account_id long, order_id string, symbol string, event_ts timestamp, "
-    "fill_price double, match_status string"
-)
 PENDING_SCHEMA = (
     "account_id long, order_id string, intent_id long, symbol string, side string, qty long, "
     "stop_loss_price double, take_profit_price double, is_options boolean, account_value double"
@@ -89,17 +86,24 @@ def latest_table(spark: SparkSession, out_dir: str, job: str, table: str) -> str
     return os.path.join(out_dir, job, run, table)
 
 
+def _write_entries(run: JobRun, plans: DataFrame) -> None:
+    """Request an entry for each accepted plan, and withdraw those of plans that are rejected by now."""
+    standing = sinks.read_order_requests(run.spark, run.paths["outbox"]).filter(F.col("role") == "entry")
+    planned_again = standing.join(plans.select("intent_id"), "intent_id", "left_semi")
+    sinks.write_order_requests(planning.entry_orders(plans), run.paths["outbox"], replaces=planned_again)
+
+
 def run_order_planning(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Plan every trade idea; write plans, rejected intents and entry requests.
 
     The run writes ``plans`` and ``rejected_intents`` (both by intent block); entry
-    requests are merged into the shared ``outbox``.
+    requests are added to the shared ``outbox``.
     """
     run = JobRun(spark, out_dir, "order_planning")
     plans = run.write(_plan_block(TradingData(spark, data_dir).stock_plans), "plans", "intent_block")
     rejects = planning.rejected(plans).select(*PLAN_COLUMNS[:7], "reject_reason")
     run.write(_plan_block(rejects), "rejected_intents", "intent_block")
-    sinks.write_order_requests(planning.entry_orders(plans), run.paths["outbox"])
+    _write_entries(run, plans)
     return run.finish()
 
 
@@ -111,7 +115,7 @@ def run_ticket_entry(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
     bad = planning.rejected(plans).select("intent_id", "account_id", "reject_reason")
     lines = d.tables.ticket_lines.select("intent_id", "line").dropDuplicates(["intent_id"])
     run.write(_plan_block(bad.join(lines, "intent_id", "left")), "quarantined_tickets", "intent_block")
-    sinks.write_order_requests(planning.entry_orders(plans), run.paths["outbox"])
+    _write_entries(run, plans)
     return run.finish()
 
 
@@ -119,13 +123,15 @@ def run_option_planning(spark: SparkSession, data_dir: str, out_dir: str) -> dic
     """Resolve chain requests, plan option buys, write plans, unresolved requests, entries."""
     d = TradingData(spark, data_dir)
     run = JobRun(spark, out_dir, "option_planning")
+    # Requests are resolved once: the plans and the unresolved requests both start from this table.
+    d.strike_choices = run.write(d.strike_choices, "strike_choices", "expiration_date")
     plans = run.write(_plan_block(d.option_plans), "option_plans", "intent_block")
     unresolved = d.resolutions.filter(F.col("status") != "resolved").select(
         F.col("request_id").alias("intent_id"), "account_id", "status", "expiration_date",
         "strike_price",
     )
     run.write(_plan_block(unresolved), "unresolved_requests", "intent_block")
-    sinks.write_order_requests(planning.entry_orders(plans), run.paths["outbox"])
+    _write_entries(run, plans)
     return run.finish()
 
 
@@ -167,7 +173,8 @@ def run_fill_processing(spark: SparkSession, data_dir: str, out_dir: str) -> dic
     run.write(fills.risk_records(matched, d.multiplier), "risk_log", "opened_date")
     unmatched = stored.filter(F.col("match_status") != "matched")
     run.write(unmatched.select(*EXCEPTION_COLUMNS, "event_date"), "fill_exceptions", "event_date")
-    sinks.write_order_requests(fills.exit_orders(matched), run.paths["outbox"])
+    standing = sinks.read_order_requests(spark, run.paths["outbox"]).filter(F.col("role").isin(*fills.EXIT_ROLES))
+    sinks.write_order_requests(fills.exit_orders(matched), run.paths["outbox"], replaces=standing)
     return run.finish()
 
 
@@ -261,15 +268,18 @@ def processed_fills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run fill processing and return the opening fills that got no exits."""
-    paths = run_fill_processing(spark, data_dir, fresh_work_dir(spark, "fill-exceptions"))
-    return sinks.read_table(spark, paths["fill_exceptions"], EXCEPTION_SCHEMA).select(*EXCEPTION_COLUMNS)
+    """Write the opening fills that got no exits, by date, and return them."""
+    run = JobRun(spark, fresh_work_dir(spark, "fill-exceptions"), "fill_exceptions")
+    unmatched = TradingData(spark, data_dir).classified.filter(F.col("match_status") != "matched")
+    dated = unmatched.select(*EXCEPTION_COLUMNS, utc_date(F.col("event_ts")).alias("event_date"))
+    return run.write(dated, "fill_exceptions", "event_date").select(*EXCEPTION_COLUMNS)
 
 
 def exit_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run fill processing and return the protective exits in its outbox."""
-    paths = run_fill_processing(spark, data_dir, fresh_work_dir(spark, "exit-orders"))
-    return sinks.read_order_requests(spark, paths["outbox"])
+    """Write the protective exits of all newly opened positions to an outbox and return them."""
+    outbox = os.path.join(fresh_work_dir(spark, "exit-orders"), "outbox")
+    sinks.write_order_requests(fills.exit_orders(TradingData(spark, data_dir).matched), outbox)
+    return sinks.read_order_requests(spark, outbox)
 
 
 def order_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,15 +323,16 @@ def open_exit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_outbox(outbox: DataFrame, accounts: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the requests of paper and of live accounts to two outboxes.
 
-    Accounts that are missing or not marked as paper count as live.
+    Accounts that are missing or not marked as paper count as live. Each run writes both
+    anew, so an account that changes its session leaves nothing in its former outbox.
     """
-    paths = _paths(out_dir, "paper_outbox", "live_outbox")
+    run = JobRun(outbox.sparkSession, out_dir, "sessions")
     owners = accounts.select("account_id", "account_nr", "is_paper")
     requests = _plan_block(outbox.join(owners, "account_id", "left"))
     is_paper = F.coalesce("is_paper", F.lit(False))
     for name, rows in (("paper_outbox", requests.filter(is_paper)), ("live_outbox", requests.filter(~is_paper))):
-        sinks.merge_by_key(rows.drop("is_paper"), paths[name], sinks.OUTBOX_KEY, ["role", sinks.OUTBOX_BLOCK])
-    return paths
+        run.write(rows.drop("is_paper"), name, sinks.OUTBOX_BLOCK)
+    return run.finish()
 
 
 def paper_live_outboxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,10 +347,11 @@ def paper_live_outboxes(spark: SparkSession, data_dir: str) -> DataFrame:
     return paper.unionByName(live).select("session", "account_nr", *ORDER_REQUEST_COLUMNS)
 
 
-def write_stop_renewals(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Write the next day's stops for option positions still open, once per intent and date.
+def write_stop_renewals(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the next day's stops for option positions still open, once per intent.
 
-    The date is that of the latest update. Expired contracts need no stop.
+    The date is that of the latest update. Expired contracts need no stop. Each run writes
+    its stops anew, so a position that closes later on the same date has none.
     """
     d = TradingData(spark, data_dir)
     updates_df = d.tables.trade_updates
@@ -356,12 +368,13 @@ def write_stop_renewals(spark: SparkSession, data_dir: str, out_path: str) -> No
     )
     renewals = fills.option_exits(held).withColumn("role", F.lit("exit_renewal"))
     dated = renewals.withColumn("as_of_date", F.lit(today).cast("date"))
-    sinks.merge_by_key(dated, out_path, ["as_of_date", "intent_id"], ["as_of_date"])
+    run = JobRun(spark, out_dir, "stop_renewals")
+    run.write(dated.dropDuplicates(["intent_id"]), "stop_renewals", "as_of_date")
+    return run.finish()
 
 
 def renew_option_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the renewed stops of open option positions and return them."""
-    out = os.path.join(fresh_work_dir(spark, "renewals"), "stop_renewals")
-    write_stop_renewals(spark, data_dir, out)
+    paths = write_stop_renewals(spark, data_dir, fresh_work_dir(spark, "renewals"))
     schema = f"{ORDER_REQUEST_SCHEMA}, as_of_date date"
-    return sinks.read_table(spark, out, schema).select("as_of_date", *ORDER_REQUEST_COLUMNS)
+    return sinks.read_table(spark, paths["stop_renewals"], schema).select("as_of_date", *ORDER_REQUEST_COLUMNS)

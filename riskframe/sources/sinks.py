@@ -7,6 +7,9 @@ write has succeeded, so a write that fails leaves the table as it was. Writing t
 same batch again, or a replayed micro-batch, replaces rows with equal keys and never
 duplicates them. Partition columns must be a function of the key; a table without any
 is partitioned by a hash of the key.
+
+The outbox of order requests is a log instead: writes append to it, and readers take the
+newest row of each request.
 """
 
 from __future__ import annotations
@@ -91,17 +94,28 @@ def _touched_partitions(existing: DataFrame, batch: DataFrame, partition_by: lis
     return existing
 
 
-def write_order_requests(requests: DataFrame, path: str, block_size: int = INTENT_BLOCK_SIZE) -> None:
-    """Merge entry or exit requests into the outbox, one row per (intent_id, role).
+def write_order_requests(
+    requests: DataFrame, path: str, replaces: DataFrame | None = None, block_size: int = INTENT_BLOCK_SIZE
+) -> None:
+    """Append entry or exit requests to the outbox; readers take the newest row of each (intent_id, role).
 
-    Both exits of a fill are in the same batch, so they land together.
+    ``replaces`` names earlier requests, by ``intent_id`` and ``role``, whose place these take: those
+    that get no new request are withdrawn. No write reads or changes the rows of another, so
+    a writer that is lost half-way loses nothing, and one that repeats its rows adds no request.
+    Both exits of a fill are in the same write, so they land together.
     """
-    keyed = requests.select(*ORDER_REQUEST_COLUMNS).withColumn(
-        OUTBOX_BLOCK, F.floor(F.col("intent_id") / F.lit(block_size)).cast("long")
-    )
-    merge_by_key(keyed, path, OUTBOX_KEY, ["role", OUTBOX_BLOCK])
+    rows = requests.select(*ORDER_REQUEST_COLUMNS).dropDuplicates(OUTBOX_KEY).withColumn("withdrawn", F.lit(False))
+    if replaces is not None:
+        gone = replaces.select(*OUTBOX_KEY).join(rows.select(*OUTBOX_KEY), OUTBOX_KEY, "left_anti")
+        rows = rows.unionByName(gone.withColumn("withdrawn", F.lit(True)), allowMissingColumns=True)
+    block = F.floor(F.col("intent_id") / F.lit(block_size)).cast("long")
+    dated = rows.withColumn("written_at", F.current_timestamp()).withColumn(OUTBOX_BLOCK, block)
+    write_partitions(dated, path, ["role", OUTBOX_BLOCK], "append")
 
 
 def read_order_requests(spark: SparkSession, path: str) -> DataFrame:
-    """The outbox contents in request column order; no rows when nothing was written yet."""
-    return read_table(spark, path, ORDER_REQUEST_SCHEMA).select(*ORDER_REQUEST_COLUMNS)
+    """The requests that stand in the outbox, in request column order; no rows when nothing was written yet."""
+    log = read_table(spark, path, f"{ORDER_REQUEST_SCHEMA}, withdrawn boolean, written_at timestamp")
+    values = [c for c in log.columns if c not in (*OUTBOX_KEY, "written_at")]
+    newest = log.groupBy(*OUTBOX_KEY).agg(F.max_by(F.struct(*values), "written_at").alias("_newest"))
+    return newest.select(*OUTBOX_KEY, "_newest.*").filter(~F.col("withdrawn")).select(*ORDER_REQUEST_COLUMNS)

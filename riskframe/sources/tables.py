@@ -25,9 +25,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Scan one input table with its declared schema (no inference)."""
-    schema = schemas.INPUTS[name]
-    path = table_path(data_dir, name) if fmt == "parquet" else os.path.join(data_dir, name)
-    return spark.read.schema(schema).format(fmt).load(path)
+    return spark.read.schema(schemas.INPUTS[name]).format(fmt).load(_location(data_dir, name, fmt))
+
+
+def _location(data_dir: str, name: str, fmt: str) -> str:
+    return table_path(data_dir, name) if fmt == "parquet" else os.path.join(data_dir, name)
 
 
 def type_positions(positions: DataFrame) -> DataFrame:
@@ -68,14 +70,12 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in schemas.INPUTS:
             raise AttributeError(name)
+        if name in SNAPSHOT_KINDS:
+            return scan_snapshot(self.spark, name, self.table_path(name), self.fmt)
         return read_table(self.spark, self.data_dir, name, self.fmt)
 
     def table_path(self, name: str) -> str:
-        return table_path(self.data_dir, name)
-
-    @property
-    def typed_positions(self) -> DataFrame:
-        return type_positions(self.positions)
+        return _location(self.data_dir, name, self.fmt)
 
 
 def read_trade_updates(

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from riskframe.functions.numeric import utc_date
@@ -23,14 +24,12 @@ from riskframe.operators import fills, planning, reports, updates
 from riskframe.plans.pipeline import TradingData
 from riskframe.session import fresh_work_dir
 from riskframe.sources import sinks
-from riskframe.sources.tables import Tables
 from riskframe.sources.tickets import ingest_tickets
 from riskframe.streaming import match_state
 from riskframe.streaming.sources import INGESTED_AT, read_stream, stamp_ingestion
 
 DEFAULT_LATENESS = "7 days"
 ORDER_KEY = ["account_id", "order_id"]
-LATE_ACK_SCHEMA = "intent_id long, order_id string, account_id long"
 EXCEPTION_SCHEMA = (
     "update_id long, account_id long, order_id string, symbol string, event_ts timestamp, "
     "fill_price double, match_status string, held_seconds double"
@@ -171,12 +170,16 @@ def _plan_attrs():
     ]
 
 
-def _pending_events(spark, data_dir, run: StreamRun, plans: DataFrame, max_files_per_trigger):
+def _pending_events(spark, data_dir, run: StreamRun, plan_schema, max_files_per_trigger):
+    """Acknowledged plans, as soon as both the plan and its acknowledgement have arrived.
+
+    Either can come first, by any amount of time, so the join keeps the ids of both.
+    """
     acks = read_stream(spark, data_dir, "order_acks", max_files_per_trigger)
     ok = acks.filter(F.col("order_id").isNotNull()).select("intent_id", "order_id")
+    plans = spark.readStream.schema(plan_schema).parquet(run.table("accepted_plans"))
     keyed = ok.join(plans.select("intent_id", "account_id"), "intent_id", "inner")
-    late = spark.readStream.schema(LATE_ACK_SCHEMA).parquet(run.table("late_acks"))
-    return stamp_ingestion(keyed.unionByName(late)).select(
+    return stamp_ingestion(keyed).select(
         *ORDER_KEY,
         F.lit("pending").alias("kind"),
         # Unused, but not null: pandas would turn a column of ids with nulls into doubles.
@@ -215,26 +218,18 @@ def _with_plans(rows: DataFrame, plans: DataFrame) -> DataFrame:
     )
 
 
-def write_accepted_plans(spark: SparkSession, data_dir: str, run: StreamRun) -> DataFrame:
-    """Plan at each start and keep the accepted plans as a table of the run.
+def add_accepted_plans(spark: SparkSession, data_dir: str, run: StreamRun) -> T.StructType:
+    """Plan all that has been entered by now, and hand new accepted plans to the run; return their schema.
 
-    The streams join against this table instead of re-planning every
-    micro-batch. An ack that was read before its plan existed found no match then:
-    acks of plans that are new at a restart go to ``late_acks``, which the matcher
-    reads as well. An ack that it sees twice changes nothing.
+    A running matcher reads them as they come, also where the acknowledgement or the fill was there
+    first. A plan stays as it was when it was first accepted, which is how its order was sent.
     """
     path = run.table("accepted_plans")
     plans = TradingData(spark, data_dir).accepted_plans
     known = sinks.read_existing(spark, path, plans.schema)
-    if known is None:
-        late = spark.createDataFrame([], LATE_ACK_SCHEMA)
-    else:
-        new = plans.select("intent_id", "account_id").join(known.select("intent_id"), "intent_id", "left_anti")
-        acks = Tables(spark, data_dir).order_acks.filter(F.col("order_id").isNotNull())
-        late = acks.select("intent_id", "order_id").distinct().join(new, "intent_id")
-    late.write.mode("append").parquet(run.table("late_acks"))
-    sinks.merge_by_key(plans, path, ["intent_id"])
-    return sinks.read_table(spark, path, plans.schema)
+    new = plans if known is None else plans.join(known.select("intent_id"), "intent_id", "left_anti").select(*plans.columns)
+    new.write.mode("append").parquet(path)
+    return plans.schema
 
 
 _UNIT_MS = {"second": 1_000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000,
@@ -250,14 +245,14 @@ def lateness_ms(lateness: str) -> int:
 def match_stream(spark, data_dir, run: StreamRun, lateness: str = DEFAULT_LATENESS,
                  max_files_per_trigger=None, available_now=True, multiplier: int = 100,
                  pending_expiry: str | None = None):
-    """Match opening fills to pending orders as both streams arrive; write all outputs.
+    """Match opening fills to pending orders as plans, acks and updates arrive; write all outputs.
 
     Per micro-batch: the classified fills go to ``fill_matches`` (partition of
     the batch id, overwritten on replay), then the risk log, the exits in the
-    outbox and the exceptions are merged from that partition.
+    outbox and the exceptions are written from that partition.
     """
-    plans = write_accepted_plans(spark, data_dir, run)
-    events = _pending_events(spark, data_dir, run, plans, max_files_per_trigger).unionByName(
+    plan_schema = add_accepted_plans(spark, data_dir, run)
+    events = _pending_events(spark, data_dir, run, plan_schema, max_files_per_trigger).unionByName(
         _fill_events(spark, data_dir, max_files_per_trigger)
     ).withColumn("ingested_ms", (F.unix_micros(INGESTED_AT) / 1000).cast("long"))
     step = match_state.make_state_function(
@@ -282,7 +277,7 @@ def match_stream(spark, data_dir, run: StreamRun, lateness: str = DEFAULT_LATENE
         )
         if written.isEmpty():
             return
-        rows = _with_plans(written, plans)
+        rows = _with_plans(written, sinks.read_table(spark, run.table("accepted_plans"), plan_schema))
         matched = fills.matched(rows)
         # The state emits each order's match once, and a replayed batch emits
         # the same rows, so the risk log and exceptions append under their own

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.plans import jobs
+from riskframe.operators import fills
+from riskframe.plans import fill_increments, jobs
 from riskframe.plans.pipeline import TradingData
 from riskframe.sources import sinks
 from riskframe.sources.schemas import ORDER_REQUEST_COLUMNS
+from riskframe.sources.tables import SNAPSHOT_KINDS, Tables, scan_snapshot
+from tests.rows import T0, account, ack, frame, update
+from tests.table_files import write_table, write_tables
 
 
 def _rows(df):
@@ -149,3 +154,77 @@ def test_merge_reads_only_touched_partitions(spark, scratch):
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(p" in plan or "PartitionFilters: [(p" in plan
     assert kept.count() == 100
+
+
+def _requests(spark, rows):
+    schema = (
+        "account_id long, intent_id long, role string, symbol string, side string, qty long, type string, "
+        "order_class string, time_in_force string, limit_price double, stop_price double"
+    )
+    return spark.createDataFrame([(7, i, role, "X", "buy", qty, "market", None, "gtc", None, None) for i, role, qty in rows], schema)
+
+
+def test_outbox_appends_and_withdraws(spark, scratch):
+    path = os.path.join(scratch, "outbox")
+    standing = lambda: sorted((r.intent_id, r.role, r.qty) for r in sinks.read_order_requests(spark, path).collect())
+    files = lambda: {f: os.stat(f).st_mtime_ns for d, _, names in os.walk(path) for f in (os.path.join(d, n) for n in names) if f.endswith(".parquet")}
+    assert standing() == []
+    sinks.write_order_requests(_requests(spark, [(1, "entry", 5), (2, "entry", 6), (1, "exit_stop", 5)]), path)
+    before = files()
+    earlier = sinks.read_order_requests(spark, path).filter("role = 'entry'")
+    sinks.write_order_requests(_requests(spark, [(2, "entry", 8), (3, "entry", 1)]), path, replaces=earlier)
+    assert standing() == [(1, "exit_stop", 5), (2, "entry", 8), (3, "entry", 1)]
+    assert before.items() <= files().items()  # nothing written earlier has changed
+    sinks.write_order_requests(_requests(spark, [(1, "entry", 4)]), path)
+    assert standing() == [(1, "entry", 4), (1, "exit_stop", 5), (2, "entry", 8), (3, "entry", 1)]
+
+
+def test_rejected_plan_loses_its_entry_request(spark, scratch):
+    write_tables(scratch, [[]], [[]])
+    paths = jobs.run_order_planning(spark, scratch, scratch)
+    assert {r.intent_id for r in sinks.read_order_requests(spark, paths["outbox"]).collect()} == {1, 2, 3}
+    write_table(scratch, "accounts", [[account(7, "0", 2.0, 3.0)]])  # nothing left to risk
+    spark.catalog.refreshByPath(scratch)
+    jobs.run_order_planning(spark, scratch, scratch)
+    assert sinks.read_order_requests(spark, paths["outbox"]).isEmpty()
+
+
+def test_fills_in_increments_equal_one_run(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "odd")
+    d = TradingData(spark, data_dir)
+    acks, ups, plans = d.tables.order_acks, d.tables.trade_updates, d.accepted_plans
+    cut = "2031-04-15 00:00:00"
+    late_acks, late_ups = F.col("acked_at") >= cut, F.col("event_ts") >= cut
+    for some_acks, some_ups in [(~late_acks, late_ups), (late_acks, ~late_ups), (late_acks, late_ups)]:
+        fill_increments.add_fills(spark, plans, acks.filter(some_acks), ups.filter(some_ups), scratch)
+    full = fills.fill_report(d.classified)
+    assert _rows(fills.fill_report(fill_increments.read_matches(spark, scratch))) == _rows(full)
+    assert _rows(fill_increments.read_risk_log(spark, scratch)) == _rows(fills.risk_records(d.matched))
+    assert fill_increments.read_exceptions(spark, scratch).count() == full.filter("match_status <> 'matched'").count()
+    assert _rows(sinks.read_order_requests(spark, os.path.join(scratch, "outbox"))) == _rows(fills.exit_orders(d.matched))
+
+
+def test_new_fill_concerns_its_own_order_only(spark, scratch):
+    acks = [ack(1, "O1"), ack(2, "O2")]
+    write_tables(scratch, [acks], [[update(2, 7, "O1", price=101.0, ts=T0 + dt.timedelta(hours=1)), update(3, 7, "O2", price=199.0)]])
+    d, out = TradingData(spark, scratch), os.path.join(scratch, "out")
+    fill_increments.add_fills(spark, d.accepted_plans, d.tables.order_acks, d.tables.trade_updates, out)
+    log = os.path.join(out, "fill_matches")
+    first = spark.read.parquet(log).count()
+    # An earlier fill of the first order arrives late, and takes the match.
+    late = frame(spark, "trade_updates", [update(1, 7, "O1", price=100.0, ts=T0)])
+    fill_increments.add_fills(spark, d.accepted_plans, d.tables.order_acks.limit(0), late, out)
+    newest = spark.read.parquet(log).orderBy(F.desc("written_at")).limit(spark.read.parquet(log).count() - first).collect()
+    assert sorted((r.update_id, r.order_id, r.match_status) for r in newest) == [(1, "O1", "matched"), (2, "O1", "duplicate_fill")]
+    assert {r.update_id: r.match_status for r in fill_increments.read_matches(spark, out).collect()} == {
+        1: "matched", 2: "duplicate_fill", 3: "matched"}
+
+
+def test_tables_read_snapshots_with_their_types(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    tables = Tables(spark, data_dir)
+    for kind in SNAPSHOT_KINDS:
+        assert getattr(tables, kind).schema == scan_snapshot(spark, kind, tables.table_path(kind)).schema
+    assert dict(tables.positions.dtypes)["qty"] == "double"
+    with pytest.raises(ValueError):
+        scan_snapshot(spark, "orders", data_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import fills
 from riskframe.plans.pipeline import TradingData
 from riskframe.streaming import jobs as streams
+from riskframe.sources import sinks
 from tests.rows import T0, ack, intent, update
 from tests.table_files import write_part, write_tables
 
@@ -26,7 +27,7 @@ def test_fill_before_its_pending_row_is_matched(spark, scratch):
     assert {k: v.match_status for k, v in report.items()} == {
         1: "matched", 2: "unknown_order", 3: "matched", 4: "duplicate_fill"}
     assert report[1].fill_risk_percent == 2.5
-    outbox = spark.read.parquet(run.table("outbox"))
+    outbox = sinks.read_order_requests(spark, run.table("outbox"))
     assert sorted((r.intent_id, r.role) for r in outbox.collect()) == [
         (1, "exit_oco"), (1, "exit_stop"), (2, "exit_oco"), (2, "exit_stop")]
 
@@ -130,6 +131,24 @@ def test_ack_read_before_its_plan_is_matched_after_a_restart(spark, scratch):
     assert report == {1: (9, "matched"), 2: (1, "matched")}
 
 
+def test_plan_that_comes_last_is_matched_while_the_stream_runs(spark, scratch):
+    write_tables(scratch, [[ack(1, "O1"), ack(9, "O9")]], [[update(1, 7, "O9", price=100.0), update(2, 7, "O1", price=100.0)]])
+    run = streams.StreamRun(os.path.join(scratch, "run"))
+    query = streams.match_stream(spark, scratch, run, available_now=False)
+    try:
+        query.processAllAvailable()
+        late = [intent(9, 7, "MSFT", "buy", 98.0, 100.0)]
+        write_part("order_intents", late, os.path.join(scratch, "order_intents.parquet", "part-100.parquet"))
+        streams.add_accepted_plans(spark, scratch, run)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    matches = spark.read.parquet(run.table("fill_matches")).collect()
+    assert sorted((r.update_id, r.intent_id, r.match_status) for r in matches) == [(1, 9, "matched"), (2, 1, "matched")]
+    exits = sinks.read_order_requests(spark, run.table("outbox"))
+    assert {r.intent_id for r in exits.collect()} == {1, 9}
+
+
 def test_stream_exceptions_appear_once_with_holding_time(spark, scratch):
     ups = [update(1, 7, "O1", price=100.0), update(2, 7, "O1", price=101.0), update(3, 7, "O9", price=5.0),
            update(4, 7, "O2", price=None)]
@@ -160,7 +179,7 @@ def test_error_and_entry_streams_resume_after_restart(spark, scratch):
     streams.order_entry_stream(spark, scratch, entries)
     written = spark.read.parquet(errors.table("submission_errors")).collect()
     assert sorted((r.intent_id, r.error_message) for r in written) == [(1, "no buying power"), (3, "timeout")]
-    requests = spark.read.parquet(entries.table("outbox")).collect()
+    requests = sinks.read_order_requests(spark, entries.table("outbox")).collect()
     assert sorted((r.intent_id, r.symbol, r.side, r.qty) for r in requests) == [
         (51, "AAPL", "buy", 100), (52, "TSLA", "sell", 40)]
     assert [r.intent_id for r in spark.read.parquet(entries.table("quarantined_tickets")).collect()] == [53]

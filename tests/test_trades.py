@@ -115,16 +115,22 @@ def test_requests_of_paper_and_live_accounts_never_meet(spark, scratch):
     accounts = frame(spark, "accounts", [account(7), (*account(8)[:3], False, *account(8)[4:])])
     for _ in range(2):  # a rerun adds nothing
         paths = jobs.split_outbox(outbox, accounts, scratch)
-    stored = {name: sorted(r.account_id for r in spark.read.parquet(path).collect()) for name, path in paths.items()}
+    names = ("paper_outbox", "live_outbox")
+    stored = {name: sorted(r.account_id for r in spark.read.parquet(paths[name]).collect()) for name in names}
     assert stored == {"paper_outbox": [7], "live_outbox": [8, 9]}
+    # An account that turns from live to paper leaves the live outbox.
+    paths = jobs.split_outbox(outbox, frame(spark, "accounts", [account(7), account(8)]), scratch)
+    stored = {name: sorted(r.account_id for r in spark.read.parquet(paths[name]).collect()) for name in stored}
+    assert stored == {"paper_outbox": [7, 8], "live_outbox": [9]}
 
 
 def test_stop_renewals_are_written_once(spark, data_root, scratch):
     data_dir, out = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "renewals")
     counts = []
     for _ in range(2):
-        jobs.write_stop_renewals(spark, data_dir, out)
-        counts.append(spark.read.parquet(out).count())
-    rows = spark.read.parquet(out)
+        paths = jobs.write_stop_renewals(spark, data_dir, out)
+        counts.append(spark.read.parquet(paths["stop_renewals"]).count())
+    rows = spark.read.parquet(paths["stop_renewals"])
+    assert rows.select("intent_id").distinct().count() == rows.count()
     assert counts[0] == counts[1] > 0
     assert rows.filter("qty < 1 or role <> 'exit_renewal' or time_in_force <> 'day' or stop_price is null").isEmpty()

@@ -171,7 +171,7 @@ def test_copied_text_costs_its_namesake_nothing(spark):
     rows = [(0, a), (1, a + b), (1, c), (1, a + b), (2, c + a), (2, a)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     left = repeated_spans.remove_repeats(table)
-    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in left.collect()) == [(0, a), (1, b), (1, b), (1, c), (2, ""), (2, "")]
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in left.collect()) == sorted([(0, a), (1, b), (1, b), (1, c), (2, ""), (2, "")])
 
 
 def test_repeats_shuffle_texts_once(spark, docs):

@@ -132,8 +132,8 @@ def account_performance(results: DataFrame, pending: DataFrame, accounts: DataFr
     )
 
 
-def reconcile_positions(updates: DataFrame, typed_positions: DataFrame) -> DataFrame:
-    """Account and symbol pairs whose holdings by the fill history differ from the broker's snapshot."""
+def holdings(updates: DataFrame, typed_positions: DataFrame) -> DataFrame:
+    """Holdings of every account and symbol by the fill history and by the broker's snapshot; 0 where one lacks the pair."""
     first = (
         updates.filter(F.col("event") == "fill")
         .groupBy("account_id", F.col("order.id").alias("order_id"))
@@ -145,8 +145,12 @@ def reconcile_positions(updates: DataFrame, typed_positions: DataFrame) -> DataF
         F.sum(signed).cast("double").alias("log_qty")
     )
     held = typed_positions.select("account_id", "symbol", F.col("qty").alias("broker_qty")).distinct()
-    both = logged.join(held, ["account_id", "symbol"], "full_outer").fillna(0.0, ["log_qty", "broker_qty"])
-    return both.filter(F.col("log_qty") != F.col("broker_qty")).withColumn(
+    return logged.join(held, ["account_id", "symbol"], "full_outer").fillna(0.0, ["log_qty", "broker_qty"])
+
+
+def reconcile_positions(updates: DataFrame, typed_positions: DataFrame) -> DataFrame:
+    """Account and symbol pairs whose holdings by the fill history differ from the broker's snapshot."""
+    return holdings(updates, typed_positions).filter(F.col("log_qty") != F.col("broker_qty")).withColumn(
         "difference", F.col("broker_qty") - F.col("log_qty")
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators import fills, planning, trades
+from riskframe.operators import exits, fills, planning, trades
 from riskframe.plans.pipeline import TradingData
 
 
@@ -171,3 +171,15 @@ def reconcile_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdings by the fill history against the broker's snapshot, where they differ."""
     t = TradingData(spark, data_dir).tables
     return trades.reconcile_positions(t.trade_updates, t.positions)
+
+
+def peak_open_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most that each account ever had at risk at once."""
+    d = TradingData(spark, data_dir)
+    return exits.peak_open_risk(fills.risk_records(d.matched, d.multiplier), trades.trade_results(d.tables.trade_updates))
+
+
+def follow_exit_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order that stands in each protective exit's place now, and its stop."""
+    t = TradingData(spark, data_dir).tables
+    return exits.follow_replacements(t.trade_updates, t.order_replacements)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import utc_date
-from riskframe.operators import chains, fills, planning, trades, updates
+from riskframe.operators import chains, exits, fills, planning, trades, updates
 from riskframe.plans.pipeline import TradingData
 from riskframe.session import fresh_work_dir
 from riskframe.sources import sinks
@@ -378,3 +378,25 @@ def renew_option_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = write_stop_renewals(spark, data_dir, fresh_work_dir(spark, "renewals"))
     schema = f"{ORDER_REQUEST_SCHEMA}, as_of_date date"
     return sinks.read_table(spark, paths["stop_renewals"], schema).select("as_of_date", *ORDER_REQUEST_COLUMNS)
+
+
+CANCEL_COLUMNS = ["account_id", "order_id", "cancel_order_id", "symbol", "side", "qty", "log_qty", "broker_qty"]
+CANCEL_SCHEMA = (
+    "account_id long, order_id string, cancel_order_id string, symbol string, side string, qty double, log_qty double, broker_qty double"
+)
+
+
+def write_cancel_requests(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Append a request for each order to cancel, unless it has one from an earlier run."""
+    t = Tables(spark, data_dir)
+    followed = exits.follow_replacements(t.trade_updates, t.order_replacements)
+    orphaned = exits.orphaned_exits(followed, trades.holdings(t.trade_updates, t.positions))
+    asked = sinks.read_table(spark, out_path, CANCEL_SCHEMA).select("account_id", "cancel_order_id")
+    orphaned.join(asked, ["account_id", "cancel_order_id"], "left_anti").select(*CANCEL_COLUMNS).write.mode("append").parquet(out_path)
+
+
+def cancel_orphaned_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cancel requests for exits that outlived their position, and return them."""
+    out = os.path.join(fresh_work_dir(spark, "cancels"), "cancel_requests")
+    write_cancel_requests(spark, data_dir, out)
+    return sinks.read_table(spark, out, CANCEL_SCHEMA)

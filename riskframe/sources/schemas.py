@@ -66,6 +66,17 @@ TRADE_UPDATES = _struct(
     ("order", UPDATE_ORDER),
 )
 
+ORDER_REPLACEMENTS = _struct(
+    ("replacement_id", _L),
+    ("account_id", _L),
+    ("replaced_at", _TS),
+    ("old_order_id", _S),
+    ("new_order_id", _S),
+    ("qty", _D),
+    ("limit_price", _D),
+    ("stop_price", _D),
+)
+
 ORDER_LEG = _struct(
     ("symbol", _S),
     ("side", _S),
@@ -130,6 +141,7 @@ INPUTS: dict[str, T.StructType] = {
     "order_intents": ORDER_INTENTS,
     "order_acks": ORDER_ACKS,
     "trade_updates": TRADE_UPDATES,
+    "order_replacements": ORDER_REPLACEMENTS,
     "broker_orders": BROKER_ORDERS,
     "positions": POSITIONS,
     "chain_requests": CHAIN_REQUESTS,

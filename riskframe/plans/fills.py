@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators import exits, fills, planning, trades
+from riskframe.operators import backtest, exits, fills, planning, trades, valuation
 from riskframe.plans.pipeline import TradingData
 
 
@@ -183,3 +183,15 @@ def follow_exit_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order that stands in each protective exit's place now, and its stop."""
     t = TradingData(spark, data_dir).tables
     return exits.follow_replacements(t.trade_updates, t.order_replacements)
+
+
+def backtest_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the stop and target of every accepted plan would have earned on the prices that followed it."""
+    d = TradingData(spark, data_dir)
+    plans = planning.accepted(planning.plan_intents(d.intents, d.budgets, d.multiplier))
+    return backtest.backtest(plans, backtest.traded_prices(d.tables.trade_updates), multiplier=d.multiplier)
+
+
+def daily_account_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's holdings and profit from day to day, open positions included."""
+    return valuation.daily_account_profit(TradingData(spark, data_dir).tables.trade_updates)

@@ -437,6 +437,72 @@ FROM stock_plans p LEFT JOIN acks a ON a.intent_id = p.intent_id
 GROUP BY p.account_id"""
 
 # Exact counterpart of the approximate quantiles: the value at rank ceil(q * n).
+BACKTEST_PLANS_SQL = _ALL_PLANS + """,
+prices AS (
+  SELECT DISTINCT "order".symbol AS symbol, event_ts, update_id, "order".filled_avg_price AS price
+  FROM trade_updates WHERE event IN ('fill', 'partial_fill') AND isfinite("order".filled_avg_price)
+),
+plans AS (
+  SELECT p.*, CASE WHEN p.is_options THEN 0 ELSE CAST(round_even(p.qty * 0.5::DOUBLE, 0) AS BIGINT) END AS part,
+         CASE WHEN p.is_options THEN 100 ELSE 1 END AS mult, CASE WHEN p.side = 'buy' THEN 1 ELSE -1 END AS way,
+         (SELECT min(created_at) FROM order_intents i WHERE i.intent_id = p.intent_id) AS created_at
+  FROM stock_plans p WHERE reject_reason IS NULL
+),
+entered AS (
+  SELECT p.*, u.event_ts AS entered_at, u.update_id AS entry_id, u.price AS fill_price
+  FROM plans p LEFT JOIN prices u ON u.symbol = p.symbol AND u.event_ts > p.created_at
+  QUALIFY row_number() OVER (PARTITION BY p.intent_id ORDER BY u.event_ts, u.update_id) = 1
+),
+later AS (
+  SELECT e.intent_id, u.event_ts, u.update_id, u.price, u.price * e.way <= e.stop_loss_price * e.way AS stops,
+         e.part > 0 AND u.price * e.way >= e.take_profit_price * e.way AS pays
+  FROM entered e JOIN prices u ON u.symbol = e.symbol AND (u.event_ts, u.update_id) > (e.entered_at, e.entry_id)
+),
+stops AS (
+  SELECT * FROM later WHERE stops QUALIFY row_number() OVER (PARTITION BY intent_id ORDER BY event_ts, update_id) = 1
+),
+targets AS (
+  SELECT l.* FROM later l LEFT JOIN stops s USING (intent_id)
+  WHERE l.pays AND (s.intent_id IS NULL OR (l.event_ts, l.update_id) < (s.event_ts, s.update_id))
+  QUALIFY row_number() OVER (PARTITION BY intent_id ORDER BY l.event_ts, l.update_id) = 1
+),
+closed AS (
+  SELECT e.*, t.event_ts AS target_at, s.event_ts AS stop_at, s.price AS stop_price,
+         CASE WHEN t.intent_id IS NULL THEN 0 ELSE e.part END AS by_target,
+         CASE WHEN s.intent_id IS NULL THEN 0 WHEN t.intent_id IS NULL THEN e.qty ELSE e.qty - e.part END AS by_stop
+  FROM entered e LEFT JOIN targets t USING (intent_id) LEFT JOIN stops s USING (intent_id)
+)
+SELECT intent_id, account_id, symbol, side, qty, entered_at, fill_price, target_at, stop_at,
+       CASE WHEN entered_at IS NULL THEN 0 ELSE qty - by_target - by_stop END AS open_qty,
+       printf('%.2f', way * mult * (CASE WHEN by_target > 0 THEN by_target * (take_profit_price - fill_price) ELSE 0 END
+                                    + CASE WHEN by_stop > 0 THEN by_stop * (stop_price - fill_price) ELSE 0 END))::DOUBLE + 0 AS profit
+FROM closed"""
+
+DAILY_ACCOUNT_PROFIT_SQL = """WITH trades AS (
+  SELECT account_id, "order".symbol AS symbol, event_ts, update_id, "order".filled_avg_price AS price,
+         CAST(timezone('UTC', event_ts) AS DATE) AS date,
+         CASE WHEN "order".side = 'sell' THEN -"order".qty ELSE "order".qty END AS units,
+         CASE WHEN regexp_matches("order".symbol, '[0-9]{6}[CP][0-9]{8}$') THEN 100 ELSE 1 END AS mult
+  FROM trade_updates WHERE event = 'fill' AND isfinite("order".filled_avg_price)
+  QUALIFY row_number() OVER (PARTITION BY account_id, "order".id ORDER BY event_ts, update_id) = 1
+),
+days AS (
+  SELECT account_id, CAST(unnest(generate_series(min(date), (SELECT max(date) FROM trades), INTERVAL 1 DAY)) AS DATE) AS as_of_date
+  FROM trades GROUP BY account_id
+),
+closes AS (
+  SELECT d.as_of_date, t.symbol, arg_max(t.price, (t.event_ts, t.update_id)) AS price
+  FROM (SELECT DISTINCT as_of_date FROM days) d JOIN trades t ON t.date <= d.as_of_date GROUP BY ALL
+),
+held AS (
+  SELECT d.account_id, d.as_of_date, t.symbol, t.mult, sum(CAST(t.units AS DECIMAL(28, 9))) AS units, sum(t.units * t.price * t.mult) AS paid
+  FROM days d JOIN trades t ON t.account_id = d.account_id AND t.date <= d.as_of_date GROUP BY ALL
+)
+SELECT account_id, as_of_date, count(*) FILTER (units <> 0) AS open_symbols,
+       printf('%.2f', sum(CAST(units AS DOUBLE) * price * mult))::DOUBLE + 0 AS holdings_value,
+       printf('%.2f', sum(CAST(units AS DOUBLE) * price * mult) - sum(paid))::DOUBLE + 0 AS profit
+FROM held JOIN closes USING (as_of_date, symbol) GROUP BY ALL"""
+
 SLIPPAGE_QUANTILES_EXACT_SQL = _WITH_FILLS + """,
 pct AS (
   SELECT symbol, slippage / entry_price * 100 AS slippage_percent FROM slip

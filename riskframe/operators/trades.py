@@ -104,23 +104,48 @@ def trade_results(updates: DataFrame) -> DataFrame:
 def account_performance(results: DataFrame, pending: DataFrame, accounts: DataFrame, budgets: DataFrame) -> DataFrame:
     """Closed trades of each account: wins, profit, deepest fall from a peak, and reward against plan.
 
-    The running profit needs an account's trades in order, so they are sorted in one
-    task, which streams them.
+    Each day's trades are put in order on their own: how far they rise from the day's
+    start, and how deep they fall within it. Only one row for each day is put in order for a whole account.
     """
     stops = pending.select(*ORDER_KEY, "stop_loss_price")
-    trades = results.filter(F.col("closed_at").isNotNull()).join(stops, ORDER_KEY, "left")
-    so_far = Window.partitionBy("account_id").orderBy("closed_at", "order_id").rowsBetween(Window.unboundedPreceding, 0)
+    trades = (
+        results.filter(F.col("closed_at").isNotNull())
+        .join(stops, ORDER_KEY, "left")
+        .withColumn("cents", F.col("profit").cast("decimal(28,2)"))
+        .withColumn("day", F.to_date("closed_at"))
+    )
+    in_day = Window.partitionBy("account_id", "day").orderBy("closed_at", "order_id").rowsBetween(Window.unboundedPreceding, 0)
     at_risk = F.abs(F.col("entry_price") - F.col("stop_loss_price")) * F.col("qty") * symbol_multiplier(F.col("symbol"))
-    judged = (
-        trades.withColumn("running", F.sum("profit").over(so_far))
-        .withColumn("fall", F.greatest(F.lit(0.0), F.max("running").over(so_far)) - F.col("running"))
-        .groupBy("account_id")
+    reward = safe_divide(F.col("profit"), at_risk)
+    days = (
+        trades.withColumn("running", F.sum("cents").over(in_day))
+        .withColumn("fall", F.max("running").over(in_day) - F.col("running"))
+        .groupBy("account_id", "day")
         .agg(
             F.count(F.lit(1)).alias("trades"),
             F.count(F.when(F.col("profit") > 0, 1)).alias("wins"),
-            round2(F.sum("profit")).alias("profit"),
-            round2(F.max("fall")).alias("max_drawdown"),
-            F.avg(safe_divide(F.col("profit"), at_risk)).alias("reached_reward"),
+            F.sum("cents").alias("profit"),
+            F.max("running").alias("top"),
+            F.min("running").alias("bottom"),
+            F.max("fall").alias("fall"),
+            F.sum(reward).alias("reward"),
+            F.count(reward).alias("rewards"),
+        )
+    )
+    earlier = Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("profit").over(earlier), F.lit(0))
+    peak = F.greatest(F.lit(0), F.coalesce(F.max("top_so_far").over(earlier), F.lit(0)))
+    judged = (
+        days.withColumn("start", start)
+        .withColumn("top_so_far", F.col("start") + F.col("top"))
+        .withColumn("fall", F.greatest("fall", peak - F.col("start") - F.col("bottom")))
+        .groupBy("account_id")
+        .agg(
+            F.sum("trades").alias("trades"),
+            F.sum("wins").alias("wins"),
+            F.sum("profit").cast("double").alias("profit"),
+            F.max("fall").cast("double").alias("max_drawdown"),
+            safe_divide(F.sum("reward"), F.sum("rewards")).alias("reached_reward"),
         )
     )
     return (

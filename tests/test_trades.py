@@ -86,6 +86,24 @@ def test_account_performance(spark):
     assert [tuple(r) for r in got] == [(7, True, 4, 2, -2.0, 5.0, 2.0, 5.0)]
 
 
+def test_performance_matches_a_plain_walk(spark, data_root):
+    """Days that are added up give what walking through an account's trades gives."""
+    data_dir = os.path.join(data_root, "sf0.01")
+    closed = defaultdict(list)
+    for r in fills.trade_results(spark, data_dir).where("closed_at is not null").collect():
+        closed[r.account_id].append((r.closed_at, r.order_id, round(r.profit * 100)))
+    want = {}
+    for account_id, rows in closed.items():
+        running = peak = fall = 0
+        for *_, cents in sorted(rows):
+            running += cents
+            peak = max(peak, running)
+            fall = max(fall, peak - running)
+        want[account_id] = (len(rows), sum(cents > 0 for *_, cents in rows), running / 100, fall / 100)
+    got = fills.account_performance(spark, data_dir).collect()
+    assert {r.account_id: (r.trades, r.wins, r.profit, r.max_drawdown) for r in got} == want and want
+
+
 def test_reconcile_positions(spark):
     ups = [update(1, 7, "A", qty=5.0), update(2, 7, "A", qty=5.0), update(3, 7, "B", qty=2.0, side="sell", intent=None),
            update(4, 7, "C", qty=1.0, symbol="SAME"), update(5, 7, "D", qty=4.0, symbol="LOG")]

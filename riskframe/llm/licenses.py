@@ -1,10 +1,10 @@
 """Find licence notices in texts, also when some of their words were changed.
 
-All pairs of neighbouring words of the notices form an inverted index. Places with enough
-points in the alignment with a notice have two matched words next to each other, so they
-always meet the index. The text is then aligned with the notice around the meeting
-points, as far as a place can reach from there, which gives the matched share of the
-notice and its place in the text.
+Fingerprints of the notices form an inverted index: of all runs of two words, the one with
+the smallest hash in every window. The window is as long as the run of words that a place
+keeps unchanged, so every place meets the index. The text is then aligned with the notice
+around the meeting points, as far as a place can reach from there, which gives the matched
+share of the notice and its place in the text.
 """
 
 from __future__ import annotations
@@ -28,6 +28,16 @@ def least_points(size: int, least: int) -> int:
     return size - least + 2 if size - least + 2 <= least else 1
 
 
+def unbroken(size: int, least: int) -> int:
+    """Words of the notice that a place keeps in a row, if it differs in no more spots than words may be missing."""
+    return -(-least // (size - least + 1))
+
+
+def winnow(slots: np.ndarray, window: int) -> np.ndarray:
+    """Where the smallest hash of every ``window`` neighbours lies; of equal ones, the first."""
+    return np.unique(np.lib.stride_tricks.sliding_window_view(slots, window).argmin(axis=1) + np.arange(len(slots) - window + 1))
+
+
 def align(notice: np.ndarray, text: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """Places of ``text`` that match ``least`` words of the notice or more, none overlapping.
 
@@ -81,20 +91,28 @@ def license_notices(
 ) -> DataFrame:
     """Every place where a text holds a notice.
 
+    A place has ``least_coverage`` of the notice's words, in their order, and somewhere as many
+    of them in a row as :func:`unbroken` says.
+
     Returns ``id_col, license, coverage`` (matched share of the notice's words), ``start``
     and ``end`` (characters of the text, end exclusive). Words are runs of letters, digits
     and underscores in any case. Null and empty texts hold none, notices without words are in no text.
     A notice that occurs twice gives two rows, as do repeated input rows. ``notices`` are
     given in the program and go to every task.
     """
-    hasher, index, hashes_of, kinds_of, least_of = ShingleHasher(), defaultdict(list), {}, {}, {}
+    hasher, index, hashes_of, kinds_of, least_of, runs_of = ShingleHasher(), defaultdict(list), {}, {}, {}, {}
     for name, text in notices.items():
         words, hashes = hasher.words(text)
         hashes_of[name], kinds_of[name] = hashes, frozenset(words)
         least_of[name] = max(1, len(words) - missable(len(words), least_coverage))
-        run = 2 if least_points(len(words), least_of[name]) > 1 else 1
-        for at, slot in enumerate(hasher.shingles(hashes, run).tolist()):
-            index[run, slot].append((name, at))
+        if not words:
+            continue
+        in_a_row = unbroken(len(words), least_of[name])
+        runs_of[name] = in_a_row, hasher.shingles(hashes, in_a_row)
+        run = min(2, in_a_row)
+        slots = hasher.shingles(hashes, run)
+        for at in winnow(slots, in_a_row - run + 1).tolist():
+            index[run, int(slots[at])].append((name, at))
     known = np.zeros(MAP_BITS >> 6, dtype=bool)  # a quick look before the index
     known[[slot >> 6 for _, slot in index]] = True
     index, runs = dict(index), sorted({run for run, _ in index})
@@ -121,7 +139,10 @@ def license_notices(
                 begin, end = open_.pop()
                 found = align(notice, hashes[begin:end], least)
                 spans = spans or [m.span() for m in WORD.finditer(text)]
+                in_a_row, own_runs = runs_of[name]
                 for matches, first, last in found:
+                    if not np.isin(hasher.shingles(hashes[begin + first : begin + last + 1], in_a_row), own_runs).any():
+                        continue
                     yield name, matches / len(notice), spans[begin + first][0], spans[begin + last][1]
                 if found:  # what lies between them may hold places that overlapped a better one
                     taken = sorted((begin + first, begin + last + 1) for _, first, last in found)

@@ -98,16 +98,21 @@ def license_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token totals of the corpus by source, language and tokenizer, without withdrawn documents.
 
-    The first batch adds every document, the second takes out those labelled toxic. The
-    vocabularies lie in the folder that the environment variable TOKENIZER_DIR names.
+    The first batch adds every document with a guess of its tokens, the second revises the
+    guesses to counts, the third takes out documents labelled toxic. The vocabularies
+    lie in the folder that the environment variable TOKENIZER_DIR names.
     """
     toxic = table(spark, data_dir, "labels").where("toxic = 1").select("doc_id")
     vocabularies = [os.path.join(os.environ["TOKENIZER_DIR"], f"{v}.tiktoken") for v in ("byte_bpe_50k", "byte_bpe_multi_50k")]
-    counts = saved(token_rollups.document_tokens(table(spark, data_dir, "documents"), vocabularies))
+    docs = table(spark, data_dir, "documents")
+    guesses = token_rollups.estimated_tokens(docs, vocabularies)
+    counts = saved(token_rollups.document_tokens(docs, vocabularies))
+    added, removed = F.lit(1).alias("sign"), F.lit(-1).alias("sign")
     path = fresh_work_dir(spark, "token-totals")
     batches = {
-        "arrivals": counts.withColumn("sign", F.lit(1)),
-        "withdrawals": counts.join(toxic, "doc_id", "left_semi").withColumn("sign", F.lit(-1)),
+        "arrivals": guesses.select("*", added),
+        "revisions": guesses.select("*", removed).union(counts.select("*", added)),
+        "withdrawals": counts.join(toxic, "doc_id", "left_semi").select("*", removed),
     }
     for name, changes in batches.items():
         token_rollups.commit_batch(token_rollups.signed_totals(changes), path, name)

@@ -57,6 +57,13 @@ def document_tokens(docs: DataFrame, vocabularies: list[str], id_col: str = "doc
     return docs.select(id_col, "source", "lang", F.explode(F.array(*counts)).alias("count")).select(id_col, "source", "lang", "count.*")
 
 
+def estimated_tokens(docs: DataFrame, vocabularies: list[str], id_col: str = "doc_id", bytes_a_token: int = 4) -> DataFrame:
+    """What :func:`document_tokens` returns, guessed from the length of each text, for totals before the texts are cut."""
+    names = F.array(*(F.lit(os.path.basename(path).removesuffix(".tiktoken")) for path in vocabularies))
+    guess = F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / bytes_a_token)
+    return docs.select(id_col, "source", "lang", F.explode(names).alias("tokenizer"), guess.alias("tokens"))
+
+
 def signed_totals(changes: DataFrame) -> DataFrame:
     """Sum changes into one delta per source, language and tokenizer.
 

@@ -147,9 +147,9 @@ def write_contract_catalog(spark: SparkSession, contracts_path: str, out_path: s
 
 
 def write_update_history(updates_df: DataFrame, out_path: str) -> None:
-    """Merge deduplicated updates into the history table, by UTC event date."""
+    """Add updates that the history table lacks, by UTC event date."""
     history = updates.with_event_date(updates.clean_trade_updates(updates_df))
-    sinks.merge_by_key(history, out_path, ["update_id"], ["event_date"])
+    sinks.insert_new(history, out_path, ["update_id"], ["event_date"])
 
 
 def record_pending_orders(spark: SparkSession, data_dir: str, out_path: str) -> None:
@@ -197,9 +197,9 @@ def maintain_pending_book(
     new_pending = fills.pending_columns(fills.pending_orders(accepted_plans, acks))
     priced = fills.opening_fills(updates_df).filter(F.col("fill_price").isNotNull())
     # Consumed keys are a deletion set partitioned by fill date, so an increment
-    # rewrites only its own dates; a key seen on two dates is harmless there.
+    # reads only its own dates; a key seen on two dates is harmless there.
     consumed_now = priced.select(*ORDER_KEY, utc_date(F.col("event_ts")).alias("fill_date"))
-    sinks.merge_by_key(consumed_now, consumed_path, [*ORDER_KEY, "fill_date"], ["fill_date"])
+    sinks.insert_new(consumed_now, consumed_path, [*ORDER_KEY, "fill_date"], ["fill_date"])
     sinks.merge_by_key(new_pending, book_path, ORDER_KEY)
 
 

@@ -8,8 +8,9 @@ same batch again, or a replayed micro-batch, replaces rows with equal keys and n
 duplicates them. Partition columns must be a function of the key; a table without any
 is partitioned by a hash of the key.
 
-The outbox of order requests is a log instead: writes append to it, and readers take the
-newest row of each request.
+Rows that never change once written, such as events, need no merge: ``insert_new`` appends
+those whose key the table lacks. The outbox of order requests is a log: writes append to it,
+and readers take the newest row of each request.
 """
 
 from __future__ import annotations
@@ -73,6 +74,27 @@ def merge_by_key(updates: DataFrame, path: str, keys: Sequence[str], partition_b
         batch.unpersist()
 
 
+def insert_new(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str]) -> None:
+    """Append the rows whose key the table at ``path`` lacks; the first row of a key stays.
+
+    No earlier file is changed, and of earlier rows only the keys in the touched partitions are
+    read. A write that was lost half-way is completed by writing the same rows again. Keys
+    must not be null, and partition columns must be a function of the key.
+    """
+    keys, partition_by = list(keys), list(partition_by)
+    new = rows.dropDuplicates(keys)
+    existing = read_existing(rows.sparkSession, path, rows.schema)
+    if existing is None:
+        write_partitions(new, path, partition_by, "append")
+        return
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        known = _touched_partitions(existing, new, partition_by).select(*keys)
+        write_partitions(new.join(known, keys, "left_anti"), path, partition_by, "append")
+    finally:
+        new.unpersist()
+
+
 def write_partitions(rows: DataFrame, path: str, partition_by: list[str], mode: str) -> None:
     """Write few files for each partition, replacing only partitions that have rows."""
     together = rows.hint("rebalance", *(F.col(c) for c in partition_by))

@@ -2,8 +2,8 @@
 
 Every job writes through ``foreachBatch`` into idempotent sinks and keeps its
 progress in a checkpoint, so a restart resumes from the last committed
-micro-batch and a replayed batch rewrites the same rows instead of adding
-copies. Stateless transformations are the batch operators themselves.
+micro-batch and a replayed batch adds no copies. No batch rewrites the files of
+an earlier one. Stateless transformations are the batch operators themselves.
 
 The ``stream_*`` query functions run a job to completion over the input
 available now (``trigger(availableNow=True)``) and return its output table.
@@ -30,6 +30,10 @@ from riskframe.streaming.sources import INGESTED_AT, read_stream, stamp_ingestio
 
 DEFAULT_LATENESS = "7 days"
 ORDER_KEY = ["account_id", "order_id"]
+STATUS_SCHEMA = (
+    "account_id long, order_id string, last_event string, last_status string, last_event_ts timestamp, "
+    "events long, filled boolean"
+)
 EXCEPTION_SCHEMA = (
     "update_id long, account_id long, order_id string, symbol string, event_ts timestamp, "
     "fill_price double, match_status string, held_seconds double"
@@ -68,7 +72,7 @@ def update_feed_stream(spark, data_dir, run: StreamRun, max_files_per_trigger=No
     feed = updates.with_event_date(updates.update_feed(source))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sinks.merge_by_key(batch, run.table("update_feed"), ["update_id"], ["event_date"])
+        sinks.insert_new(batch, run.table("update_feed"), ["update_id"], ["event_date"])
 
     return _run(feed, run, sink, available_now)
 
@@ -83,7 +87,7 @@ def submission_errors_stream(spark, data_dir, run: StreamRun, max_files_per_trig
     errors = reports.failed_submissions(source).withColumn("acked_date", utc_date(F.col("acked_at")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sinks.merge_by_key(batch, run.table("submission_errors"), ["intent_id"], ["acked_date"])
+        sinks.insert_new(batch, run.table("submission_errors"), ["intent_id"], ["acked_date"])
 
     return _run(errors, run, sink, available_now)
 
@@ -97,8 +101,9 @@ def order_entry_stream(spark, data_dir, run: StreamRun, max_files_per_trigger=No
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        rejects = planning.rejected(batch).select("intent_id", "account_id", "reject_reason")
-        sinks.merge_by_key(rejects, run.table("quarantined_tickets"), ["intent_id"])
+        block = F.floor(F.col("intent_id") / F.lit(sinks.INTENT_BLOCK_SIZE)).alias(sinks.OUTBOX_BLOCK)
+        rejects = planning.rejected(batch).select("intent_id", "account_id", "reject_reason", block)
+        sinks.insert_new(rejects, run.table("quarantined_tickets"), ["intent_id"], [sinks.OUTBOX_BLOCK])
         sinks.write_order_requests(planning.entry_orders(batch), run.table("outbox"))
         batch.unpersist()
 
@@ -111,7 +116,8 @@ def order_status_stream(spark, data_dir, run: StreamRun, lateness: str = DEFAULT
 
     Redelivered updates are dropped within ``lateness`` of their first arrival
     (ingestion time), then a streaming aggregation keeps one running record
-    per order; each batch upserts the orders it changed.
+    per order. Each batch appends the records that it changed; ``read_order_status``
+    takes the latest of each order.
     """
     source = stamp_ingestion(read_stream(spark, data_dir, "trade_updates", max_files_per_trigger))
     distinct = source.withWatermark(INGESTED_AT, lateness).dropDuplicatesWithinWatermark(
@@ -140,7 +146,7 @@ def order_status_stream(spark, data_dir, run: StreamRun, lateness: str = DEFAULT
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sinks.merge_by_key(batch, run.table("order_status"), ORDER_KEY)
+        batch.write.mode("append").parquet(run.table("order_status"))
 
     writer = (
         status.writeStream.outputMode("update")
@@ -153,6 +159,17 @@ def order_status_stream(spark, data_dir, run: StreamRun, lateness: str = DEFAULT
     return query
 
 
+def read_order_status(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The latest state of every order that a run has seen.
+
+    An order's count of events only grows, so its latest record has the highest count. Records
+    that a replayed batch wrote again are equal.
+    """
+    records = sinks.read_table(spark, run.table("order_status"), STATUS_SCHEMA)
+    latest = records.groupBy(*ORDER_KEY).agg(F.max_by(F.struct(*updates.STATUS_COLUMNS), "events").alias("latest"))
+    return latest.select("latest.*")
+
+
 # ---- fill matching -----------------------------------------------------------
 
 
@@ -360,7 +377,7 @@ def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order status maintained by the streaming job over all updates available now."""
     run = _fresh(spark, "stream-order-status")
     order_status_stream(spark, data_dir, run)
-    return spark.read.parquet(run.table("order_status")).select(*updates.STATUS_COLUMNS)
+    return read_order_status(spark, run)
 
 
 def stream_submission_errors(spark: SparkSession, data_dir: str) -> DataFrame:

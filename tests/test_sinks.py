@@ -41,6 +41,19 @@ def test_merge_without_partition_columns(spark, scratch):
     assert _rows(spark.read.parquet(path).select("k", "v")) == [(1, "a"), (2, "B"), (3, "c")]
 
 
+def test_insert_new_completes_a_half_written_batch(spark, scratch):
+    path = os.path.join(scratch, "t")
+    schema = "k long, v string, p long"
+    rows = spark.createDataFrame([(1, "a", 10), (2, "b", 10), (2, "b", 10), (3, "c", None)], schema)
+    sinks.insert_new(rows.limit(1), path, ["k"], ["p"])
+    for _ in range(2):
+        sinks.insert_new(rows, path, ["k"], ["p"])
+        assert sorted(r.k for r in spark.read.parquet(path).collect()) == [1, 2, 3]
+    sinks.insert_new(spark.createDataFrame([(1, "changed", 10), (4, "d", 20)], schema), path, ["k"], ["p"])
+    sinks.insert_new(rows.limit(0), path, ["k"], ["p"])
+    assert {r.k: r.v for r in spark.read.parquet(path).collect()} == {1: "a", 2: "b", 3: "c", 4: "d"}
+
+
 def test_failed_write_keeps_old_rows(spark, scratch):
     path = os.path.join(scratch, "t")
     rows = spark.range(100).select(F.col("id").alias("k"), F.lit(10).alias("v"))

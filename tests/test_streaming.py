@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import pathlib
 
 from pyspark.sql import functions as F
 
@@ -15,6 +16,12 @@ from tests.rows import T0, ack, intent, update
 from tests.table_files import write_part, write_tables
 
 
+def data_files(folder: str) -> dict[str, int]:
+    """When each table file under a folder was last changed; checkpoints are left out."""
+    found = pathlib.Path(folder).rglob("*.parquet")
+    return {str(p): p.stat().st_mtime_ns for p in found if p.is_file() and "checkpoint" not in p.parts}
+
+
 def test_fill_before_its_pending_row_is_matched(spark, scratch):
     acks = [[ack(2, "O2")], [ack(1, "O1"), ack(3, "O3")]]
     ups = [[update(1, 7, "O1", price=100.5, ts=T0), update(2, 7, "O9", price=1.0)],
@@ -97,15 +104,18 @@ def test_feed_and_status_streams_resume_after_restart(spark, scratch):
     status_run = streams.StreamRun(os.path.join(scratch, "status"))
     streams.update_feed_stream(spark, scratch, feed_run)
     streams.order_status_stream(spark, scratch, status_run)
+    before = data_files(feed_run.root) | data_files(status_run.root)
     # a late cancel (older event time) and a redelivered fill arrive after the restart
     late = [update(3, 7, "O1", event="canceled", ts=T0 + dt.timedelta(hours=1)),
             update(2, 7, "O1", event="fill", price=100.0, ts=T0 + dt.timedelta(hours=2))]
     write_part("trade_updates", late, os.path.join(scratch, "trade_updates.parquet", "part-100.parquet"))
     streams.update_feed_stream(spark, scratch, feed_run)
     streams.order_status_stream(spark, scratch, status_run)
+    after = data_files(feed_run.root) | data_files(status_run.root)
+    assert before and before.items() <= after.items(), "a later batch changed files of an earlier one"
     feed = spark.read.parquet(feed_run.table("update_feed"))
     assert sorted(r.update_id for r in feed.collect()) == [1, 2, 3]
-    (status,) = spark.read.parquet(status_run.table("order_status")).collect()
+    (status,) = streams.read_order_status(spark, status_run).collect()
     assert (status.last_event, status.events, status.filled) == ("fill", 3, True)
 
 

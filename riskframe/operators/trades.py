@@ -1,21 +1,24 @@
 """What positions earned, from the fill history: first in, first out.
 
 Quantities add up as decimals, so that fractional parts of an order leave no
-rounding dust open. Work is keyed by account and symbol; a busy account's fills
-are spread over its symbols.
+rounding dust open. Work is keyed by account, symbol and day; only daily totals are
+carried over from day to day.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.numeric import round2, safe_divide
+from riskframe.functions.numeric import round2, safe_divide, utc_date
 from riskframe.functions.orders import OPTION_MULTIPLIER
 from riskframe.operators.fills import CLOSING_INTENTS, OPENING_INTENTS, ORDER_KEY
 
 OPTION_SYMBOL = r"[0-9]{6}[CP][0-9]{8}$"
 QTY = "decimal(28,9)"
+NO_DAY = dt.date(1000, 1, 1)
 
 
 def symbol_multiplier(symbol: Column) -> Column:
@@ -48,6 +51,51 @@ def _first_fills(updates: DataFrame) -> DataFrame:
     )
 
 
+def _end_to_end(fills: DataFrame) -> DataFrame:
+    """Fills with ``upto``, where their quantity ends on the scale of their book, and ``day_end``.
+
+    Closing quantity beyond what is open at the time takes no room. ``day_end`` is the first
+    total, of those that a day's opening fills end at, which reaches ``upto``. Fills are put in
+    order within their day. Only one row for each day is put in order for a whole book.
+    """
+    opens, none = F.col("opens"), F.lit(0).cast(QTY)
+    units = F.coalesce("units", none)
+    in_day = Window.partitionBy("book", "day").orderBy("event_ts", "update_id").rowsBetween(Window.unboundedPreceding, 0)
+    running = (
+        fills.withColumn("day", F.coalesce(utc_date(F.col("event_ts")), F.lit(NO_DAY)))
+        .withColumn("opened", F.sum(F.when(opens, units).otherwise(none)).over(in_day).cast(QTY))
+        .withColumn("asked", F.sum(F.when(opens, none).otherwise(units)).over(in_day).cast(QTY))
+        .withColumn("room", F.min(F.when(~opens, F.col("opened") - F.col("asked"))).over(in_day).cast(QTY))
+    )
+    earlier = Window.partitionBy("book").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        running.groupBy("book", "day")
+        .agg(F.max("opened").alias("opened"), F.max("asked").alias("asked"), F.min("room").alias("room"))
+        .withColumn("opened_before", F.coalesce(F.sum("opened").over(earlier), none).cast(QTY))
+        .withColumn("asked_before", F.coalesce(F.sum("asked").over(earlier), none).cast(QTY))
+        .withColumn("room", (F.col("opened_before") - F.col("asked_before") + F.col("room")).cast(QTY))
+        .withColumn("room_before", F.least(F.min("room").over(earlier), none))
+        .withColumn("end", (F.col("opened_before") + F.col("opened")).cast(QTY))
+        .withColumn("ends", F.collect_set("end").over(Window.partitionBy("book")))
+    )
+    # A day's closing fills need only the ends between where the first starts and the last stops.
+    first = F.col("asked_before") + F.col("room_before")
+    last = F.col("asked_before") + F.col("asked") + F.least("room_before", "room")
+    top = F.array_min(F.filter("ends", lambda end: end >= last))
+    carried = days.select(
+        "book", "day", "opened_before", "asked_before", "room_before", "end",
+        F.filter("ends", lambda end: (end >= first) & (end <= top)).alias("ends"),
+    )
+    room = F.least("room_before", F.col("opened_before") - F.col("asked_before") + F.col("room"))
+    upto = F.when(opens, F.col("opened_before") + F.col("opened")).otherwise(F.col("asked_before") + F.col("asked") + room)
+    reached = F.array_min(F.filter("ends", lambda end: end >= F.col("upto")))
+    return (
+        running.join(carried, ["book", "day"])
+        .withColumn("upto", upto.cast(QTY))
+        .select(*fills.columns, "upto", F.when(opens, F.col("end")).otherwise(reached).alias("day_end"))
+    )
+
+
 def trade_results(updates: DataFrame) -> DataFrame:
     """One row per opening order: how much of it was closed, when, and the profit so far.
 
@@ -55,32 +103,45 @@ def trade_results(updates: DataFrame) -> DataFrame:
     scale each. Where an opened and a closed stretch overlap, that fill closed that
     order. Closing quantity beyond what is open at the time is dropped, which keeps
     the closed total at or below the opened one. Everything is running totals over
-    sorted fills; no fill is compared with every other.
+    sorted fills; no fill is compared with every other. The scale is cut where the opening
+    fills of a day end, so that no task sorts all fills of a busy symbol.
     """
-    book = ["account_id", "symbol", "is_long"]
-    so_far = Window.partitionBy(*book).orderBy("event_ts", "update_id").rowsBetween(Window.unboundedPreceding, 0)
     opens = F.col("opens")
-    totals = (
-        _first_fills(updates)
-        .withColumn("opened", F.sum(F.when(opens, F.col("units")).otherwise(0)).over(so_far))
-        .withColumn("asked", F.sum(F.when(opens, 0).otherwise(F.col("units"))).over(so_far))
-        .withColumn("room", F.min(F.when(~opens, F.col("opened") - F.col("asked"))).over(so_far))
-        .withColumn("upto", F.when(opens, F.col("opened")).otherwise(F.col("asked") + F.least("room", F.lit(0))))
-    )
+    fills = _first_fills(updates).withColumn("book", F.struct("account_id", "symbol", "is_long"))
+    totals = _end_to_end(fills)
     # Read from the far end, the last opening and the last closing fill seen own the stretch that ends here.
-    order = [F.desc("upto"), F.desc("event_ts"), F.desc("update_id")]
-    backwards = Window.partitionBy(*book).orderBy(*order)
+    backwards = Window.partitionBy("book", "day_end").orderBy(F.desc("upto"), F.desc("event_ts"), F.desc("update_id"))
     seen = backwards.rowsBetween(Window.unboundedPreceding, 0)
+    by_end = Window.partitionBy("book").orderBy("day_end")
+    closing = F.struct("upto", "event_ts", "update_id", "price")
+    pieces = (
+        totals.groupBy("book", "day_end")
+        .agg(F.min(F.when(~opens, closing)).alias("first_close"))
+        .select(
+            "book",
+            "day_end",
+            F.coalesce(F.lag("day_end").over(by_end), F.lit(0).cast(QTY)).alias("start"),
+            F.min("first_close").over(by_end.rowsBetween(1, Window.unboundedFollowing)).alias("next_close"),
+        )
+    )
     opening = F.struct("order_id", "side", "event_ts", "price", "qty", "units")
-    stretches = totals.select(
-        *book,
-        F.last(F.when(opens, opening), ignorenulls=True).over(seen).alias("open"),
-        F.last(F.when(~opens, F.struct("event_ts", "price")), ignorenulls=True).over(seen).alias("close"),
-        (F.col("upto") - F.coalesce(F.lead("upto").over(backwards), F.lit(0))).alias("part"),
-    ).filter(F.col("open").isNotNull())
+    stretches = (
+        totals.withColumn("open", F.last(F.when(opens, opening), ignorenulls=True).over(seen))
+        .withColumn("close", F.last(F.when(~opens, closing), ignorenulls=True).over(seen))
+        .withColumn("below", F.lead("upto").over(backwards))
+        .join(pieces, ["book", "day_end"])
+        .where("open is not null")
+        .select(
+            "book.*",
+            "day_end",
+            "open",
+            F.coalesce("close", "next_close").alias("close"),
+            (F.col("upto") - F.coalesce("below", "start")).alias("part"),
+        )
+    )
     closed = F.col("close").isNotNull() & (F.col("part") > 0)
     gain = F.col("part").cast("double") * (F.col("close.price") - F.col("open.price"))
-    per_order = stretches.groupBy("account_id", "symbol", "is_long", "open").agg(
+    per_order = stretches.groupBy("account_id", "symbol", "is_long", "day_end", "open").agg(
         F.coalesce(F.sum(F.when(closed, F.col("part"))), F.lit(0)).alias("closed"),
         F.max(F.when(closed, F.col("close.event_ts"))).alias("last_close"),
         F.coalesce(F.sum(F.when(closed, gain)), F.lit(0.0)).alias("gain"),

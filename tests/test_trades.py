@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 from collections import defaultdict, deque
 
 from pyspark.sql import functions as F
@@ -41,11 +43,10 @@ def test_short_options_earn_when_the_price_falls(spark):
     assert (row.closed_qty, row.closed_at, row.profit) == (1.0, None, 200.0)
 
 
-def test_results_match_a_plain_queue(spark, data_root):
-    """The running totals give what walking through the fills with a queue gives."""
-    data_dir = os.path.join(data_root, "sf0.01")
+def assert_like_a_queue(updates, results):
+    """Trade results are what walking through the fills with a queue gives."""
     first = {}
-    rows = Tables(spark, data_dir).trade_updates.where("event = 'fill' and order.filled_avg_price is not null").collect()
+    rows = updates.where("event = 'fill' and order.filled_avg_price is not null").collect()
     for r in sorted(rows, key=lambda r: (r.event_ts, r.update_id)):
         way = r.order.position_intent
         if way:
@@ -68,13 +69,30 @@ def test_results_match_a_plain_queue(spark, data_root):
             queue[0][1] -= part
             if queue[0][1] <= 0:
                 queue.popleft()
-    got = {(r.account_id, r.order_id): r for r in fills.trade_results(spark, data_dir).collect()}
+    got = {(r.account_id, r.order_id): r for r in results.collect()}
     assert got.keys() == want.keys() and any(q for q, _ in want.values())
     for key, (qty, gain) in want.items():
         multiplier = 100 if len(got[key].symbol) > 15 else 1
         assert abs(got[key].closed_qty - qty) < 1e-6 and abs(got[key].profit - gain * multiplier) < 0.0051
 
 
+def test_results_match_a_plain_queue(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    assert_like_a_queue(Tables(spark, data_dir).trade_updates, fills.trade_results(spark, data_dir))
+
+
+def test_positions_stay_open_over_many_days(spark):
+    """Days without openings, closings that reach back over days, and fills of nothing."""
+    rng, ups = random.Random(5), []
+    for n in range(600):
+        hours = rng.randrange(24 * 30)
+        opening = rng.random() < (0.9 if hours // 24 % 7 < 3 else 0.1)
+        more = {"price": rng.choice([1.0, 2.5, 4.0]), "qty": rng.choice([0.0, 0.5, 1.0, 8.0]), "ts": T0 + dt.timedelta(hours=hours)}
+        ups.append(update(n, 7, f"O{n}", **more) if opening else closing(n, f"O{n}", **more))
+    updates = frame(spark, "trade_updates", ups)
+    assert_like_a_queue(updates, trades.trade_results(updates))
+
+
 def test_account_performance(spark):
     ups = []
     for n, price in enumerate((12.0, 9.0, 6.0, 11.0)):  # profits 2, -1, -4, 1

@@ -22,7 +22,38 @@ URL_RULES = [
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 ]
-BLOCKED_HOST_WORDS = [("block", word) for word in ("casino", "farm", "pills", "porn", "spam")]
+# Names of sites that hold no prose worth learning from: a word that each has, and how it stands in the name.
+BLOCKED_SITES = {
+    # advertisements and trackers
+    "ads": "ads",
+    "adserver": "adserver",
+    "clicktrack": "clicktrack",
+    "popunder": "popunder",
+    # adult content
+    "adult": "adult-(x+|cams?|chat|dating|films?|movies?|sex|toys|tube|videos?)",
+    "escorts": "escorts",
+    "porn": "porn",
+    "porno": "porno",
+    "webcam": "(adult|live|sex)-webcam",
+    "xxx": "xxx",
+    # gambling
+    "bets": "(free|live|online|sports?)-bets",
+    "betting": "(free|live|online|sports?)-betting",
+    "casino": "casino",
+    "casinos": "casinos",
+    "jackpot": "(big|mega|win)-jackpot",
+    "slots": "(free|online|play)-slots",
+    # medicines and loans by junk mail
+    "loans": "(fast|instant|payday|quick)-loans",
+    "pharmacy": "(cheap|discount|online)-pharmacy",
+    "pills": "(buy|cheap|diet|discount|online)-pills",
+    "viagra": "viagra",
+    # pages made for search engines, and stolen software
+    "farm": "(article|content|link|spam)-farm",
+    "spam": "spam",
+    "backlinks": "(buy|cheap|free)-backlinks",
+    "warez": "warez",
+}
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,7 +116,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each web page's address is allowed, and by which rule."""
-    rules = url_rules.prefix_rules(spark, URL_RULES).union(url_rules.host_word_rules(spark, BLOCKED_HOST_WORDS))
+    sites = [("block", word, pattern) for word, pattern in BLOCKED_SITES.items()]
+    rules = url_rules.prefix_rules(spark, URL_RULES).union(url_rules.host_pattern_rules(spark, sites))
     judged = url_rules.judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 

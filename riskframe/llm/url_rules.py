@@ -62,14 +62,18 @@ def prefix_rules(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataF
     )
 
 
-def host_word_rules(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:
-    """Rules ``(verdict, word)`` that fit hosts with that word between dots or hyphens; prefix rules go before."""
-    return _rules(spark, rules, "verdict", "word").select(
+def host_pattern_rules(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
+    """Rules ``(verdict, word, pattern)`` that fit hosts with such words between dots or hyphens.
+
+    ``pattern`` is a regular expression for one or more whole words, and ``word`` is one that
+    every match has. Prefix rules go before.
+    """
+    return _rules(spark, rules, "verdict", "word", "words").select(
         F.lit(None).cast("string").alias("rule"),
         "verdict",
-        F.concat(F.lit(r"^[^/]*[.-]"), F.col("word"), F.lit(r"([.-]|/|$)")).alias("pattern"),
+        F.concat(F.lit(r"^[^/]*[.-]("), F.col("words"), F.lit(r")([.-]|/|$)")).alias("pattern"),
         F.array("word").alias("literals"),
-        F.length("word").alias("rank"),
+        F.length("words").alias("rank"),
     )
 
 

@@ -16,7 +16,7 @@ from riskframe.llm import (
     decontamination, exact_dedup, licenses, mixing, quality, quotes, repeated_spans, simhash, token_rollups, url_rules,
 )
 from riskframe.llm.license_notices import NOTICES
-from riskframe.llm.queries import exact_copies, source_mix
+from riskframe.llm.queries import exact_copies, page_verdicts, source_mix
 
 SCHEMA = "doc_id long, text string, source string, id string, size string, slot string, content string, item string"
 WORDS = "the quick brown fox jumps over lazy dogs while Éva señor reads old books near a quiet river bank today".split()
@@ -237,15 +237,27 @@ def test_urls(spark):
         "http://A.Example.org/es/1?x": "block", "https://example.org/en/12": "block", "https://example.org/en/2": "allow",
         "http://notexample.org/es/": "allow", "http://x.com/de/": "block", "http://x.com#/de/": "allow", "x.com/de/": "allow",
         None: "allow", "": "allow", "http://cheap-pills.net/": "block",
+        "http://www.buy-pills.com": "block", "http://pills.net/": "allow", "http://x.net/cheap-pills": "allow",
     }
     rules = url_rules.prefix_rules(spark, [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("block", "com/de/")])
-    rules = rules.union(url_rules.host_word_rules(spark, [("block", "pills")]))
+    rules = rules.union(url_rules.host_pattern_rules(spark, [("block", "pills", "(buy|cheap)-pills")]))
     pages = spark.createDataFrame([(u, "mine") for u in [*urls, *urls]], "url string, rule string")
     judged = url_rules.judge_urls(pages, rules).collect()
     assert len(judged) == 2 * len(urls)
     assert {r.url: r.verdict for r in judged} == urls
 
 
+def test_only_junk_sites_are_blocked_by_name(spark, scratch):
+    hosts = {
+        "m.adult-x.net": "block", "ads.x.net": "block", "free-bets.com": "block", "my-link-farm.net": "block", "casino.x.net": "block",
+        "adult-education.net": "allow", "hill-farm.net": "allow", "alphabets.com": "allow", "student-loans.net": "allow", "x.net/ads": "allow",
+    }
+    pages = spark.createDataFrame([(i, f"http://{host}/") for i, host in enumerate(hosts)], "page_id long, url string")
+    pages.write.parquet(f"{scratch}/pages.parquet")
+    got = {r.page_id: r.verdict for r in page_verdicts(spark, scratch).collect()}
+    assert [got[i] for i in range(len(hosts))] == list(hosts.values())
+
+
 def test_reply_threads(spark):
     # Invented messages.
     rows = [

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from riskframe.operators import trades
 from riskframe.plans import fills, jobs
 from riskframe.sources.tables import Tables, type_positions
-from tests.rows import T0, account, frame, update
+from tests.rows import T0, account, ack, frame, intent, update
+from tests.table_files import write_table, write_tables
 
 
 def closing(update_id, order_id, price, qty, **more):
@@ -170,3 +171,22 @@ def test_stop_renewals_are_written_once(spark, data_root, scratch):
     assert rows.select("intent_id").distinct().count() == rows.count()
     assert counts[0] == counts[1] > 0
     assert rows.filter("qty < 1 or role <> 'exit_renewal' or time_in_force <> 'day' or stop_price is null").isEmpty()
+
+
+def test_renewed_stops_cover_what_is_still_open(spark, scratch):
+    """One option position for each case: in part closed, closed, expired today, expiring tomorrow, never listed."""
+    names = ["PART", "DONE", "TODAY", "LATER", "UNLISTED"]
+    symbol = {name: f"{name}310307C00100000" for name in names}
+    ups = []
+    for n, name in enumerate(names, 1):
+        ups.append(update(n, 7, f"O{n}", price=5.0, qty=3.0, symbol=symbol[name]))
+    ups.append(update(11, 7, "C1", price=6.0, qty=1.5, intent="sell_to_close", side="sell", symbol=symbol["PART"]))
+    ups.append(update(12, 7, "C2", price=6.0, qty=3.0, intent="sell_to_close", side="sell", symbol=symbol["DONE"]))
+    write_tables(scratch, [[ack(n, f"O{n}") for n in range(1, 6)]], [ups])
+    write_table(scratch, "order_intents", [[intent(n, 7, symbol[name], "buy", 4.5, 5.0, True) for n, name in enumerate(names, 1)]])
+    ends = {"PART": 1, "DONE": 1, "TODAY": 0, "LATER": 1}
+    listed = [(n, symbol[name], name, "call", T0.date() + dt.timedelta(days=days), 100.0) for n, (name, days) in enumerate(ends.items())]
+    write_table(scratch, "option_contracts", [listed])
+    rows = jobs.renew_option_stops(spark, scratch).collect()
+    assert {(r.symbol, r.qty) for r in rows} == {(symbol["PART"], 1), (symbol["LATER"], 3), (symbol["UNLISTED"], 3)}
+    assert {(r.as_of_date, r.role, r.side, r.stop_price) for r in rows} == {(T0.date(), "exit_renewal", "sell", 4.5)}

@@ -248,6 +248,7 @@ def test_urls(spark):
 
 
 def test_only_junk_sites_are_blocked_by_name(spark, scratch):
+    # Site names made up for the test.
     hosts = {
         "m.adult-x.net": "block", "ads.x.net": "block", "free-bets.com": "block", "my-link-farm.net": "block", "casino.x.net": "block",
         "adult-education.net": "allow", "hill-farm.net": "allow", "alphabets.com": "allow", "student-loans.net": "allow", "x.net/ads": "allow",

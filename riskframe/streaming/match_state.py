@@ -1,12 +1,16 @@
 """Per-order matching state for the fill stream.
 
-Each ``(account_id, order_id)`` key holds one small state record:
+Each ``(account_id, order_id)`` key has one small state record:
 
 * EARLY   - fills arrived before the order's pending row; they are held.
 * WAITING - the pending row is known and no priced opening fill yet.
 * DONE    - a priced opening fill consumed the order.
 
-``make_state_function`` can also expire WAITING records (off by default).
+The state functions can also expire WAITING records (off by default).
+
+A call from Spark into Python costs far more than matching an order, so the stream groups
+orders into blocks by a hash of their key, and one call moves all orders of a block that have news
+(``make_block_function``). ``make_state_function`` does the same for a stream grouped by order.
 
 A pending row moves EARLY or empty state to WAITING (classifying held fills),
 a priced fill moves WAITING to DONE. Within a micro-batch pending rows apply
@@ -38,7 +42,8 @@ OUTPUT_SCHEMA = (
     "update_id long, account_id long, order_id string, match_status string, symbol string, "
     "event_ts_us long, fill_price double, ingested_ms long, intent_id long"
 )
-STATE_SCHEMA = "phase string, pending string, held string, seen string"
+# One block: the records of its orders, and the fills that it holds, each with its order's key.
+BLOCK_SCHEMA = "orders string, held string"
 OUTPUT_COLUMNS = [c.strip().split(" ")[0] for c in OUTPUT_SCHEMA.split(",")]
 
 
@@ -84,8 +89,44 @@ def _classify(fills: list[dict], already_done: bool) -> tuple[list[str], bool]:
     return statuses, done
 
 
+def _advance(key, order: dict | None, records: list[dict]) -> tuple[dict, list[dict]]:
+    """Apply an order's new events to its record; return the new record and the rows to emit."""
+    order = order or {"phase": None, "pending": None, "held": [], "seen": []}
+    pending, held, seen = order["pending"], order["held"], set(order["seen"])
+
+    pend_rows = [r for r in records if r["kind"] == "pending"]
+    new_fills = []
+    for r in records:
+        if r["kind"] == "fill" and r["update_id"] not in seen:
+            seen.add(r["update_id"])
+            new_fills.append(_pick(r, FILL_FIELDS))
+    new_fills.sort(key=lambda f: (f["event_ts_us"], f["update_id"]))
+    out: list[dict] = []
+
+    if pending is None and pend_rows:
+        pending = _pick(pend_rows[0], PENDING_FIELDS)
+        todo = sorted(held + new_fills, key=lambda f: (f["event_ts_us"], f["update_id"]))
+        statuses, done = _classify(todo, False)
+        out += _emit(key, todo, statuses, pending)
+        held, phase = [], (DONE if done else WAITING)
+    elif pending is None:
+        held = held + new_fills
+        phase = EARLY
+    else:
+        statuses, done = _classify(new_fills, order["phase"] == DONE)
+        out += _emit(key, new_fills, statuses, pending)
+        phase = DONE if done else WAITING
+    return {"phase": phase, "pending": pending, "held": held, "seen": sorted(seen)}, out
+
+
+def _expiry(phase: str, records: list[dict], lateness_ms: int, pending_expiry_ms: int | None) -> int | None:
+    """When to forget an order that these events have just touched; None for never."""
+    kept_for = lateness_ms if phase in (EARLY, DONE) else pending_expiry_ms
+    return None if kept_for is None else int(max(r["ingested_ms"] for r in records)) + kept_for
+
+
 def make_state_function(lateness_ms: int, pending_expiry_ms: int | None = None):
-    """The ``applyInPandasWithState`` function for a given state lifetime.
+    """The ``applyInPandasWithState`` function of a stream grouped by order.
 
     ``pending_expiry_ms``, when set, also forgets WAITING orders that long
     after they were last touched (off by default: entries are good until
@@ -95,7 +136,7 @@ def make_state_function(lateness_ms: int, pending_expiry_ms: int | None = None):
 
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
-            phase, pending_js, held_js, _ = state.get
+            phase, _, held_js, _ = state.get
             state.remove()
             if phase == EARLY:
                 held = json.loads(held_js)
@@ -103,48 +144,74 @@ def make_state_function(lateness_ms: int, pending_expiry_ms: int | None = None):
             return
 
         records = [r for pdf in batches for r in pdf.to_dict("records")]
+        order = None
         if state.exists:
-            phase, pending_js, held_js, seen_js = state.get
-            pending = json.loads(pending_js) if pending_js else None
-            held = json.loads(held_js) if held_js else []
-            seen = set(json.loads(seen_js)) if seen_js else set()
-        else:
-            phase, pending, held, seen = None, None, [], set()
-
-        pend_rows = [r for r in records if r["kind"] == "pending"]
-        new_fills = []
-        for r in records:
-            if r["kind"] == "fill" and r["update_id"] not in seen:
-                seen.add(r["update_id"])
-                new_fills.append(_pick(r, FILL_FIELDS))
-        new_fills.sort(key=lambda f: (f["event_ts_us"], f["update_id"]))
-        out: list[dict] = []
-
-        if pending is None and pend_rows:
-            pending = _pick(pend_rows[0], PENDING_FIELDS)
-            todo = sorted(held + new_fills, key=lambda f: (f["event_ts_us"], f["update_id"]))
-            statuses, done = _classify(todo, False)
-            out += _emit(key, todo, statuses, pending)
-            held, phase = [], (DONE if done else WAITING)
-        elif pending is None:
-            held = held + new_fills
-            phase = EARLY
-        else:
-            statuses, done = _classify(new_fills, phase == DONE)
-            out += _emit(key, new_fills, statuses, pending)
-            phase = DONE if done else WAITING
-
-        state.update((
-            phase,
-            json.dumps(pending) if pending is not None else None,
-            json.dumps(held),
-            json.dumps(sorted(seen)),
-        ))
-        touched = int(max(r["ingested_ms"] for r in records))
-        if phase in (EARLY, DONE):
-            state.setTimeoutTimestamp(touched + lateness_ms)
-        elif pending_expiry_ms is not None:
-            state.setTimeoutTimestamp(touched + pending_expiry_ms)
+            phase, *saved = state.get
+            order = {"phase": phase} | dict(zip(("pending", "held", "seen"), map(json.loads, saved)))
+        order, out = _advance(key, order, records)
+        state.update((order["phase"], *(json.dumps(order[f]) for f in ("pending", "held", "seen"))))
+        expires = _expiry(order["phase"], records, lateness_ms, pending_expiry_ms)
+        if expires is not None:
+            state.setTimeoutTimestamp(expires)
+        if out:
+            yield _frame(out)
+
+    return step
+
+
+def _load_block(state) -> dict[tuple, dict]:
+    """The records of a block's orders by ``(account_id, order_id)``."""
+    if not state.exists:
+        return {}
+    orders_js, held_js = state.get
+    orders = {
+        (account, order): {"phase": phase, "pending": pending, "held": [], "seen": seen, "expires": expires}
+        for account, order, phase, pending, seen, expires in json.loads(orders_js)
+    }
+    for fill in json.loads(held_js):
+        key = fill.pop("account_id"), fill.pop("order_id")
+        orders[key]["held"].append(fill)
+    return orders
+
+
+def _save_block(state, orders: dict[tuple, dict]) -> None:
+    """Keep a block's orders, and have Spark call again when the first of them expires."""
+    if not orders:
+        state.remove()
+        return
+    records = [[*key, o["phase"], o["pending"], o["seen"], o["expires"]] for key, o in orders.items()]
+    held = [{"account_id": key[0], "order_id": key[1], **fill} for key, o in orders.items() for fill in o["held"]]
+    state.update((json.dumps(records), json.dumps(held)))
+    expiries = [o["expires"] for o in orders.values() if o["expires"] is not None]
+    if expiries:
+        state.setTimeoutTimestamp(min(expiries))
+
+
+def make_block_function(lateness_ms: int, pending_expiry_ms: int | None = None):
+    """The ``applyInPandasWithState`` function of a stream grouped by blocks of orders.
+
+    Every order is matched and forgotten by itself, as by ``make_state_function``. Events name their
+    order in ``account_id`` (as text, which keeps ids exact beside missing ones) and ``order_id``.
+    """
+
+    def step(_, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        orders, news, out = _load_block(state), {}, []
+        if not state.hasTimedOut:
+            for pdf in batches:
+                for values in zip(*(pdf[c].tolist() for c in pdf.columns)):
+                    event = dict(zip(pdf.columns, values))
+                    account = event["account_id"]
+                    key = None if account is None else int(account), event["order_id"]
+                    news.setdefault(key, []).append(event)
+        for key, records in news.items():
+            order, rows = _advance(key, orders.get(key), records)
+            orders[key] = order | {"expires": _expiry(order["phase"], records, lateness_ms, pending_expiry_ms)}
+            out += rows
+        now = state.getCurrentWatermarkMs()
+        for key in [k for k, o in orders.items() if o["expires"] is not None and o["expires"] <= now]:
+            held = orders.pop(key)["held"]
+            out += _emit(key, held, ["unknown_order"] * len(held), None)
+        _save_block(state, orders)
         if out:
             yield _frame(out)
 

@@ -11,6 +11,7 @@ from riskframe.streaming.match_state import (
     FILL_FIELDS,
     PENDING_FIELDS,
     WAITING,
+    make_block_function,
     make_state_function,
 )
 
@@ -24,7 +25,7 @@ class FakeState:
     """Stands in for Spark's GroupState in these tests."""
 
     def __init__(self):
-        self.value, self.timeout, self.hasTimedOut = None, None, False
+        self.value, self.timeout, self.hasTimedOut, self.watermark = None, None, False, 0
 
     @property
     def exists(self):
@@ -43,6 +44,9 @@ class FakeState:
     def setTimeoutTimestamp(self, ts):
         self.timeout = ts
 
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
 
 def _pending(at=1000):
     row = {f: None for f in FILL_FIELDS} | PLAN | {"kind": "pending", "ingested_ms": at}
@@ -96,3 +100,25 @@ def test_output_keeps_large_ids_beside_missing_ones():
     large = 2**53 + 1
     rows = [dict.fromkeys(match_state.OUTPUT_COLUMNS), dict.fromkeys(match_state.OUTPUT_COLUMNS, large)]
     assert match_state._frame(rows)["intent_id"].tolist() == [None, large]
+
+
+def _of_order(order_id, row):
+    return {"account_id": "7", "order_id": order_id} | row
+
+
+def test_orders_of_a_block_are_matched_in_one_call_and_forgotten_one_by_one():
+    step, state = make_block_function(5000), FakeState()
+    first = [_of_order("O1", _pending()), _of_order("O1", _fill(1, 10, 100.0)), _of_order("O2", _pending()),
+             _of_order("O3", _fill(2, 10, 100.0)), _of_order("O4", _fill(3, 10, 100.0, at=3000))]
+    assert _run(step, state, first) == {1: "matched"}
+    assert state.timeout == 6000
+    again = [_of_order("O1", _fill(1, 10, 100.0, at=4000)), _of_order("O1", _fill(4, 11, 100.5, at=4000))]
+    assert _run(step, state, again) == {4: "duplicate_fill"}
+    state.hasTimedOut, state.watermark = True, 6000
+    assert _run(step, state, []) == {2: "unknown_order"}
+    assert state.timeout == 8000
+    # O4 expires while another order of its block has news; the waiting O2 never does.
+    state.hasTimedOut, state.watermark = False, 20000
+    assert _run(step, state, [_of_order("O2", _fill(5, 12, 99.0, at=21000))]) == {3: "unknown_order", 5: "matched"}
+    state.hasTimedOut, state.watermark = True, 26000
+    assert _run(step, state, []) == {} and not state.exists

@@ -66,6 +66,18 @@ def test_stream_matches_batch_on_whole_log(spark, data_root):
     assert diffs.count() == 0
 
 
+def test_orders_share_blocks_of_state(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "ORDER_BLOCKS", 5)
+    data_dir = os.path.join(data_root, "sf0.001")
+    run = streams.StreamRun(os.path.join(scratch, "run"))
+    streams.match_stream(spark, data_dir, run)
+    assert spark.read.format("statestore").load(run.checkpoint).count() == 5
+    columns = ["update_id", "account_id", "order_id", "match_status"]
+    found = streams.stream_fill_report(spark, run).select(*columns).collect()
+    expected = TradingData(spark, data_dir).classified.select(*columns).collect()
+    assert sorted(map(tuple, found)) == sorted(map(tuple, expected))
+
+
 def test_stateless_streams_equal_batch(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     d = TradingData(spark, data_dir)

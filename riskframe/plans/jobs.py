@@ -282,21 +282,30 @@ def exit_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_order_requests(spark, outbox)
 
 
+def _accepted_and_matched(spark: SparkSession, data_dir: str, work: str) -> tuple[DataFrame, DataFrame]:
+    """The accepted plans of all three sources, written once, and the fills matched to their orders."""
+    d, plans = TradingData(spark, data_dir), os.path.join(work, "accepted_plans")
+    d.accepted_plans.write.parquet(plans)
+    accepted = spark.read.schema(d.accepted_plans.schema).parquet(plans)
+    pending = fills.pending_orders(accepted, d.tables.order_acks)
+    return accepted, fills.matched(fills.match_fills(d.opening_fills, pending))
+
+
+def _fill_outbox(accepted: DataFrame, matched: DataFrame, outbox: str) -> DataFrame:
+    """Write the entries of accepted plans and the exits of matched fills, and return what the outbox holds."""
+    requests = planning.entry_orders(accepted).unionByName(fills.exit_orders(matched))
+    sinks.write_order_requests(requests, outbox)
+    return sinks.read_order_requests(accepted.sparkSession, outbox)
+
+
 def order_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every entry and exit request into a fresh outbox and return it.
 
     The accepted plans of the three sources (stock intents, tickets, option
     requests) are written once; entries and exits both start from that table.
     """
-    d = TradingData(spark, data_dir)
-    plans, outbox = _paths(fresh_work_dir(spark, "outbox"), "accepted_plans", "outbox").values()
-    d.accepted_plans.write.parquet(plans)
-    accepted = spark.read.schema(d.accepted_plans.schema).parquet(plans)
-    pending = fills.pending_orders(accepted, d.tables.order_acks)
-    matched = fills.matched(fills.match_fills(d.opening_fills, pending))
-    requests = planning.entry_orders(accepted).unionByName(fills.exit_orders(matched))
-    sinks.write_order_requests(requests, outbox)
-    return sinks.read_order_requests(spark, outbox)
+    work = fresh_work_dir(spark, "outbox")
+    return _fill_outbox(*_accepted_and_matched(spark, data_dir, work), os.path.join(work, "outbox"))
 
 
 def contract_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,8 +325,16 @@ def update_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_exit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the exits that the outbox holds cover each matched order's filled quantity."""
-    return trades.exit_coverage(TradingData(spark, data_dir).matched, order_outbox(spark, data_dir))
+    """Whether the exits that the outbox holds cover each matched order's filled quantity.
+
+    The matched fills are written once: the outbox gets its exits from them, and is checked against them.
+    """
+    work = fresh_work_dir(spark, "exit-coverage")
+    accepted, found = _accepted_and_matched(spark, data_dir, work)
+    path = os.path.join(work, "matched_fills")
+    found.write.parquet(path)
+    matched = spark.read.schema(found.schema).parquet(path)
+    return trades.exit_coverage(matched, _fill_outbox(accepted, matched, os.path.join(work, "outbox")))
 
 
 def split_outbox(outbox: DataFrame, accounts: DataFrame, out_dir: str) -> dict[str, str]:

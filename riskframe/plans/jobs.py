@@ -14,6 +14,7 @@ import os
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -345,10 +346,14 @@ def split_outbox(outbox: DataFrame, accounts: DataFrame, out_dir: str) -> dict[s
     """
     run = JobRun(outbox.sparkSession, out_dir, "sessions")
     owners = accounts.select("account_id", "account_nr", "is_paper")
-    requests = _plan_block(outbox.join(owners, "account_id", "left"))
+    # Both tables come from one reading of the outbox.
+    requests = _plan_block(outbox.join(owners, "account_id", "left")).persist(StorageLevel.MEMORY_AND_DISK)
     is_paper = F.coalesce("is_paper", F.lit(False))
-    for name, rows in (("paper_outbox", requests.filter(is_paper)), ("live_outbox", requests.filter(~is_paper))):
-        run.write(rows.drop("is_paper"), name, sinks.OUTBOX_BLOCK)
+    try:
+        for name, rows in (("paper_outbox", requests.filter(is_paper)), ("live_outbox", requests.filter(~is_paper))):
+            run.write(rows.drop("is_paper"), name, sinks.OUTBOX_BLOCK)
+    finally:
+        requests.unpersist()
     return run.finish()
 
 

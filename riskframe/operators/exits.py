@@ -116,13 +116,16 @@ def peak_open_risk(risk: DataFrame, results: DataFrame) -> DataFrame:
     """The most that each account had at risk at once, when that was first so, and with how many positions.
 
     A position counts in full from its opening until it is closed, that instant excluded. Changes of
-    an instant are added up first. Each day's changes and their highest running sum are
+    an instant are added up first. Each day's changes and their highest running sums are
     found on their own; only one row for each day is put in order for a whole account.
     """
-    closings = results.select("account_id", "order_id", "closed_at")
+    closings = results.select(F.col("account_id").alias("closed_account"), F.col("order_id").alias("closed_order"), "closed_at")
+    # A plain equality would have Spark filter null accounts from one part of the results' plan only, and
+    # then compute the steps twice that its parts share.
+    same_order = F.col("account_id").eqNullSafe(F.col("closed_account")) & (F.col("order_id") == F.col("closed_order"))
     percent = F.coalesce(F.nanvl("fill_risk_percent", F.lit(0.0)), F.lit(0.0)).cast("decimal(28,2)")
     open_for = (
-        risk.join(closings, ["account_id", "order_id"], "left")
+        risk.join(closings, same_order, "left")
         .filter(F.col("closed_at").isNull() | (F.col("closed_at") > F.col("opened_at")))
         .select("account_id", "opened_at", "closed_at", percent.alias("percent"))
     )
@@ -134,21 +137,34 @@ def peak_open_risk(risk: DataFrame, results: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("percent") * F.col("change.sign")).alias("risk"), F.sum("change.sign").alias("positions"))
         .withColumn("day", F.to_date("at"))
     )
-    in_day = Window.partitionBy("account_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    running = instants.select("account_id", "day", "at", *(F.sum(c).over(in_day).alias(c) for c in ("risk", "positions")))
+    day = Window.partitionBy("account_id", "day")
+    in_day = day.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    running = instants.select(
+        "account_id", "day", "at", F.col("risk").alias("risk_change"), F.col("positions").alias("positions_change"),
+        *(F.sum(c).over(in_day).alias(c) for c in ("risk", "positions")),
+    ).withColumn("fewest", F.min("positions").over(day))
+    # The highest risk, and of its instants the earliest.
+    top = F.struct("risk", (-F.unix_micros("at")).alias("earlier"), "at", "positions")
+    # Nothing may be open where a day has the fewest positions, which only the days before tell. Those instants stand apart.
+    days = running.groupBy("account_id", "day").agg(
+        F.sum("risk_change").alias("risk"), F.sum("positions_change").alias("positions"), F.min("fewest").alias("fewest"),
+        F.max(F.when(F.col("positions") > F.col("fewest"), top)).alias("above"),
+        F.max(F.when(F.col("positions") == F.col("fewest"), top)).alias("lowest"),
+    )
     by_day = Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = instants.groupBy("account_id", "day").agg(F.sum("risk").alias("risk"), F.sum("positions").alias("positions"))
-    before = days.select(
-        "account_id", "day",
+    carried = days.select(
+        "account_id", F.array("above", "lowest").alias("tops"),
         F.coalesce(F.sum("risk").over(by_day), F.lit(0)).alias("risk_before"),
         F.coalesce(F.sum("positions").over(by_day), F.lit(0)).alias("positions_before"),
     )
-    total = running.join(before, ["account_id", "day"]).select(
-        "account_id", "at", (F.col("risk") + F.col("risk_before")).alias("risk"), (F.col("positions") + F.col("positions_before")).alias("positions")
+    tops = carried.select("account_id", "risk_before", "positions_before", F.explode("tops").alias("top"))
+    total = tops.filter(F.col("top").isNotNull()).select(
+        "account_id", "top.at", "top.earlier", (F.col("top.risk") + F.col("risk_before")).alias("risk"),
+        (F.col("top.positions") + F.col("positions_before")).alias("positions"),
+    )
+    peak = total.filter("positions > 0").groupBy("account_id").agg(
+        F.max_by(F.struct("risk", "at", "positions"), F.struct("risk", "earlier")).alias("peak")
     )
-    # The highest risk, and of its instants the earliest.
-    rank = F.struct("risk", (-F.unix_micros("at")).alias("earlier"))
-    peak = total.filter("positions > 0").groupBy("account_id").agg(F.max_by(F.struct("risk", "at", "positions"), rank).alias("peak"))
     return peak.select(
         "account_id", F.col("peak.risk").cast("double").alias("peak_risk_percent"), F.col("peak.at").alias("peak_at"), F.col("peak.positions").alias("positions")
     )

@@ -68,3 +68,24 @@ def test_peak_risk_counts_what_is_open_together(spark):
         spark.createDataFrame(closings, "account_id long, order_id string, closed_at timestamp"),
     )
     assert sorted(map(tuple, got.collect())) == [(1, 3.5, at(30), 2), (2, 0.0, at(1), 1)]
+
+
+def test_peak_risk_leaves_out_days_start_with_nothing_open(spark):
+    at = lambda hours: T0 + dt.timedelta(hours=hours)
+    # An account with a negative value has negative risk, so that nothing open would look like its peak.
+    risk = spark.createDataFrame(
+        [(1, "A", at(0), -2.0), (1, "B", at(50), -3.0), (2, "C", at(0), 1.0), (2, "D", at(25), -1.5)],
+        "account_id long, order_id string, opened_at timestamp, fill_risk_percent double",
+    )
+    closings = spark.createDataFrame([(1, "A", at(30)), (2, "C", at(26))], "account_id long, order_id string, closed_at timestamp")
+    got = exits.peak_open_risk(risk, closings)
+    assert sorted(map(tuple, got.collect())) == [(1, -2.0, at(0), 1), (2, 1.0, at(0), 1)]
+
+
+def test_peak_risk_reads_the_positions_once(spark, scratch):
+    columns = "account_id long, order_id string, opened_at timestamp, fill_risk_percent double"
+    spark.createDataFrame([(1, "A", T0, 1.0)], columns).write.parquet(os.path.join(scratch, "risk"))
+    risk = spark.read.schema(columns).parquet(os.path.join(scratch, "risk"))
+    closings = spark.createDataFrame([(1, "A", None)], "account_id long, order_id string, closed_at timestamp")
+    plan = exits.peak_open_risk(risk, closings)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1

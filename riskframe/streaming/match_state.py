@@ -48,27 +48,18 @@ OUTPUT_COLUMNS = [c.strip().split(" ")[0] for c in OUTPUT_SCHEMA.split(",")]
 
 
 def _clean(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and v != v:
-        return None
-    if hasattr(v, "item"):
-        return v.item()
-    return v
+    """Pandas has NaN where a value is missing among numbers."""
+    return None if v != v else v
 
 
-def _pick(record: dict, fields: list[str]) -> dict:
-    return {f: _clean(record[f]) for f in fields}
+def _fill(update_id, symbol, event_ts_us, fill_price, ingested_ms) -> dict:
+    return {"update_id": _clean(update_id), "symbol": _clean(symbol), "event_ts_us": _clean(event_ts_us),
+            "fill_price": _clean(fill_price), "ingested_ms": _clean(ingested_ms)}
 
 
 def _emit(key, fills: list[dict], statuses: list[str], pending: dict | None) -> list[dict]:
-    out = []
-    for fill, status in zip(fills, statuses):
-        row = {"account_id": key[0], "order_id": key[1], "match_status": status, **fill}
-        for f in PENDING_FIELDS:
-            row[f] = pending.get(f) if pending is not None else None
-        out.append(row)
-    return out
+    order = {"account_id": key[0], "order_id": key[1], "intent_id": pending["intent_id"] if pending else None}
+    return [{**order, "match_status": status, **fill} for fill, status in zip(fills, statuses)]
 
 
 def _frame(rows: list[dict]) -> pd.DataFrame:
@@ -89,40 +80,69 @@ def _classify(fills: list[dict], already_done: bool) -> tuple[list[str], bool]:
     return statuses, done
 
 
-def _advance(key, order: dict | None, records: list[dict]) -> tuple[dict, list[dict]]:
+def _news(batches: Iterator[pd.DataFrame], key: tuple | None = None) -> dict[tuple, dict]:
+    """New events by order: its first pending row, its fills, and when the last of them came in.
+
+    All events are those of ``key``, or each names its own order.
+    """
+    news: dict[tuple, dict] = {}
+    for pdf in batches:
+        accounts, orders = ([None] * len(pdf),) * 2 if key else (pdf["account_id"].tolist(), pdf["order_id"].tolist())
+        for account, order_id, kind, intent_id, ingested_ms, *fill in zip(
+            accounts, orders, *(pdf[c].tolist() for c in ["kind", *PENDING_FIELDS, "ingested_ms", *FILL_FIELDS])
+        ):
+            of = key or (None if account is None else int(account), order_id)
+            order = news.get(of)
+            if order is None:
+                order = news[of] = {"pending": None, "fills": [], "ingested_ms": ingested_ms}
+            elif ingested_ms > order["ingested_ms"]:
+                order["ingested_ms"] = ingested_ms
+            if kind == "fill":
+                order["fills"].append(_fill(*fill))
+            elif order["pending"] is None:
+                order["pending"] = {"intent_id": _clean(intent_id)}
+    return news
+
+
+def _by_time(fill: dict) -> tuple:
+    return fill["event_ts_us"], fill["update_id"]
+
+
+def _advance(key, order: dict | None, news: dict) -> tuple[dict, list[dict]]:
     """Apply an order's new events to its record; return the new record and the rows to emit."""
     order = order or {"phase": None, "pending": None, "held": [], "seen": []}
-    pending, held, seen = order["pending"], order["held"], set(order["seen"])
-
-    pend_rows = [r for r in records if r["kind"] == "pending"]
+    pending, held, seen = order["pending"], order["held"], order["seen"]
     new_fills = []
-    for r in records:
-        if r["kind"] == "fill" and r["update_id"] not in seen:
-            seen.add(r["update_id"])
-            new_fills.append(_pick(r, FILL_FIELDS))
-    new_fills.sort(key=lambda f: (f["event_ts_us"], f["update_id"]))
+    if news["fills"]:
+        known = set(seen)
+        for fill in news["fills"]:
+            if fill["update_id"] not in known:
+                known.add(fill["update_id"])
+                new_fills.append(fill)
+        new_fills.sort(key=_by_time)
+        seen = sorted(known)
     out: list[dict] = []
 
-    if pending is None and pend_rows:
-        pending = _pick(pend_rows[0], PENDING_FIELDS)
-        todo = sorted(held + new_fills, key=lambda f: (f["event_ts_us"], f["update_id"]))
+    if pending is None and news["pending"]:
+        pending = news["pending"]
+        todo = sorted(held + new_fills, key=_by_time)
         statuses, done = _classify(todo, False)
-        out += _emit(key, todo, statuses, pending)
+        out = _emit(key, todo, statuses, pending)
         held, phase = [], (DONE if done else WAITING)
     elif pending is None:
         held = held + new_fills
         phase = EARLY
     else:
         statuses, done = _classify(new_fills, order["phase"] == DONE)
-        out += _emit(key, new_fills, statuses, pending)
+        out = _emit(key, new_fills, statuses, pending)
         phase = DONE if done else WAITING
-    return {"phase": phase, "pending": pending, "held": held, "seen": sorted(seen)}, out
+    return {"phase": phase, "pending": pending, "held": held, "seen": seen}, out
 
 
-def _expiry(phase: str, records: list[dict], lateness_ms: int, pending_expiry_ms: int | None) -> int | None:
+def _expiry(phase: str, news: dict, lateness_ms: int, pending_expiry_ms: int | None) -> int | None:
     """When to forget an order that these events have just touched; None for never."""
     kept_for = lateness_ms if phase in (EARLY, DONE) else pending_expiry_ms
-    return None if kept_for is None else int(max(r["ingested_ms"] for r in records)) + kept_for
+    return None if kept_for is None else int(news["ingested_ms"]) + kept_for
 
 
 def make_state_function(lateness_ms: int, pending_expiry_ms: int | None = None):
@@ -143,14 +163,14 @@ def make_state_function(lateness_ms: int, pending_expiry_ms: int | None = None):
                 yield _frame(_emit(key, held, ["unknown_order"] * len(held), None))
             return
 
-        records = [r for pdf in batches for r in pdf.to_dict("records")]
+        news = _news(batches, key)[key]
         order = None
         if state.exists:
             phase, *saved = state.get
             order = {"phase": phase} | dict(zip(("pending", "held", "seen"), map(json.loads, saved)))
-        order, out = _advance(key, order, records)
+        order, out = _advance(key, order, news)
         state.update((order["phase"], *(json.dumps(order[f]) for f in ("pending", "held", "seen"))))
-        expires = _expiry(order["phase"], records, lateness_ms, pending_expiry_ms)
+        expires = _expiry(order["phase"], news, lateness_ms, pending_expiry_ms)
         if expires is not None:
             state.setTimeoutTimestamp(expires)
         if out:
@@ -195,17 +215,11 @@ def make_block_function(lateness_ms: int, pending_expiry_ms: int | None = None):
     """
 
     def step(_, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        orders, news, out = _load_block(state), {}, []
-        if not state.hasTimedOut:
-            for pdf in batches:
-                for values in zip(*(pdf[c].tolist() for c in pdf.columns)):
-                    event = dict(zip(pdf.columns, values))
-                    account = event["account_id"]
-                    key = None if account is None else int(account), event["order_id"]
-                    news.setdefault(key, []).append(event)
-        for key, records in news.items():
-            order, rows = _advance(key, orders.get(key), records)
-            orders[key] = order | {"expires": _expiry(order["phase"], records, lateness_ms, pending_expiry_ms)}
+        orders, out = _load_block(state), []
+        for key, news in ({} if state.hasTimedOut else _news(batches)).items():
+            order, rows = _advance(key, orders.get(key), news)
+            order["expires"] = _expiry(order["phase"], news, lateness_ms, pending_expiry_ms)
+            orders[key] = order
             out += rows
         now = state.getCurrentWatermarkMs()
         for key in [k for k, o in orders.items() if o["expires"] is not None and o["expires"] <= now]:

@@ -8,7 +8,7 @@ import pathlib
 
 from pyspark.sql import functions as F
 
-from riskframe.operators import fills
+from riskframe.operators import fills, planning
 from riskframe.plans.pipeline import TradingData
 from riskframe.streaming import jobs as streams
 from riskframe.sources import sinks
@@ -66,6 +66,15 @@ def test_stream_matches_batch_on_whole_log(spark, data_root):
     assert diffs.count() == 0
 
 
+def test_reconciliation_plans_the_intents_once(spark, scratch, monkeypatch):
+    write_tables(scratch, [[ack(1, "O1")]], [[update(1, 7, "O1", price=100.0)]])
+    monkeypatch.setattr(streams, "ORDER_BLOCKS", 5)
+    planned, plan_intents = [], planning.plan_intents
+    monkeypatch.setattr(planning, "plan_intents", lambda *args: planned.append(args) or plan_intents(*args))
+    assert streams.reconcile_stream_matches(spark, scratch).count() == 0
+    assert len(planned) == 1
+
+
 def test_orders_share_blocks_of_state(spark, data_root, scratch, monkeypatch):
     monkeypatch.setattr(streams, "ORDER_BLOCKS", 5)
     data_dir = os.path.join(data_root, "sf0.001")

@@ -117,16 +117,19 @@ def _touched_partitions(existing: DataFrame, batch: DataFrame, partition_by: lis
 
 
 def write_order_requests(
-    requests: DataFrame, path: str, replaces: DataFrame | None = None, block_size: int = INTENT_BLOCK_SIZE
+    requests: DataFrame, path: str, replaces: DataFrame | None = None, block_size: int = INTENT_BLOCK_SIZE,
+    distinct: bool = False,
 ) -> None:
     """Append entry or exit requests to the outbox; readers take the newest row of each (intent_id, role).
 
     ``replaces`` names earlier requests, by ``intent_id`` and ``role``, whose place these take: those
     that get no new request are withdrawn. No write reads or changes the rows of another, so
     a writer that is lost half-way loses nothing, and one that repeats its rows adds no request.
-    Both exits of a fill are in the same write, so they land together.
+    Both exits of a fill are in the same write, so they land together. ``distinct`` says that
+    ``requests`` has each request once, so that no copies need to be looked for.
     """
-    rows = requests.select(*ORDER_REQUEST_COLUMNS).dropDuplicates(OUTBOX_KEY).withColumn("withdrawn", F.lit(False))
+    rows = requests.select(*ORDER_REQUEST_COLUMNS)
+    rows = (rows if distinct else rows.dropDuplicates(OUTBOX_KEY)).withColumn("withdrawn", F.lit(False))
     if replaces is not None:
         gone = replaces.select(*OUTBOX_KEY).join(rows.select(*OUTBOX_KEY), OUTBOX_KEY, "left_anti")
         rows = rows.unionByName(gone.withColumn("withdrawn", F.lit(True)), allowMissingColumns=True)

@@ -47,19 +47,13 @@ BLOCK_SCHEMA = "orders string, held string"
 OUTPUT_COLUMNS = [c.strip().split(" ")[0] for c in OUTPUT_SCHEMA.split(",")]
 
 
-def _clean(v):
-    """Pandas has NaN where a value is missing among numbers."""
-    return None if v != v else v
-
-
-def _fill(update_id, symbol, event_ts_us, fill_price, ingested_ms) -> dict:
-    return {"update_id": _clean(update_id), "symbol": _clean(symbol), "event_ts_us": _clean(event_ts_us),
-            "fill_price": _clean(fill_price), "ingested_ms": _clean(ingested_ms)}
-
-
 def _emit(key, fills: list[dict], statuses: list[str], pending: dict | None) -> list[dict]:
-    order = {"account_id": key[0], "order_id": key[1], "intent_id": pending["intent_id"] if pending else None}
-    return [{**order, "match_status": status, **fill} for fill, status in zip(fills, statuses)]
+    account, order = key
+    intent = pending["intent_id"] if pending else None
+    return [
+        {"account_id": account, "order_id": order, "intent_id": intent, "match_status": status, **fill}
+        for fill, status in zip(fills, statuses)
+    ]
 
 
 def _frame(rows: list[dict]) -> pd.DataFrame:
@@ -88,8 +82,8 @@ def _news(batches: Iterator[pd.DataFrame], key: tuple | None = None) -> dict[tup
     news: dict[tuple, dict] = {}
     for pdf in batches:
         accounts, orders = ([None] * len(pdf),) * 2 if key else (pdf["account_id"].tolist(), pdf["order_id"].tolist())
-        for account, order_id, kind, intent_id, ingested_ms, *fill in zip(
-            accounts, orders, *(pdf[c].tolist() for c in ["kind", *PENDING_FIELDS, "ingested_ms", *FILL_FIELDS])
+        for account, order_id, kind, intent_id, update_id, symbol, event_ts_us, fill_price, ingested_ms in zip(
+            accounts, orders, *(pdf[c].tolist() for c in ["kind", *PENDING_FIELDS, *FILL_FIELDS])
         ):
             of = key or (None if account is None else int(account), order_id)
             order = news.get(of)
@@ -97,10 +91,17 @@ def _news(batches: Iterator[pd.DataFrame], key: tuple | None = None) -> dict[tup
                 order = news[of] = {"pending": None, "fills": [], "ingested_ms": ingested_ms}
             elif ingested_ms > order["ingested_ms"]:
                 order["ingested_ms"] = ingested_ms
+            # Pandas has NaN, which differs from itself, where a value is missing among numbers.
             if kind == "fill":
-                order["fills"].append(_fill(*fill))
+                order["fills"].append({
+                    "update_id": update_id if update_id == update_id else None,
+                    "symbol": symbol if symbol == symbol else None,
+                    "event_ts_us": event_ts_us if event_ts_us == event_ts_us else None,
+                    "fill_price": fill_price if fill_price == fill_price else None,
+                    "ingested_ms": ingested_ms if ingested_ms == ingested_ms else None,
+                })
             elif order["pending"] is None:
-                order["pending"] = {"intent_id": _clean(intent_id)}
+                order["pending"] = {"intent_id": intent_id if intent_id == intent_id else None}
     return news
 
 
@@ -108,8 +109,24 @@ def _by_time(fill: dict) -> tuple:
     return fill["event_ts_us"], fill["update_id"]
 
 
+def _begin(key, news: dict) -> tuple[dict, list[dict]]:
+    """The record of a new order with one fill at most, which most orders are, and the rows to emit."""
+    pending, fills = news["pending"], news["fills"]
+    record = {"phase": WAITING, "pending": pending, "held": [], "seen": [fill["update_id"] for fill in fills]}
+    if pending is None:
+        return record | {"phase": EARLY, "held": fills}, []
+    if not fills:
+        return record, []
+    statuses, done = _classify(fills, False)
+    if done:
+        record["phase"] = DONE
+    return record, _emit(key, fills, statuses, pending)
+
+
 def _advance(key, order: dict | None, news: dict) -> tuple[dict, list[dict]]:
     """Apply an order's new events to its record; return the new record and the rows to emit."""
+    if order is None and len(news["fills"]) < 2:
+        return _begin(key, news)
     order = order or {"phase": None, "pending": None, "held": [], "seen": []}
     pending, held, seen = order["pending"], order["held"], order["seen"]
     new_fills = []

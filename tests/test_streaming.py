@@ -87,6 +87,21 @@ def test_orders_share_blocks_of_state(spark, data_root, scratch, monkeypatch):
     assert sorted(map(tuple, found)) == sorted(map(tuple, expected))
 
 
+def test_first_run_keeps_its_state_in_one_batch_and_few_partitions(spark, scratch):
+    write_tables(scratch, [[ack(1, "O1")]], [[update(1, 7, "O1", price=100.0)]])
+    run = streams.StreamRun(os.path.join(scratch, "run"))
+    before, few = spark.conf.get("spark.sql.shuffle.partitions"), 2 * spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", str(few + 1))
+    try:
+        streams.match_stream(spark, scratch, run)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(few + 1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    state = spark.read.format("state-metadata").load(run.checkpoint).collect()
+    assert {(r.numPartitions, r.maxBatchId) for r in state} == {(few, 0)}
+    assert [r.match_status for r in streams.stream_fill_report(spark, run).collect()] == ["matched"]
+
+
 def test_stateless_streams_equal_batch(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     d = TradingData(spark, data_dir)

renew_option_stops: compute trade results with half the shuffles

Symptom: The query shuffled over six times what it read: 589 MB written and 660 MB read for 0.09 GB of tables.
Evidence: 353 MB of it came from trade results. They sent all fills through four passes by day, once for every use of an intermediate result, and grouped by order at the end. Fills were also matched to the orders of stocks, which get no renewals.
Fix: Trade results cut each closing fill where the opened quantity of a day ends, so one pass pairs it with what it closed, and closed quantities come from running totals without grouping. Both uses of the daily totals share one shuffle. Renewals match fills to option orders only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1161 -> 755 s, shuffle 5.85 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.38 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 839 -> 724 MB; at 6 GB of input CPU 4204 -> 2357 s, shuffle 37.23 -> 18.42 GB, spill 0.00 -> 0.00 GB, read 11.59 -> 8.31 GB, longest task 37 -> 14 s, peak JVM execution memory of a task 881 -> 881 MB; with hot keys, at 1 GB of input CPU 1242 -> 750 s, shuffle 5.77 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.38 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 839 -> 724 MB.

@@ -27,7 +27,11 @@ def symbol_multiplier(symbol: Column) -> Column:
 
 
 def _first_fills(updates: DataFrame) -> DataFrame:
-    """The first priced opening fill and the first priced closing fill of every order."""
+    """The first priced opening fill and the first priced closing fill of every order, with its ``book`` and ``day``.
+
+    ``opens`` is read from the fill. As a grouping key, it would let Spark push filters on it down to the
+    log, which would then be read and shuffled once for opening and once for all fills.
+    """
     intent = F.col("order.position_intent")
     fills = updates.filter(
         (F.col("event") == "fill")
@@ -42,57 +46,75 @@ def _first_fills(updates: DataFrame) -> DataFrame:
         F.col("order.qty").alias("qty"),
         F.col("order.filled_avg_price").alias("price"),
         intent.isin("buy_to_open", "sell_to_close").alias("is_long"),
+        intent.isin(*OPENING_INTENTS).alias("opens"),
     )
     return (
-        fills.groupBy("account_id", F.col("order.id").alias("order_id"), intent.isin(*OPENING_INTENTS).alias("opens"))
+        fills.groupBy("account_id", F.col("order.id").alias("order_id"), intent.isin(*OPENING_INTENTS))
         .agg(F.min(fill).alias("fill"))
-        .select("account_id", "order_id", "opens", "fill.*")
-        .withColumn("units", F.col("qty").cast(QTY))
+        .select(
+            F.struct("account_id", "fill.symbol", "fill.is_long").alias("book"),
+            F.coalesce(utc_date(F.col("fill.event_ts")), F.lit(NO_DAY)).alias("day"),
+            "order_id",
+            *(f"fill.{c}" for c in ("opens", "event_ts", "update_id", "side", "qty", "price")),
+        )
     )
 
 
-def _end_to_end(fills: DataFrame) -> DataFrame:
-    """Fills with ``upto``, where their quantity ends on the scale of their book, and ``day_end``.
+def _closings(fills: DataFrame) -> DataFrame:
+    """Closing fills, once for every day whose opened quantity they closed some of.
 
-    Closing quantity beyond what is open at the time takes no room. ``day_end`` is the first
-    total, of those that a day's opening fills end at, which reaches ``upto``. Fills are put in
-    order within their day. Only one row for each day is put in order for a whole book.
+    ``day`` is that day, and ``upto`` is where the closed quantity ends, counted from the first
+    that was opened on it. Closing quantity beyond what is open at the time closes nothing.
+    Fills are put in order within their day. Only one row for each day is put in order for a whole book.
     """
     opens, none = F.col("opens"), F.lit(0).cast(QTY)
-    units = F.coalesce("units", none)
-    in_day = Window.partitionBy("book", "day").orderBy("event_ts", "update_id").rowsBetween(Window.unboundedPreceding, 0)
+    units = F.coalesce(F.col("qty").cast(QTY), none)
+    by_time = Window.partitionBy("book", "day").orderBy("event_ts", "update_id")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, 0)
     running = (
-        fills.withColumn("day", F.coalesce(utc_date(F.col("event_ts")), F.lit(NO_DAY)))
-        .withColumn("opened", F.sum(F.when(opens, units).otherwise(none)).over(in_day).cast(QTY))
-        .withColumn("asked", F.sum(F.when(opens, none).otherwise(units)).over(in_day).cast(QTY))
-        .withColumn("room", F.min(F.when(~opens, F.col("opened") - F.col("asked"))).over(in_day).cast(QTY))
+        fills.withColumn("opened", F.sum(F.when(opens, units).otherwise(none)).over(so_far).cast(QTY))
+        .withColumn("asked", F.sum(F.when(opens, none).otherwise(units)).over(so_far).cast(QTY))
+        .withColumn("room", F.min(F.when(~opens, F.col("opened") - F.col("asked"))).over(so_far).cast(QTY))
     )
     earlier = Window.partitionBy("book").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opened_on = F.struct("day", F.col("opened_before").alias("start"), F.col("end"))
     days = (
-        running.groupBy("book", "day")
-        .agg(F.max("opened").alias("opened"), F.max("asked").alias("asked"), F.min("room").alias("room"))
+        # The last fill of a day has the day's totals.
+        running.withColumn("next_day", F.lead("day").over(by_time))
+        .where("next_day is null")
+        .select("book", "day", "opened", "asked", "room")
         .withColumn("opened_before", F.coalesce(F.sum("opened").over(earlier), none).cast(QTY))
         .withColumn("asked_before", F.coalesce(F.sum("asked").over(earlier), none).cast(QTY))
-        .withColumn("room", (F.col("opened_before") - F.col("asked_before") + F.col("room")).cast(QTY))
-        .withColumn("room_before", F.least(F.min("room").over(earlier), none))
+        .withColumn("ahead", (F.col("opened_before") - F.col("asked_before")).cast(QTY))
+        .withColumn("room_before", F.least(F.min((F.col("ahead") + F.col("room")).cast(QTY)).over(earlier), none))
         .withColumn("end", (F.col("opened_before") + F.col("opened")).cast(QTY))
-        .withColumn("ends", F.collect_set("end").over(Window.partitionBy("book")))
+        .withColumn("opened_on", F.collect_list(F.when(F.col("opened") > 0, opened_on)).over(Window.partitionBy("book")))
+        .where("asked > 0")
     )
-    # A day's closing fills need only the ends between where the first starts and the last stops.
-    first = F.col("asked_before") + F.col("room_before")
-    last = F.col("asked_before") + F.col("asked") + F.least("room_before", "room")
-    top = F.array_min(F.filter("ends", lambda end: end >= last))
+
+    def closed(asked: Column, room: Column) -> Column:
+        """All that the book has closed by a moment: what was asked for, less what found nothing open."""
+        return (F.col("asked_before") + asked + F.least("room_before", (F.col("ahead") + room).cast(QTY))).cast(QTY)
+
+    def between(start: Column, end: Column) -> Column:
+        return F.filter("opened_on", lambda on: (on["end"] > start) & (on["start"] < end))
+
+    nothing = F.lit(None).cast(QTY)
     carried = days.select(
-        "book", "day", "opened_before", "asked_before", "room_before", "end",
-        F.filter("ends", lambda end: (end >= first) & (end <= top)).alias("ends"),
+        "book", "day", "asked_before", "ahead", "room_before",
+        between(closed(none, nothing), closed(F.col("asked"), F.col("room"))).alias("opened_on"),
     )
-    room = F.least("room_before", F.col("opened_before") - F.col("asked_before") + F.col("room"))
-    upto = F.when(opens, F.col("opened_before") + F.col("opened")).otherwise(F.col("asked_before") + F.col("asked") + room)
-    reached = F.array_min(F.filter("ends", lambda end: end >= F.col("upto")))
     return (
-        running.join(carried, ["book", "day"])
-        .withColumn("upto", upto.cast(QTY))
-        .select(*fills.columns, "upto", F.when(opens, F.col("end")).otherwise(reached).alias("day_end"))
+        running.withColumn("start_room", F.lag("room").over(by_time))
+        .where(~opens)
+        .join(carried, ["book", "day"])
+        .withColumn("start", closed(F.col("asked") - units, F.col("start_room")))
+        .withColumn("end", closed(F.col("asked"), F.col("room")))
+        .select("book", "opens", "event_ts", "update_id", "price", "end", F.explode(between(F.col("start"), F.col("end"))).alias("on"))
+        .select(
+            "book", "on.day", "opens", "event_ts", "update_id", "price",
+            (F.least("end", "on.end") - F.col("on.start")).cast(QTY).alias("upto"),
+        )
     )
 
 
@@ -103,60 +125,48 @@ def trade_results(updates: DataFrame) -> DataFrame:
     scale each. Where an opened and a closed stretch overlap, that fill closed that
     order. Closing quantity beyond what is open at the time is dropped, which keeps
     the closed total at or below the opened one. Everything is running totals over
-    sorted fills; no fill is compared with every other. The scale is cut where the opening
-    fills of a day end, so that no task sorts all fills of a busy symbol.
+    sorted fills; no fill is compared with every other. The scale is cut where the
+    days of the opening fills end, so that no task sorts all fills of a busy symbol.
     """
-    opens = F.col("opens")
-    fills = _first_fills(updates).withColumn("book", F.struct("account_id", "symbol", "is_long"))
-    totals = _end_to_end(fills)
+    opens, none = F.col("opens"), F.lit(0).cast(QTY)
+    units = F.col("qty").cast(QTY)
+    fills = _first_fills(updates)
+    sides = fills.where(opens).unionByName(_closings(fills), allowMissingColumns=True)
+    day = Window.partitionBy("book", "day")
+    so_far = day.orderBy("event_ts", "update_id").rowsBetween(Window.unboundedPreceding, 0)
+    opened = F.sum(F.when(opens, F.coalesce(units, none)).otherwise(none)).over(so_far)
     # Read from the far end, the last opening and the last closing fill seen own the stretch that ends here.
-    backwards = Window.partitionBy("book", "day_end").orderBy(F.desc("upto"), F.desc("event_ts"), F.desc("update_id"))
+    far_first = F.desc("upto"), F.desc("event_ts"), F.desc("update_id")
+    backwards = day.orderBy(*far_first)
     seen = backwards.rowsBetween(Window.unboundedPreceding, 0)
-    by_end = Window.partitionBy("book").orderBy("day_end")
-    closing = F.struct("upto", "event_ts", "update_id", "price")
-    pieces = (
-        totals.groupBy("book", "day_end")
-        .agg(F.min(F.when(~opens, closing)).alias("first_close"))
-        .select(
-            "book",
-            "day_end",
-            F.coalesce(F.lag("day_end").over(by_end), F.lit(0).cast(QTY)).alias("start"),
-            F.min("first_close").over(by_end.rowsBetween(1, Window.unboundedFollowing)).alias("next_close"),
-        )
-    )
-    opening = F.struct("order_id", "side", "event_ts", "price", "qty", "units")
-    stretches = (
-        totals.withColumn("open", F.last(F.when(opens, opening), ignorenulls=True).over(seen))
-        .withColumn("close", F.last(F.when(~opens, closing), ignorenulls=True).over(seen))
-        .withColumn("below", F.lead("upto").over(backwards))
-        .join(pieces, ["book", "day_end"])
-        .where("open is not null")
-        .select(
-            "book.*",
-            "day_end",
-            "open",
-            F.coalesce("close", "next_close").alias("close"),
-            (F.col("upto") - F.coalesce("below", "start")).alias("part"),
-        )
+    stretches = sides.withColumn("upto", F.when(opens, opened).otherwise(F.col("upto")).cast(QTY)).select(
+        "*",
+        F.count(F.when(opens, 1)).over(seen).alias("opening"),
+        F.last(F.when(opens, F.col("price")), ignorenulls=True).over(seen).alias("open_price"),
+        F.last(F.when(~opens, F.struct("event_ts", "price")), ignorenulls=True).over(seen).alias("close"),
+        (F.col("upto") - F.coalesce(F.lead("upto").over(backwards), none)).alias("part"),
+        F.max(F.when(~opens, F.col("upto"))).over(day).alias("closed_upto"),
     )
-    closed = F.col("close").isNotNull() & (F.col("part") > 0)
-    gain = F.col("part").cast("double") * (F.col("close.price") - F.col("open.price"))
-    per_order = stretches.groupBy("account_id", "symbol", "is_long", "day_end", "open").agg(
-        F.coalesce(F.sum(F.when(closed, F.col("part"))), F.lit(0)).alias("closed"),
-        F.max(F.when(closed, F.col("close.event_ts"))).alias("last_close"),
-        F.coalesce(F.sum(F.when(closed, gain)), F.lit(0.0)).alias("gain"),
+    of_order = Window.partitionBy("book", "day", "opening").orderBy(*far_first).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gain = F.col("part").cast("double") * (F.col("close.price") - F.col("open_price"))
+    start = F.col("upto") - F.coalesce(units, none)
+    closed = F.greatest(F.least("upto", F.coalesce("closed_upto", none)) - start, none)
+    results = (
+        stretches.withColumn("gain", F.coalesce(F.sum(F.when(F.col("part") > 0, gain)).over(of_order), F.lit(0.0)))
+        .where(opens)
+        .withColumn("closed", closed)
     )
-    signed = F.when(F.col("is_long"), F.col("gain")).otherwise(-F.col("gain")) * symbol_multiplier(F.col("symbol"))
-    return per_order.select(
-        "account_id",
-        "open.order_id",
-        "symbol",
-        "open.side",
-        F.col("open.event_ts").alias("opened_at"),
-        F.col("open.price").alias("entry_price"),
-        "open.qty",
+    signed = F.when(F.col("book.is_long"), F.col("gain")).otherwise(-F.col("gain")) * symbol_multiplier(F.col("book.symbol"))
+    return results.select(
+        "book.account_id",
+        "order_id",
+        "book.symbol",
+        "side",
+        F.col("event_ts").alias("opened_at"),
+        F.col("price").alias("entry_price"),
+        "qty",
         F.col("closed").cast("double").alias("closed_qty"),
-        F.when(F.col("closed") == F.col("open.units"), F.col("last_close")).alias("closed_at"),
+        F.when((F.col("closed") > 0) & (F.col("closed") == units), F.col("close.event_ts")).alias("closed_at"),
         # Adding zero turns a negative zero into a plain one.
         (round2(signed) + F.lit(0.0)).alias("profit"),
     )

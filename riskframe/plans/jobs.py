@@ -379,12 +379,18 @@ def write_stop_renewals(spark: SparkSession, data_dir: str, out_dir: str) -> dic
     updates_df = d.tables.trade_updates
     today = updates_df.agg(utc_date(F.max("event_ts"))).first()[0]
     still_open = trades.trade_results(updates_df).select(
-        *ORDER_KEY, F.floor(F.col("qty") - F.col("closed_qty")).cast("long").alias("open_qty")
+        F.col("account_id").alias("open_account"), F.col("order_id").alias("open_order"),
+        F.floor(F.col("qty") - F.col("closed_qty")).cast("long").alias("open_qty"),
     ).filter(F.col("open_qty") >= 1)
+    # Matched orders have no null key. A plain equality would have Spark filter null keys from one part of the
+    # results' plan only, and then compute the steps twice that its parts share.
+    same_order = F.col("account_id").eqNullSafe(F.col("open_account")) & F.col("order_id").eqNullSafe(F.col("open_order"))
     expired = chains.contract_catalog(d.tables.option_contracts).filter(F.col("expiration_date") <= F.lit(today))
+    # Only options get renewals, so fills needn't be matched to orders of stocks.
+    d.pending = d.pending.filter("is_options")
     held = (
         d.matched.filter("is_options")
-        .join(still_open, ORDER_KEY)
+        .join(still_open, same_order)
         .join(expired.select(F.col("symbol").alias("plan_symbol")), "plan_symbol", "left_anti")
         .withColumn("qty", F.col("open_qty"))
     )

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import inspect
 import os
+import re
 
 import pytest
 
+from riskframe.operators import trades
 from riskframe.plans import book, fills, planning
+from tests.rows import frame
 
 BATCH = {
     name: fn
@@ -25,3 +28,20 @@ def test_plan_is_jvm_only_without_cross_products(spark, data_root, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for word in FORBIDDEN:
         assert word not in plan, (name, word)
+
+
+def shuffles(spark, build) -> int:
+    """How many shuffles a query writes. One that is read again counts once."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else reuse shows only after the run
+    try:
+        plan = build()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    return len(re.findall(r"(?<!Reused)Exchange hashpartitioning", re.sub(r"ReusedExchange.*", "", plan)))
+
+
+def test_trade_results_shuffle_the_fills_three_times(spark):
+    """By order, by day and by the day that they closed; days are shuffled once for their book, and once back."""
+    updates = frame(spark, "trade_updates", [])
+    assert shuffles(spark, lambda: trades.trade_results(updates).select("account_id", "order_id", "closed_qty")) <= 5

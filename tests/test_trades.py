@@ -94,6 +94,22 @@ def test_positions_stay_open_over_many_days(spark):
     assert_like_a_queue(updates, trades.trade_results(updates))
 
 
+def test_rows_that_lack_values_keep_their_results(spark):
+    """Orders and accounts without an id, quantities and times that are missing, and rows that come twice."""
+    no_time = list(update(1, 7, "A", price=10.0, qty=2.0))
+    no_time[2] = None
+    ups = [tuple(no_time), update(2, 7, "B", price=20.0, qty=None), update(3, 7, None, price=30.0, qty=1.0),
+           closing(4, "C", 12.0, 2.5), closing(5, "D", 15.0, None),
+           update(6, None, "A", price=1.0, qty=1.0), closing(7, "E", 9.0, 5.0)[:1] + (None,) + closing(7, "E", 9.0, 5.0)[2:]]
+    got = trades.trade_results(frame(spark, "trade_updates", ups + ups[:4])).collect()
+    minute = lambda at: at and (at - T0).seconds // 60
+    assert {(r.account_id, r.order_id): (minute(r.opened_at), r.qty, r.closed_qty, minute(r.closed_at), r.profit) for r in got} == {
+        (7, "A"): (None, 2.0, 2.0, 4, 4.0), (7, "B"): (2, None, 0.0, None, 0.0), (7, None): (3, 1.0, 0.5, None, -9.0),
+        (None, "A"): (6, 1.0, 1.0, 7, 8.0),
+    }
+    assert len(got) == 4
+
+
 def test_account_performance(spark):
     ups = []
     for n, price in enumerate((12.0, 9.0, 6.0, 11.0)):  # profits 2, -1, -4, 1

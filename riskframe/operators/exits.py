peak_open_risk: shuffle changes of risk once, and share steps of the trade results

Symptom: The query shuffled over six times what it read: 574 MB written and 687 MB read for 0.09 GB of tables.
Evidence: Most of it came from trade results. Their two uses of the daily fills carried different columns, so each had its own shuffle. Matched positions were shuffled again to join the results, and changes of risk twice: to add up those of an instant, and to put a day's in order.
Fix: A range window adds up the changes of an instant while it puts the day in order. The join uses the keys that positions are already dealt by. Closing prices are dropped early where no profit is asked for, so the daily fills are shuffled once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1158 -> 812 s, shuffle 5.80 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 390 -> 390 MB; at 6 GB of input CPU 4062 -> 3072 s, shuffle 36.16 -> 22.14 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 7.54 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 881 -> 881 MB; with hot keys, at 1 GB of input CPU 1374 -> 859 s, shuffle 5.55 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 35 -> 13 s, peak JVM execution memory of a task 361 -> 361 MB.

@@ -119,29 +119,25 @@ def peak_open_risk(risk: DataFrame, results: DataFrame) -> DataFrame:
     an instant are added up first. Each day's changes and their highest running sums are
     found on their own; only one row for each day is put in order for a whole account.
     """
-    closings = results.select(F.col("account_id").alias("closed_account"), F.col("order_id").alias("closed_order"), "closed_at")
-    # A plain equality would have Spark filter null accounts from one part of the results' plan only, and
-    # then compute the steps twice that its parts share.
-    same_order = F.col("account_id").eqNullSafe(F.col("closed_account")) & (F.col("order_id") == F.col("closed_order"))
+    closings = results.select("account_id", "order_id", "closed_at")
     percent = F.coalesce(F.nanvl("fill_risk_percent", F.lit(0.0)), F.lit(0.0)).cast("decimal(28,2)")
     open_for = (
-        risk.join(closings, same_order, "left")
+        risk.join(closings, ["account_id", "order_id"], "left")
         .filter(F.col("closed_at").isNull() | (F.col("closed_at") > F.col("opened_at")))
         .select("account_id", "opened_at", "closed_at", percent.alias("percent"))
     )
-    change = F.explode(F.array(F.struct(F.col("opened_at").alias("at"), F.lit(1).alias("sign")), F.struct(F.col("closed_at").alias("at"), F.lit(-1).alias("sign"))))
-    instants = (
-        open_for.select("account_id", "percent", change.alias("change"))
-        .filter(F.col("change.at").isNotNull())
-        .groupBy("account_id", F.col("change.at").alias("at"))
-        .agg(F.sum(F.col("percent") * F.col("change.sign")).alias("risk"), F.sum("change.sign").alias("positions"))
+    opening = F.struct(F.col("opened_at").alias("at"), F.col("percent").alias("risk_change"), F.lit(1).alias("positions_change"))
+    closing = F.struct(F.col("closed_at").alias("at"), (-F.col("percent")).alias("risk_change"), F.lit(-1).alias("positions_change"))
+    changes = (
+        open_for.select("account_id", F.inline(F.array(opening, closing)))
+        .filter(F.col("at").isNotNull())
         .withColumn("day", F.to_date("at"))
     )
     day = Window.partitionBy("account_id", "day")
-    in_day = day.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    running = instants.select(
-        "account_id", "day", "at", F.col("risk").alias("risk_change"), F.col("positions").alias("positions_change"),
-        *(F.sum(c).over(in_day).alias(c) for c in ("risk", "positions")),
+    # A range takes in all changes of an instant.
+    in_day = day.orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    running = changes.select(
+        "*", F.sum("risk_change").over(in_day).alias("risk"), F.sum("positions_change").over(in_day).alias("positions")
     ).withColumn("fewest", F.min("positions").over(day))
     # The highest risk, and of its instants the earliest.
     top = F.struct("risk", (-F.unix_micros("at")).alias("earlier"), "at", "positions")

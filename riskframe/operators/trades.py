@@ -143,12 +143,13 @@ def trade_results(updates: DataFrame) -> DataFrame:
         "*",
         F.count(F.when(opens, 1)).over(seen).alias("opening"),
         F.last(F.when(opens, F.col("price")), ignorenulls=True).over(seen).alias("open_price"),
-        F.last(F.when(~opens, F.struct("event_ts", "price")), ignorenulls=True).over(seen).alias("close"),
+        F.last(F.when(~opens, F.col("price")), ignorenulls=True).over(seen).alias("close_price"),
+        F.last(F.when(~opens, F.struct("event_ts")), ignorenulls=True).over(seen).alias("close"),
         (F.col("upto") - F.coalesce(F.lead("upto").over(backwards), none)).alias("part"),
         F.max(F.when(~opens, F.col("upto"))).over(day).alias("closed_upto"),
     )
     of_order = Window.partitionBy("book", "day", "opening").orderBy(*far_first).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    gain = F.col("part").cast("double") * (F.col("close.price") - F.col("open_price"))
+    gain = F.col("part").cast("double") * (F.col("close_price") - F.col("open_price"))
     start = F.col("upto") - F.coalesce(units, none)
     closed = F.greatest(F.least("upto", F.coalesce("closed_upto", none)) - start, none)
     results = (

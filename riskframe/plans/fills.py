@@ -176,7 +176,9 @@ def reconcile_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_open_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most that each account ever had at risk at once."""
     d = TradingData(spark, data_dir)
-    return exits.peak_open_risk(fills.risk_records(d.matched, d.multiplier), trades.trade_results(d.tables.trade_updates))
+    # Positions have an account. The join would add this filter to some steps of the results only, which then share less.
+    owned = d.tables.trade_updates.filter(F.col("account_id").isNotNull())
+    return exits.peak_open_risk(fills.risk_records(d.matched, d.multiplier), trades.trade_results(owned))
 
 
 def follow_exit_replacements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from riskframe.operators import trades
+from riskframe.operators import exits, trades
 from riskframe.plans import book, fills, planning
 from tests.rows import frame
 
@@ -45,3 +45,11 @@ def test_trade_results_shuffle_the_fills_three_times(spark):
     """By order, by day and by the day that they closed; days are shuffled once for their book, and once back."""
     updates = frame(spark, "trade_updates", [])
     assert shuffles(spark, lambda: trades.trade_results(updates).select("account_id", "order_id", "closed_qty")) <= 5
+
+
+def test_peak_risk_puts_changes_in_order_with_one_shuffle(spark):
+    """Changes are shuffled by account and day, and days by account. The join of risk and results may broadcast."""
+    risk = spark.createDataFrame([(7, "A", None, 1.0)], "account_id long, order_id string, opened_at timestamp, fill_risk_percent double")
+    results = spark.createDataFrame([(7, "A", None)], "account_id long, order_id string, closed_at timestamp")
+    joined = shuffles(spark, lambda: risk.join(results, ["account_id", "order_id"], "left"))
+    assert shuffles(spark, lambda: exits.peak_open_risk(risk, results)) - joined <= 2

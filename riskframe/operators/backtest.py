@@ -87,9 +87,9 @@ def backtest(
     the target closes the part of a stock position that has a target, at the target.
     """
     part = F.when(F.col("is_options"), 0).otherwise(round_half_even(F.col("qty") * F.lit(exit_fraction))).cast("long")
-    plan = F.struct("intent_id", "account_id", "symbol", "side", "qty", "is_options", "stop_loss_price", "take_profit_price", part.alias("part"))
+    plan = F.struct("account_id", "side", "qty", "is_options", "stop_loss_price", "take_profit_price", part.alias("part"))
     entered = first_reaching(
-        plans.select(plan.alias("plan"), "symbol", F.col("created_at").alias("after_ts"), F.lit(LAST_ID).alias("after_id"),
+        plans.select("intent_id", plan.alias("plan"), "symbol", F.col("created_at").alias("after_ts"), F.lit(LAST_ID).alias("after_id"),
                      F.lit(True).alias("rising"), F.lit(float("-inf")).alias("level")),
         minutes,
     )
@@ -97,28 +97,31 @@ def backtest(
     stop = F.struct(F.lit("stop").alias("exit"), (~buys).alias("rising"), F.col("plan.stop_loss_price").alias("level"))
     target = F.struct(F.lit("target").alias("exit"), buys.alias("rising"), F.col("plan.take_profit_price").alias("level"))
     wanted = F.when(F.col("plan.part") > 0, F.array(stop, target)).otherwise(F.array(stop))
+    # Every plan has a search for its stop. Only that one carries the plan through the joins.
     searches = entered.select(
-        "plan", "symbol", F.col("hit").alias("entry"), F.col("hit.event_ts").alias("after_ts"), F.col("hit.update_id").alias("after_id"), F.inline(wanted)
-    )
+        "intent_id", "symbol", "plan", F.col("hit.event_ts").alias("after_ts"), F.col("hit.update_id").alias("after_id"),
+        F.col("hit.price").alias("entry_price"), F.inline(wanted),
+    ).withColumns({c: F.when(F.col("exit") == "stop", F.col(c)) for c in ("plan", "entry_price")})
     of = lambda name: F.max(F.when(F.col("exit") == name, F.col("hit"))).alias(name)
-    left = first_reaching(searches, minutes).groupBy("plan.intent_id").agg(F.first("plan").alias("plan"), F.first("entry").alias("entry"), of("stop"), of("target"))
+    same = lambda name: F.first(name, ignorenulls=True).alias(name)
+    left = first_reaching(searches, minutes).groupBy("intent_id").agg(*map(same, ("symbol", "plan", "after_ts", "entry_price")), of("stop"), of("target"))
 
     moment = lambda name: F.struct(f"{name}.event_ts", f"{name}.update_id")
     stopped = F.col("stop.event_ts").isNotNull()
     on_target = F.coalesce(F.col("target.event_ts").isNotNull() & (~stopped | (moment("target") < moment("stop"))), F.lit(False))
     by_target = F.when(on_target, F.col("plan.part")).otherwise(0)
     by_stop = F.when(stopped, F.col("plan.qty") - by_target).otherwise(0)
-    gain = F.when(on_target, by_target * (F.col("plan.take_profit_price") - F.col("entry.price"))).otherwise(0.0) + F.when(
-        stopped, by_stop * (F.col("stop.price") - F.col("entry.price"))
+    gain = F.when(on_target, by_target * (F.col("plan.take_profit_price") - F.col("entry_price"))).otherwise(0.0) + F.when(
+        stopped, by_stop * (F.col("stop.price") - F.col("entry_price"))
     ).otherwise(0.0)
     signed = F.when(buys, gain).otherwise(-gain) * option_multiplier(F.col("plan.is_options"), multiplier)
     return left.select(
-        "plan.intent_id", "plan.account_id", "plan.symbol", "plan.side", "plan.qty",
-        F.col("entry.event_ts").alias("entered_at"),
-        F.col("entry.price").alias("fill_price"),
+        "intent_id", "plan.account_id", "symbol", "plan.side", "plan.qty",
+        F.col("after_ts").alias("entered_at"),
+        F.col("entry_price").alias("fill_price"),
         F.when(on_target, F.col("target.event_ts")).alias("target_at"),
         F.col("stop.event_ts").alias("stop_at"),
-        F.when(F.col("entry.event_ts").isNull(), 0).otherwise(F.col("plan.qty") - by_target - by_stop).cast("long").alias("open_qty"),
+        F.when(F.col("after_ts").isNull(), 0).otherwise(F.col("plan.qty") - by_target - by_stop).cast("long").alias("open_qty"),
         # Adding zero turns a negative zero into a plain one.
         (round2(signed) + F.lit(0.0)).alias("profit"),
     )

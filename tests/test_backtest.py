@@ -51,6 +51,13 @@ def test_prices_of_one_instant_count_in_the_order_of_their_ids(spark):
     assert replay(spark, intents, [])[1].entered_at is None
 
 
+def test_only_the_search_for_the_stop_carries_the_plan(spark, monkeypatch):
+    searches, search = [], backtest.first_reaching
+    monkeypatch.setattr(backtest, "first_reaching", lambda rows, prices: searches.append(rows) or search(rows, prices))
+    replay(spark, [intent(1, 7, "AAPL", "buy", 90.0, 100.0)], [update(1, 8, "A", price=101.0, ts=minutes(1))])
+    assert {r.exit: r.plan is not None for r in searches[1].collect()} == {"stop": True, "target": False}
+
+
 def test_accounts_are_valued_on_every_day(spark):
     day = lambda n: T0 + dt.timedelta(days=n)
     option = "ABC310321C00100000"
